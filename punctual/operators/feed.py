@@ -32,6 +32,7 @@ def trip_updates(entities: DataFrame) -> DataFrame:
         F.col("trip_update.trip.route_id").alias("feed_route_id"),
         F.col("trip_update.trip.direction_id").alias("feed_direction_id"),
         nonempty("trip_update.trip.start_date").alias("start_date"),
+        F.col("trip_update.trip.start_date").alias("raw_start_date"),
         F.col("trip_update.vehicle.id").alias("vehicle_id"),
         F.col("trip_update.timestamp").alias("trip_timestamp"),
         F.col("trip_update.stop_time_update").alias("stop_time_update"),
@@ -73,10 +74,10 @@ def wide_stop_rows(tu: DataFrame, static_trips: DataFrame) -> DataFrame:
     joined = joined.withColumn(
         "route_id", F.coalesce(nonempty(trim_key("feed_route_id")), F.col("static_route_id")))
     rows = explode_stops(joined, ENTITY_KEY + ["service_date", "entity_id", "trip_id", "route_id",
-                                              "start_date", "vehicle_id", "trip_timestamp"])
+                                              "raw_start_date", "vehicle_id", "trip_timestamp"])
     return rows.select(
         *ENTITY_KEY, "stop_index", "service_date", "entity_id", "trip_id", "route_id",
-        "start_date", "vehicle_id",
+        F.col("raw_start_date").alias("start_date"), "vehicle_id",
         F.col("stu.stop_sequence").alias("stop_sequence"),
         F.col("stu.stop_id").alias("stop_id"),
         event_delay("stu.arrival").alias("arrival_delay"),
