@@ -55,3 +55,28 @@ def dataset_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """A folder under the shared dir that belongs to one input dataset."""
     tag = hashlib.md5(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return "/".join([shared_dir(spark), "punctual", tag, *parts])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers (like ``--py-files``), once per context."""
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="punctual-pyfiles-"), "punctual.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("punctual", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(key)
