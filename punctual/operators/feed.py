@@ -17,17 +17,20 @@ def distinct_entities(entities: DataFrame) -> DataFrame:
     return entities.dropDuplicates(ENTITY_KEY)
 
 
-def trip_updates(entities: DataFrame) -> DataFrame:
+def trip_updates(entities: DataFrame, service_date: F.Column | None = None) -> DataFrame:
     """Entities that carry a trip update, with the trip fields lifted to the top.
 
     service_date is the trip's start_date when set, else the local date of the
-    snapshot header; trip_id is trimmed for the static joins.
+    snapshot header (or the given column, such as an archive's date); trip_id
+    is trimmed for the static joins.
     """
     tu = entities.where(F.col("trip_update").isNotNull())
+    if service_date is None:
+        service_date = F.coalesce(yyyymmdd_date("trip_update.trip.start_date"),
+                                  local_date_of_epoch("header_timestamp"))
     return tu.select(
         *ENTITY_KEY, "header_timestamp", "entity_id",
-        F.coalesce(yyyymmdd_date("trip_update.trip.start_date"),
-                   local_date_of_epoch("header_timestamp")).alias("service_date"),
+        service_date.alias("service_date"),
         trim_key("trip_update.trip.trip_id").alias("trip_id"),
         F.col("trip_update.trip.route_id").alias("feed_route_id"),
         F.col("trip_update.trip.direction_id").alias("feed_direction_id"),

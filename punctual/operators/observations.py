@@ -25,18 +25,19 @@ OBSERVATION_COLUMNS = [
 ]
 
 
-def line_entities(entities: DataFrame, static_trips: DataFrame, lines: list[str] | None) -> DataFrame:
+def line_entities(entities: DataFrame, static_trips: DataFrame, lines: list[str] | None,
+                  service_date: F.Column | None = None) -> DataFrame:
     """Trip updates of current trips of ``lines`` (all matched trips when ``lines`` is None)."""
-    tu = trip_updates(entities)
+    tu = trip_updates(entities, service_date)
     trips = static_trips if lines is None else line_trips(static_trips, lines)
     trips = trips.select("service_date", "trip_id", "direction_id", "route_short_name")
     return distinct_entities(tu.join(trips, ["service_date", "trip_id"], "inner"))
 
 
 def candidate_stop_rows(entities: DataFrame, static_trips: DataFrame,
-                        lines: list[str] | None) -> DataFrame:
+                        lines: list[str] | None, service_date: F.Column | None = None) -> DataFrame:
     """One row per stop update of the lines' entities, before any sampling."""
-    kept = line_entities(entities, static_trips, lines)
+    kept = line_entities(entities, static_trips, lines, service_date)
     return stop_delay_rows(kept, ENTITY_KEY + ["header_timestamp", "service_date",
                                               "route_short_name", "trip_id", "direction_id"])
 
