@@ -117,3 +117,45 @@ def hourly_quantile_baseline_metrics(spark: SparkSession, base_dir: str,
     return quantile_metrics(pred, ["model", "alpha"]).select(
         "model", "alpha", "n_test", "mae", "mae_min", "rmse", "r2", "reliability", "mean_prediction",
         "mean_actual", "pinball")
+
+
+def _encoded(spark, base_dir, line, split_rows: DataFrame, label: F.Column) -> tuple[DataFrame, list]:
+    rows = observations(spark, base_dir, line).join(split_rows, ROW_KEY)
+    wide = FE.impute_scale_encode(rows.withColumn("label", label), ROW_KEY + ["label"])
+    feats = [c for c in wide.columns if c.startswith(("num_", "cat_"))]
+    return wide, feats
+
+
+def delay_classifier_eval(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
+                          seed: int = 42) -> DataFrame:
+    """Late-or-not classifiers at their F1-best cut-off: confusion counts, precision, recall, F1."""
+    from punctual.operators.mllib_models import classifier_eval
+    split = random_split(spark, base_dir, line, seed).select(*ROW_KEY, "split")
+    wide, feats = _encoded(spark, base_dir, line, split,
+                           (F.col("departure_delay") > 0.1).cast("double"))
+    train = wide.where(F.col("split") == "train")
+    test = wide.where(F.col("split") == "test")
+    return classifier_eval(train, test, feats, seed)
+
+
+def _regressors(spark, base_dir, line, seed, late_only: bool) -> DataFrame:
+    from punctual.operators.mllib_models import regressor_eval
+    rows = _departures(spark, base_dir, line)
+    if late_only:
+        rows = rows.where(F.col("departure_delay") > 0)
+    split = S.seeded_random_split(rows.select(*ROW_KEY), seed).select(*ROW_KEY, "split")
+    wide, feats = _encoded(spark, base_dir, line, split, F.col("departure_delay").cast("double"))
+    return regressor_eval(wide.where(F.col("split") == "train"), wide.where(F.col("split") == "test"),
+                          feats, seed)
+
+
+def fit_late_only_regressors(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
+                             seed: int = 42) -> DataFrame:
+    """Second stage: ridge, forest and boosted regressors of delay size on late departures only."""
+    return _regressors(spark, base_dir, line, seed, late_only=True)
+
+
+def fit_mean_regressors(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
+                        seed: int = 42) -> DataFrame:
+    """The same regressors on all departures with the unclipped delay."""
+    return _regressors(spark, base_dir, line, seed, late_only=False)
