@@ -1,0 +1,72 @@
+"""DuckDB statements that state what some jobs return, over views named like the tables.
+
+They are independent checks of the Spark jobs (tests compare the two); they are not used by
+the jobs themselves.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def _read(name: str) -> str:
+    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
+        return "\n".join(line for line in fh.read().splitlines() if not line.startswith("--"))
+
+
+def current_static_trips_sql() -> str:
+    return _read("current_static_trips")
+
+
+def archive_weather_hours_sql() -> str:
+    return _read("archive_weather_hours")
+
+
+def _with_observations(select: str) -> str:
+    return ("WITH static_trips AS (" + current_static_trips_sql() + "), weather_hours AS ("
+            + archive_weather_hours_sql() + ")" + _read("line_delay_observations") + "\n" + select)
+
+
+def line_delay_observations_sql() -> str:
+    return _with_observations(
+        "SELECT snapshot_file, entity_pos, stop_index, service_date, trip_id, direction_id, "
+        "stop_sequence, arrival_delay, departure_delay, timestamp_rounded, hour, weather_code, "
+        "temperature_2m, precipitation, snowfall, wind_speed_10m, cloud_cover, soleil_leve, "
+        "day_of_week, est_weekend, est_jour_ferie, vacances_scolaires FROM obs")
+
+
+def line_delay_by_weather_sql() -> str:
+    return _with_observations(
+        "SELECT CASE WHEN weather_code = 0 THEN 'clear' WHEN weather_code IN (1, 2, 3) THEN 'cloudy' "
+        "WHEN weather_code IN (51, 53, 55) THEN 'drizzle' WHEN weather_code IN (61, 63, 65) THEN 'rain' "
+        "WHEN weather_code IN (71, 73, 75) THEN 'snow' ELSE CAST(weather_code AS VARCHAR) END AS weather_class, "
+        "CAST(count(*) AS BIGINT) AS n_rows, avg(CASE WHEN departure_delay > 0 THEN 1.0 ELSE 0.0 END) "
+        "AS delay_probability, avg(departure_delay) AS mean_delay_s FROM obs "
+        "WHERE departure_delay IS NOT NULL AND weather_code IS NOT NULL GROUP BY 1")
+
+
+def delay_by_hour_sql() -> str:
+    return _with_observations(
+        "SELECT hour, CAST(count(*) AS BIGINT) AS n_rows, avg(CASE WHEN departure_delay > 0 THEN 1.0 "
+        "ELSE 0.0 END) AS delay_probability, avg(departure_delay) AS mean_delay_s FROM obs "
+        "WHERE departure_delay IS NOT NULL AND hour IS NOT NULL GROUP BY 1")
+
+
+def delay_overview_sql() -> str:
+    return _with_observations(
+        "SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (departure_delay > 0) AS BIGINT) "
+        "AS n_late, 100.0 * count(*) FILTER (departure_delay > 0) / count(*) AS late_pct, "
+        "avg(departure_delay / 60.0) AS mean_min, stddev_samp(departure_delay / 60.0) AS std_min, "
+        "avg(departure_delay / 60.0) FILTER (departure_delay > 0) AS mean_late_min, "
+        "stddev_samp(departure_delay / 60.0) FILTER (departure_delay > 0) AS std_late_min "
+        "FROM obs WHERE departure_delay IS NOT NULL")
+
+
+def coverage_summary_sql() -> str:
+    return _with_observations(
+        "SELECT CAST(count(*) AS BIGINT) AS n_rows, min(timestamp_rounded) AS first_hour, "
+        "max(timestamp_rounded) AS last_hour, CAST(count(DISTINCT CAST(timestamp_rounded AS DATE)) AS BIGINT) "
+        "AS n_days, CAST(count(*) FILTER (timestamp_rounded IS NULL) AS BIGINT) AS n_null_time "
+        "FROM obs WHERE departure_delay IS NOT NULL")

@@ -92,3 +92,8 @@ def weather_window_coverage(spark: SparkSession, base_dir: str,
         .alias("n_outside"),
         n_null_temp.cast("bigint").alias("n_null_temperature"),
         lengths_equal.alias("lengths_equal"))
+
+
+def weather_hours_frame(spark: SparkSession, base_dir: str, endpoint: str = "archive") -> DataFrame:
+    """The staged weather rows of one endpoint, computed without writing the table."""
+    return weather_hours(read_table(spark, base_dir, "weather_payloads"), endpoint)
