@@ -168,3 +168,29 @@ def test_scoring_needs_a_model(spark, small_dir, scratch):
                        log_path=os.path.join(scratch, "log"), reject_path=os.path.join(scratch, "rej"))
     assert not os.path.exists(os.path.join(scratch, "log"))
     assert dataset_dir(spark, small_dir, "x").endswith("/x")
+
+
+def test_static_zip_reader(spark, scratch):
+    from punctual.sources.static_gtfs import read_static_folder, read_static_zips
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("routes.txt", "route_id,route_short_name,route_type\nR1,541,700\n\"R2\",\"26M, x\",\n")
+        for name in ("trips.txt", "stops.txt", "shapes.txt"):
+            zf.writestr(name, "a,b\n1,2\n")
+    partial = io.BytesIO()
+    with zipfile.ZipFile(partial, "w") as zf:
+        zf.writestr("routes.txt", "route_id\nR9\n")
+    import datetime as dt
+    df = spark.createDataFrame([("s/2024-01-01.zip", buf.getvalue(), dt.date(2024, 1, 1)),
+                                ("s/2024-01-02.zip", partial.getvalue(), dt.date(2024, 1, 2))],
+                               "path string, content binary, service_date date")
+    rows, errors = read_static_zips(df, "routes", ["route_id", "route_short_name", "route_type"])
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [(dt.date(2024, 1, 1), 0, "R1", "541", "700"), (dt.date(2024, 1, 1), 1, "R2", "26M, x", "")]
+    assert [r.path for r in errors.collect()] == ["s/2024-01-02.zip"]
+    folder = os.path.join(scratch, "static")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "routes.txt"), "w", encoding="utf-8") as fh:
+        fh.write("route_id,route_short_name\nR1,Sö\n")
+    f = read_static_folder(spark, folder, "routes", "2024-01-03").collect()
+    assert [(r.route_id, r.route_short_name) for r in f] == [("R1", "Sö")]
