@@ -52,7 +52,9 @@ def load_baseline(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE)
 
 
 def _inputs(spark, base_dir, line, split_date):
-    frame = monitored_frame(spark, base_dir, line, split_date)
+    """The monitored frame, checkpointed into the shared folder (it feeds several
+    aggregations), and its value-count table."""
+    frame = monitored_frame(spark, base_dir, line, split_date).checkpoint()
     vc = D.value_counts(frame, D.MONITORED_COLUMNS)
     return frame, vc
 
@@ -69,8 +71,7 @@ def drift_chi2_z(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
 
 def drift_wasserstein(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
                       split_date: str = SPLIT_DATE) -> DataFrame:
-    frame, vc = _inputs(spark, base_dir, line, split_date)
-    return D.drift_wasserstein(vc, D.long_values(frame, D.MONITORED_COLUMNS))
+    return D.drift_wasserstein(_inputs(spark, base_dir, line, split_date)[1])
 
 
 def drift_jensen_shannon(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
@@ -82,9 +83,8 @@ def column_drift(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
                  split_date: str = SPLIT_DATE) -> DataFrame:
     """Per column: the chosen test, its score and whether it drifted."""
     frame, vc = _inputs(spark, base_dir, line, split_date)
-    vc = vc.cache()
-    n_base = frame.agg(F.count_if(F.col("dataset") == "baseline")).scalar()
-    return D.column_drift(vc, D.long_values(frame, D.MONITORED_COLUMNS), n_base)
+    n_base = frame.agg(F.count_if(F.col("dataset") == "baseline")).collect()[0][0]
+    return D.column_drift(vc, n_base)
 
 
 def dataset_drift(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
@@ -99,7 +99,8 @@ def drift_gate(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
 
 def data_quality(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
                  split_date: str = SPLIT_DATE) -> DataFrame:
-    return D.data_quality(monitored_frame(spark, base_dir, line, split_date), D.MONITORED_COLUMNS)
+    frame = monitored_frame(spark, base_dir, line, split_date).checkpoint()
+    return D.data_quality(frame, D.MONITORED_COLUMNS)
 
 
 def regression_report(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
                      replace: bool = True) -> None:
-    """Append, or replace just the partitions present in ``df``."""
-    writer = df.write.format(fmt).partitionBy(*partition_cols)
+    """Append, or replace just the partitions present in ``df``.
+
+    Rows are rebalanced on the partition columns first: AQE then splits a hot
+    date over several tasks and merges small ones, so files stay few and sized.
+    """
+    writer = df.hint("rebalance", *partition_cols).write.format(fmt).partitionBy(*partition_cols)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

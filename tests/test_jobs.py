@@ -194,13 +194,13 @@ def test_monitoring_self_comparison_has_no_drift(spark, small_dir):
         frame.withColumn("dataset", F.lit("current")))
     from punctual.operators import drift as D
     vc = D.value_counts(same, D.MONITORED_COLUMNS)
-    cd = D.column_drift(vc, D.long_values(same, D.MONITORED_COLUMNS), F.lit(10 ** 9))
+    cd = D.column_drift(vc, 10 ** 9)
     assert cd.where("drifted").count() == 0
     shifted = frame.withColumn("dataset", F.lit("baseline")).unionByName(
         frame.withColumn("dataset", F.lit("current"))
         .withColumn("departure_delay", F.col("departure_delay") + 600))
     vc2 = D.value_counts(shifted, D.MONITORED_COLUMNS)
-    cd2 = D.column_drift(vc2, D.long_values(shifted, D.MONITORED_COLUMNS), F.lit(10 ** 9))
+    cd2 = D.column_drift(vc2, 10 ** 9)
     assert [r.column_name for r in cd2.where("drifted").collect()] == ["departure_delay"]
 
 

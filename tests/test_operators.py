@@ -171,7 +171,7 @@ def test_drift_tests_against_brute_force(spark):
     f_ref = np.searchsorted(np.sort(base), grid, side="right") / len(base)
     f_cur = np.searchsorted(np.sort(cur), grid, side="right") / len(cur)
     assert abs(ks.statistic - np.abs(f_ref - f_cur).max()) < 1e-12
-    w = D.drift_wasserstein(vc, D.long_values(frame, ["x"])).collect()[0]
+    w = D.drift_wasserstein(vc).collect()[0]
     dist = np.sum(np.abs(f_ref - f_cur)[:-1] * np.diff(grid))
     assert abs(w.distance - dist) < 1e-9 and abs(w.std_ref - base.std()) < 1e-9
     js = D.drift_jensen_shannon(vc).collect()[0]
