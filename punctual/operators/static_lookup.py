@@ -33,8 +33,10 @@ def build_lookup(df: DataFrame, key: str, fields: list[str], order_col: str = "r
 def current_trips(trips: DataFrame) -> DataFrame:
     """One row per (service_date, trimmed trip_id): the latest trips.txt line."""
     t = trips.select("service_date", "row_key", "trip_id", trim_key("route_id").alias("route_id"),
-                     "direction_id", "trip_headsign", "shape_id")
-    return build_lookup(t, "trip_id", ["route_id", "direction_id", "trip_headsign", "shape_id"])
+                     F.col("route_id").alias("raw_route_id"), "direction_id", "trip_headsign",
+                     "shape_id")
+    return build_lookup(t, "trip_id", ["route_id", "raw_route_id", "direction_id", "trip_headsign",
+                                       "shape_id"])
 
 
 def current_routes(routes: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def summarize_trip_updates(tu: DataFrame, static_trips: DataFrame) -> DataFrame:
 def overlay_static_lookups(tu: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Apply the trip lookup, then the route lookup; a hit overwrites (even with NULL)."""
     t = current_trips(trips).select(
-        "service_date", "trip_id", F.col("route_id").alias("t_route_id"),
+        "service_date", "trip_id", F.col("raw_route_id").alias("t_route_id"),
         int_or_null("direction_id").alias("t_direction_id"),
         F.col("trip_headsign").alias("t_headsign"), F.col("shape_id").alias("t_shape_id"),
         F.lit(True).alias("trip_hit"))

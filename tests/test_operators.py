@@ -199,3 +199,37 @@ def test_chi_square_and_z(spark):
     stat = sum((o - e) ** 2 / e for o, e in zip(obs, exp))
     assert r3.stattest == "chisquare" and abs(r3.statistic - stat) < 1e-9
     assert abs(r3.p_value - math.exp(-stat / 2)) < 1e-9
+
+
+def test_overlay_hit_overwrites_even_with_null(spark):
+    from punctual.operators.transit_etl import overlay_static_lookups
+    d = dt.date(2024, 1, 1)
+    tu = spark.createDataFrame(
+        [("f", 0, d, "T1", "FEEDR", 1), ("f", 1, d, "T2", "R1", 0), ("f", 2, d, "T3", "", None)],
+        "snapshot_file string, entity_pos int, service_date date, trip_id string, feed_route_id string, "
+        "feed_direction_id int")
+    trips = spark.createDataFrame(
+        [(d, 1, "R1 ", "s", "T1", None, "", None), (d, 2, "R9", "s", "T3", "h", "1", "sh")],
+        "service_date date, row_key long, route_id string, service_id string, trip_id string, "
+        "trip_headsign string, direction_id string, shape_id string")
+    routes = spark.createDataFrame([(d, 1, "R1", "a", "541", "L", "700", None)],
+                                   "service_date date, row_key long, route_id string, agency_id string, "
+                                   "route_short_name string, route_long_name string, route_type string, "
+                                   "route_desc string")
+    got = {r.entity_pos: r for r in overlay_static_lookups(tu, trips, routes).collect()}
+    assert got[0].trip_hit and got[0].route_id == "R1 " and got[0].direction_id is None
+    assert got[0].route_hit and got[0].route_short_name == "541" and got[0].route_type == 700
+    assert not got[1].trip_hit and got[1].route_id == "R1" and got[1].direction_id == 0
+    assert got[1].route_hit and got[1].trip_headsign is None
+    assert got[2].trip_hit and got[2].route_id == "R9" and not got[2].route_hit
+    assert got[2].route_short_name is None and got[2].shape_id == "sh"
+
+
+def test_conform_and_fill_defaults(spark):
+    from punctual.operators.features import conform_columns, fill_defaults
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1), 7, None, None, 3.0)],
+                               "datetime_rounded timestamp, id int, route_type string, hour int, x double")
+    c = conform_columns(df)
+    assert c.columns == ["timestamp_rounded", "route_type", "hour", "x"]
+    f = fill_defaults(c, int_columns=["route_type", "hour", "x"]).collect()[0]
+    assert (f.route_type, f.hour, f.x) == (700, 0, 3)
