@@ -189,25 +189,33 @@ def conditional_correlation(obs: DataFrame, features: list[str] = CORRELATION_FE
 
 
 def correlation_matrix_diff(obs: DataFrame, features: list[str] = CORRELATION_FEATURES) -> DataFrame:
+    """Pairwise-complete Pearson matrices for late and not-late rows and their difference.
+
+    Rows are expanded to one row per column pair (the upper triangle) and aggregated per
+    (group, pair); the partial aggregate runs in the same stage as the expansion.
+    """
     cols = ["departure_delay", *features]
     d = F.col("departure_delay")
-    rows = obs.where(d.isNotNull())
-    groups = {"not_late": d <= 0, "late": d > 0}
-    aggs = []
+    rows = obs.where(d.isNotNull()).select(
+        F.when(d > 0, F.lit("late")).otherwise(F.lit("not_late")).alias("matrix"),
+        *[F.col(c).cast("double").alias(c) for c in cols])
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for g, cond in groups.items():
-        for a, b in pairs:
-            aggs.append(pearson(a, b, cond).alias(f"{g}__{a}__{b}"))
-    wide = rows.agg(*aggs)
-    structs = []
-    for a in cols:
-        for b in cols:
-            x, y = (a, b) if cols.index(a) <= cols.index(b) else (b, a)
-            nl, lt = F.col(f"not_late__{x}__{y}"), F.col(f"late__{x}__{y}")
-            for name, val in (("not_late", nl), ("late", lt), ("difference", lt - nl)):
-                structs.append(F.struct(F.lit(name).alias("matrix"), F.lit(a).alias("col_a"),
-                                        F.lit(b).alias("col_b"), val.alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    long = rows.select("matrix", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"),
+                 F.col(b).alias("y")) for a, b in pairs])))
+    r = long.groupBy("matrix", "col_a", "col_b").agg(pearson("x", "y").alias("r"))
+    spark = obs.sparkSession
+    grid = spark.createDataFrame(
+        [(m, a, b, a if cols.index(a) <= cols.index(b) else b, b if cols.index(a) <= cols.index(b) else a)
+         for m in ("not_late", "late") for a in cols for b in cols],
+        "matrix string, col_a string, col_b string, ka string, kb string")
+    full = grid.join(r.withColumnRenamed("col_a", "ka").withColumnRenamed("col_b", "kb"),
+                     ["matrix", "ka", "kb"], "left").select("matrix", "col_a", "col_b", "r")
+    late = full.where(F.col("matrix") == "late").select("col_a", "col_b", F.col("r").alias("rl"))
+    diff = (full.where(F.col("matrix") == "not_late").join(late, ["col_a", "col_b"])
+            .select(F.lit("difference").alias("matrix"), "col_a", "col_b",
+                    (F.col("rl") - F.col("r")).alias("r")))
+    return full.unionByName(diff)
 
 
 DESCRIBE_NUMERIC = ["departure_delay", "arrival_delay", "stop_sequence", "hour", "temperature_2m",
