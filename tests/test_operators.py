@@ -233,3 +233,30 @@ def test_conform_and_fill_defaults(spark):
     assert c.columns == ["timestamp_rounded", "route_type", "hour", "x"]
     f = fill_defaults(c, int_columns=["route_type", "hour", "x"]).collect()[0]
     assert (f.route_type, f.hour, f.x) == (700, 0, 3)
+
+
+def test_correlation_matrix_pairwise_complete(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(60):
+        d = int(rng.integers(-100, 300))
+        t = None if i % 7 == 0 else float(rng.normal())
+        h = None if i % 5 == 0 else float(i % 24)
+        rows.append((d, t, h))
+    df = spark.createDataFrame(rows, "departure_delay int, temperature_2m double, hour double")
+    got = {(r.matrix, r.col_a, r.col_b): r.r for r in profiles.correlation_matrix_diff(
+        df, ["temperature_2m", "hour"]).collect()}
+    assert len(got) == 27
+
+    def r(group, a, b):
+        idx = {"departure_delay": 0, "temperature_2m": 1, "hour": 2}
+        pts = [(x[idx[a]], x[idx[b]]) for x in rows
+               if (x[0] > 0) == (group == "late") and x[idx[a]] is not None and x[idx[b]] is not None]
+        return float(np.corrcoef(np.array(pts, dtype=float).T)[0, 1])
+
+    for g in ("late", "not_late"):
+        for a, b in [("departure_delay", "hour"), ("temperature_2m", "hour"), ("hour", "temperature_2m")]:
+            assert abs(got[(g, a, b)] - r(g, a, b)) < 1e-9
+    assert abs(got[("difference", "hour", "departure_delay")]
+               - (got[("late", "hour", "departure_delay")] - got[("not_late", "hour", "departure_delay")])) < 1e-12
