@@ -93,3 +93,13 @@ def wide_stop_rows(tu: DataFrame, static_trips: DataFrame) -> DataFrame:
         valid_epoch("trip_timestamp").alias("feed_timestamp"),
         floor_to_hour("trip_timestamp").alias("hour_start"),
     )
+
+
+def union_batches(batches: dict[str, DataFrame]) -> DataFrame:
+    """Concatenate landed batches (duplicates kept), tagging each row with its batch name;
+    columns missing from a batch become NULL."""
+    out = None
+    for name, df in batches.items():
+        tagged = df.withColumn("source", F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out

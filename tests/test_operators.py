@@ -260,3 +260,16 @@ def test_correlation_matrix_pairwise_complete(spark):
             assert abs(got[(g, a, b)] - r(g, a, b)) < 1e-9
     assert abs(got[("difference", "hour", "departure_delay")]
                - (got[("late", "hour", "departure_delay")] - got[("not_late", "hour", "departure_delay")])) < 1e-12
+
+
+def test_label_delays_and_union(spark):
+    from punctual.operators.features import label_delays
+    from punctual.operators.feed import union_batches
+    df = spark.createDataFrame([(0,), (1,), (-60,), (None,)], "departure_delay int")
+    got = [tuple(r) for r in label_delays(df).collect()]
+    assert got == [(0, 0, 0, 0.0), (1, 1, 1, 1 / 60), (-60, 0, 0, -1.0), (None, None, None, None)]
+    a = spark.createDataFrame([(1, "x")], "k int, v string")
+    b = spark.createDataFrame([(1,), (1,)], "k int")
+    u = union_batches({"live": a, "history": b}).collect()
+    assert sorted((r.k, r.v, r.source) for r in u) == [(1, None, "history"), (1, None, "history"),
+                                                       (1, "x", "live")]
