@@ -271,5 +271,5 @@ def test_label_delays_and_union(spark):
     a = spark.createDataFrame([(1, "x")], "k int, v string")
     b = spark.createDataFrame([(1,), (1,)], "k int")
     u = union_batches({"live": a, "history": b}).collect()
-    assert sorted((r.k, r.v, r.source) for r in u) == [(1, None, "history"), (1, None, "history"),
+    assert sorted(((r.k, r.v or "", r.source) for r in u)) == [(1, "", "history"), (1, "", "history"),
                                                        (1, "x", "live")]
