@@ -39,22 +39,28 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, taken from the session's checkpoint setting."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder, taken from the session's checkpoint setting.
+
+    The configured ``spark.checkpoint.dir`` is stable across applications, so tables,
+    models and stream checkpoints written under it are found by later jobs; without it
+    the context's checkpoint folder (set with ``setCheckpointDir``) is used.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def dataset_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
-    """A folder under the shared dir that belongs to one input dataset."""
+    """A folder under the shared dir for one input dataset and one version of these jobs."""
+    from punctual import __version__
+
     tag = hashlib.md5(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return "/".join([shared_dir(spark), "punctual", tag, *parts])
+    return "/".join([shared_dir(spark), "punctual", __version__, tag, *parts])
 
 
 _SHIPPED: set[str] = set()

@@ -12,9 +12,9 @@ from punctual.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="punctual-tests", shuffle_partitions=4)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="punctual-ckpt-", dir="/tmp"))
+    shared = tempfile.mkdtemp(prefix="punctual-shared-", dir="/tmp")
+    session = build_session("local[4]", app="punctual-tests", shuffle_partitions=4,
+                            extra={"spark.checkpoint.dir": shared})
     yield session
 
 
