@@ -70,3 +70,7 @@ def coverage_summary_sql() -> str:
         "max(timestamp_rounded) AS last_hour, CAST(count(DISTINCT CAST(timestamp_rounded AS DATE)) AS BIGINT) "
         "AS n_days, CAST(count(*) FILTER (timestamp_rounded IS NULL) AS BIGINT) AS n_null_time "
         "FROM obs WHERE departure_delay IS NOT NULL")
+
+
+def validate_requests_sql() -> str:
+    return _read("validated_requests")
