@@ -74,3 +74,48 @@ def coverage_summary_sql() -> str:
 
 def validate_requests_sql() -> str:
     return _read("validated_requests")
+
+
+def delay_by_weekday_sql() -> str:
+    return _with_observations(
+        "SELECT day_of_week, (['Lun', 'Mar', 'Mer', 'Jeu', 'Ven', 'Sam', 'Dim'])[day_of_week + 1] AS day_name, "
+        "CAST(count(*) AS BIGINT) AS n_rows, avg(CASE WHEN departure_delay > 0 THEN 1.0 ELSE 0.0 END) "
+        "AS delay_probability, avg(departure_delay) AS mean_delay_s FROM obs "
+        "WHERE departure_delay IS NOT NULL AND day_of_week IS NOT NULL GROUP BY 1, 2")
+
+
+def delay_bands_sql() -> str:
+    return _with_observations(
+        ", bands(band_order, band, lo, hi) AS (VALUES (1, 'early', -500, 0), (2, '0-1 min', 0, 60), "
+        "(3, '1-2 min', 60, 120), (4, '2-5 min', 120, 300), (5, '5-10 min', 300, 600), "
+        "(6, 'over 10 min', 600, 3000)), "
+        "c AS (SELECT b.band_order, b.band, count(o.departure_delay) AS n FROM bands b LEFT JOIN obs o "
+        "ON o.departure_delay > b.lo AND o.departure_delay <= b.hi GROUP BY 1, 2) "
+        "SELECT band_order, band, CAST(n AS BIGINT) AS n_rows, "
+        "coalesce(100.0 * n / nullif(sum(n) OVER (), 0), 0.0) AS share_pct FROM c")
+
+
+def delay_median_mode_sql() -> str:
+    return _with_observations(
+        ", vc AS (SELECT departure_delay AS v, count(*) AS c FROM obs WHERE departure_delay IS NOT NULL "
+        "GROUP BY 1), m AS (SELECT v, c FROM vc ORDER BY c DESC, v ASC LIMIT 1) "
+        "SELECT (SELECT quantile_cont(departure_delay, 0.5) FROM obs WHERE departure_delay IS NOT NULL) "
+        "AS median_s, CAST(m.v AS INTEGER) AS mode_s, CAST(m.c AS BIGINT) AS mode_count FROM m")
+
+
+def forecast_weather_hours_sql() -> str:
+    text = archive_weather_hours_sql()
+    return text.replace("endpoint = 'archive'", "endpoint = 'forecast'").replace(
+        "md5('archive|'", "md5('forecast|'")
+
+
+def weather_risk_flags_by_amount_sql() -> str:
+    return ("WITH h AS (" + archive_weather_hours_sql() + ") SELECT timestamp_rounded, "
+            "CASE WHEN temperature_2m <= 0 AND precipitation > 0 THEN 1 ELSE 0 END AS risque_gel_pluie_amount, "
+            "CASE WHEN temperature_2m <= 0 AND snowfall > 0 THEN 1 ELSE 0 END AS risque_gel_neige_amount, "
+            "CASE WHEN temperature_2m > 0 AND snowfall > 0 THEN 1 ELSE 0 END AS neige_fondue_amount, "
+            "risque_gel_pluie, risque_gel_neige, neige_fondue, "
+            "CASE WHEN (CASE WHEN temperature_2m <= 0 AND precipitation > 0 THEN 1 ELSE 0 END) = risque_gel_pluie "
+            "AND (CASE WHEN temperature_2m <= 0 AND snowfall > 0 THEN 1 ELSE 0 END) = risque_gel_neige "
+            "AND (CASE WHEN temperature_2m > 0 AND snowfall > 0 THEN 1 ELSE 0 END) = neige_fondue "
+            "THEN 1 ELSE 0 END AS agree FROM h")
