@@ -73,3 +73,17 @@ def regressor_eval(train: DataFrame, test: DataFrame, features: list[str], seed:
         out = m if out is None else out.unionByName(m)
     return out.select("model", F.lit(n_train).cast("bigint").alias("n_train"),
                       F.lit(n_test).cast("bigint").alias("n_test"), "mae", "rmse", "r2")
+
+
+def logistic_coefficients(train: DataFrame, features: list[str], top: int = 15) -> DataFrame:
+    """Signed coefficients of the class-balanced logistic model, largest magnitude first."""
+    tr = class_balance_weight(assemble(train, features))
+    model = LogisticRegression(maxIter=1000, weightCol="weight", labelCol="label").fit(tr)
+    coefs = [float(c) for c in model.coefficients.toArray()]
+    spark = train.sparkSession
+    rows = spark.createDataFrame(list(zip(features, coefs)), "feature string, coefficient double")
+    ranked = rows.orderBy(F.abs("coefficient").desc(), F.col("feature").asc()).limit(top)
+    from pyspark.sql import Window
+    return ranked.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.abs("coefficient").desc(), F.col("feature").asc()))).select(
+        F.col("rank").cast("int"), "feature", "coefficient")

@@ -159,3 +159,13 @@ def fit_mean_regressors(spark: SparkSession, base_dir: str, line: str = DEFAULT_
                         seed: int = 42) -> DataFrame:
     """The same regressors on all departures with the unclipped delay."""
     return _regressors(spark, base_dir, line, seed, late_only=False)
+
+
+def delay_classifier_coefficients(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
+                                  seed: int = 42, top: int = 15) -> DataFrame:
+    """The late-or-not logistic model's strongest signed coefficients, on the random split's train rows."""
+    from punctual.operators.mllib_models import logistic_coefficients
+    split = random_split(spark, base_dir, line, seed).select(*ROW_KEY, "split")
+    wide, feats = _encoded(spark, base_dir, line, split,
+                           (F.col("departure_delay") > 0.1).cast("double"))
+    return logistic_coefficients(wide.where(F.col("split") == "train"), feats, top)

@@ -194,3 +194,12 @@ def test_static_zip_reader(spark, scratch):
         fh.write("route_id,route_short_name\nR1,Sö\n")
     f = read_static_folder(spark, folder, "routes", "2024-01-03").collect()
     assert [(r.route_id, r.route_short_name) for r in f] == [("R1", "Sö")]
+
+
+def test_logistic_coefficients_ranked(spark):
+    from punctual.operators.mllib_models import logistic_coefficients
+    rows = [(float(i % 2), float(i % 2) * 3 + (i % 7) * 0.01, float(i % 3)) for i in range(200)]
+    df = spark.createDataFrame(rows, "label double, a double, b double")
+    out = logistic_coefficients(df, ["a", "b"], top=2).collect()
+    assert [r["rank"] for r in out] == [1, 2] and out[0].feature == "a"
+    assert abs(out[0].coefficient) >= abs(out[1].coefficient)
