@@ -203,3 +203,41 @@ def test_logistic_coefficients_ranked(spark):
     out = logistic_coefficients(df, ["a", "b"], top=2).collect()
     assert [r["rank"] for r in out] == [1, 2] and out[0].feature == "a"
     assert abs(out[0].coefficient) >= abs(out[1].coefficient)
+
+
+def test_backfill_ledger_statuses(spark, scratch):
+    import datetime as dt
+    from punctual.plans import archives as A
+    good = _snapshot(1704096000, 1)
+    ok_zip = io.BytesIO()
+    with zipfile.ZipFile(ok_zip, "w") as zf:
+        zf.writestr("m/a.pb", good)
+    empty_msg = FeedMessage()
+    empty_msg.header.gtfs_realtime_version = "2.0"
+    empty_zip = io.BytesIO()
+    with zipfile.ZipFile(empty_zip, "w") as zf:
+        zf.writestr("m/b.pb", empty_msg.SerializeToString())
+    base = os.path.join(scratch, "landed")
+    os.makedirs(base)
+    ts = dt.datetime(2024, 1, 2)
+    pq.write_table(pa.table({
+        "path": ["archives/2024-01-01/a.zip", "archives/2024-01-03/b.zip", "archives/2024-01-04/c.zip"],
+        "modified_at": [ts, ts, ts], "size_bytes": [1, 1, 1],
+        # made-up error page standing in for a failed download
+        "content": [ok_zip.getvalue(), empty_zip.getvalue(), b"<html>busy</html>"]}),
+        os.path.join(base, "feed_archives.parquet"))
+    trips = pa.table({"service_date": [dt.date(2024, 1, 1)], "row_key": [1], "route_id": ["R"],
+                      "service_id": ["s"], "trip_id": ["T0"], "trip_headsign": ["h"],
+                      "direction_id": ["0"], "shape_id": ["1"]})
+    routes = pa.table({"service_date": [dt.date(2024, 1, 1)], "row_key": [1], "route_id": ["R"],
+                       "agency_id": ["a"], "route_short_name": ["541"], "route_long_name": ["L"],
+                       "route_type": ["700"], "route_desc": [None]})
+    pq.write_table(trips, os.path.join(base, "gtfs_trips.parquet"))
+    pq.write_table(routes, os.path.join(base, "gtfs_routes.parquet"))
+    led = {r.service_date.day: r for r in A.backfill_ledger(spark, base).collect()}
+    assert [led[d].status for d in (1, 2, 3, 4)] == ["ok", "missing", "empty", "failed"]
+    assert (led[1].n_archives, led[1].n_members, led[1].n_errors, led[1].n_rows) == (1, 1, 0, 1)
+    assert (led[4].n_errors, led[3].n_members) == (1, 1)
+    staged = A.transit_history_backfill(spark, base).collect()
+    assert [(r.service_date, r.route_short_name, r.direction_id, r.departure_delay) for r in staged] == \
+        [(dt.date(2024, 1, 1), "541", 0, 0)]
