@@ -66,7 +66,7 @@ def split_frame(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE) ->
 def feature_frame(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
                   save_manifest: bool = True):
     """Wide features and clipped label per row; levels learnt on the train split."""
-    rows = split_frame(spark, base_dir, line)
+    rows = split_frame(spark, base_dir, line).checkpoint()
     manifest = FE.FeatureManifest(FE.weather_code_levels(rows.where(F.col("split") == "train")))
     if save_manifest:
         path = dataset_dir(spark, base_dir, "feature_manifest", line)
@@ -98,7 +98,7 @@ def hourly_quantile_baseline_metrics(spark: SparkSession, base_dir: str,
                                      line: str = DEFAULT_LINE) -> DataFrame:
     """Score an hour-of-day quantile baseline on the time split (the yardstick for models)."""
     rows = split_frame(spark, base_dir, line).select(
-        *ROW_KEY, "split", F.col("hour").alias("raw_hour"), FE.label_column().alias("y"))
+        *ROW_KEY, "split", F.col("hour").alias("raw_hour"), FE.label_column().alias("y")).checkpoint()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     alphas = list(QUANTILE_MODELS.values())
