@@ -120,15 +120,18 @@ def test_live_snapshot_matches_newest_batch(spark, small_dir, scratch):
     base = os.path.join(scratch, "landed")
     os.makedirs(base)
     _split_feed(small_dir, base, 3)
-    live = ST.transit_live_snapshot(spark, base, lines=None, max_files_per_trigger=1)
     from punctual.operators.observations import candidate_stop_rows
     from punctual.operators.transit_etl import STAGED_COLUMNS, cap_stop_rows, newest_snapshot
     from punctual.plans.frames import static_trips
     from punctual.tables import read_table
     ent = newest_snapshot(read_table(spark, small_dir, "feed_entities"))
-    want = cap_stop_rows(candidate_stop_rows(ent, static_trips(spark, small_dir), ["541"]), 3, 42)
-    assert sorted(map(tuple, live.collect()), key=str) == sorted(
-        map(tuple, want.select(*STAGED_COLUMNS).collect()), key=str)
+    lines = sorted({r.route_short_name for r in candidate_stop_rows(
+        ent, static_trips(spark, small_dir), None).collect() if r.route_short_name})
+    assert lines
+    live = ST.transit_live_snapshot(spark, base, lines=lines[:1], max_files_per_trigger=1)
+    want = cap_stop_rows(candidate_stop_rows(ent, static_trips(spark, small_dir), lines[:1]), 3, 42)
+    got = sorted(map(tuple, live.collect()), key=str)
+    assert got and got == sorted(map(tuple, want.select(*STAGED_COLUMNS).collect()), key=str)
 
 
 def test_landing_round_trip_loses_nothing(spark, small_dir, scratch):
