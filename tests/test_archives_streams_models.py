@@ -244,3 +244,29 @@ def test_backfill_ledger_statuses(spark, scratch):
     staged = A.transit_history_backfill(spark, base).collect()
     assert [(r.service_date, r.route_short_name, r.direction_id, r.departure_delay) for r in staged] == \
         [(dt.date(2024, 1, 1), "541", 0, 0)]
+
+
+def test_stream_scoring_logs_each_request_once(spark, small_dir, scratch):
+    from punctual.plans import serving
+    from punctual.streaming.scoring import stream_score_requests
+    Q.train_and_save(spark, small_dir, n_trees=3)
+    base = os.path.join(scratch, "landed")
+    os.makedirs(os.path.join(base, "prediction_requests.parquet"))
+    table = pq.read_table(os.path.join(small_dir, "prediction_requests.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(base, "prediction_requests.parquet", "a.parquet"))
+    pq.write_table(pq.read_table(os.path.join(small_dir, "weather_payloads.parquet")),
+                   os.path.join(base, "weather_payloads.parquet"))
+    model_src = Q.model_dir(spark, small_dir)
+    from punctual.operators.boosting import load_ensemble, save_ensemble
+    ens, names, manifest = load_ensemble(spark, model_src)
+    save_ensemble(spark, ens, names, Q.model_dir(spark, base), manifest)
+    root = os.path.join(scratch, "stream")
+    stream_score_requests(spark, base, train_if_missing=False, max_files_per_trigger=1, root=root)
+    pq.write_table(table.slice(half), os.path.join(base, "prediction_requests.parquet", "b.parquet"))
+    # the first half delivered again under another file name
+    pq.write_table(table.slice(0, half), os.path.join(base, "prediction_requests.parquet", "c.parquet"))
+    got = stream_score_requests(spark, base, train_if_missing=False, max_files_per_trigger=1, root=root)
+    ids = [r.request_id for r in got.collect()]
+    want = {r.request_id for r in serving.enriched(spark, small_dir).collect() if r.status == "accepted"}
+    assert len(ids) == len(set(ids)) and set(ids) == want
