@@ -119,3 +119,37 @@ def weather_risk_flags_by_amount_sql() -> str:
             "AND (CASE WHEN temperature_2m <= 0 AND snowfall > 0 THEN 1 ELSE 0 END) = risque_gel_neige "
             "AND (CASE WHEN temperature_2m > 0 AND snowfall > 0 THEN 1 ELSE 0 END) = neige_fondue "
             "THEN 1 ELSE 0 END AS agree FROM h")
+
+
+def _with_trip_updates(select: str) -> str:
+    return ("WITH static_trips AS (" + current_static_trips_sql() + ")" + _read("feed_trip_updates")
+            + "\n" + select)
+
+
+def summarize_trip_updates_sql() -> str:
+    return _with_trip_updates(
+        "SELECT tu.snapshot_file, tu.entity_pos, tu.header_timestamp, tu.trip_id, tu.start_date, "
+        "tu.vehicle_id, CAST(coalesce(len(tu.stu), 0) AS INTEGER) AS n_stop_updates, "
+        "st.route_short_name, st.route_type, st.direction_id FROM tu "
+        "LEFT JOIN static_trips st ON st.service_date = tu.service_date AND st.trip_id = tu.trip_id")
+
+
+def counts_by_line_sql() -> str:
+    return _with_trip_updates(
+        ", cr AS (SELECT service_date, route_id, route_short_name FROM (SELECT service_date, row_key, "
+        "regexp_replace(route_id, '^\\s+|\\s+$', '', 'g') AS route_id, route_short_name FROM gtfs_routes) "
+        "WHERE route_id IS NOT NULL AND route_id <> '' "
+        "QUALIFY row_number() OVER (PARTITION BY service_date, route_id ORDER BY row_key DESC) = 1), "
+        "w AS (SELECT tu.*, coalesce(nullif(regexp_replace(tu.feed_route_id, '^\\s+|\\s+$', '', 'g'), ''), "
+        "st.route_id) AS route_id FROM tu LEFT JOIN static_trips st "
+        "ON st.service_date = tu.service_date AND st.trip_id = tu.trip_id), "
+        "rows AS (SELECT w.trip_id, w.vehicle_id, CASE WHEN w.ts <> 0 THEN w.ts END AS feed_timestamp, "
+        "cr.route_short_name, s.arrival, s.departure FROM w, unnest(w.stu) AS u(s) "
+        "LEFT JOIN cr ON cr.service_date = w.service_date AND cr.route_id = w.route_id) "
+        "SELECT route_short_name, CAST(count(*) AS BIGINT) AS n_rows, "
+        "CAST(count(CASE WHEN departure IS NOT NULL THEN 1 END) AS BIGINT) AS n_departure_delay, "
+        "CAST(count(CASE WHEN arrival IS NOT NULL THEN 1 END) AS BIGINT) AS n_arrival_delay, "
+        "CAST(count(feed_timestamp) AS BIGINT) AS n_feed_timestamp, "
+        "CAST(count(vehicle_id) AS BIGINT) AS n_vehicle_id, "
+        "CAST(count(DISTINCT trip_id) AS BIGINT) AS n_trips FROM rows "
+        "WHERE route_short_name IS NOT NULL GROUP BY 1")
