@@ -153,3 +153,36 @@ def counts_by_line_sql() -> str:
         "CAST(count(vehicle_id) AS BIGINT) AS n_vehicle_id, "
         "CAST(count(DISTINCT trip_id) AS BIGINT) AS n_trips FROM rows "
         "WHERE route_short_name IS NOT NULL GROUP BY 1")
+
+
+def delay_box_stats_sql() -> str:
+    return _with_observations(
+        ", m AS (SELECT departure_delay / 60.0 AS m FROM obs WHERE departure_delay IS NOT NULL "
+        "AND departure_delay / 60.0 <= 20), g AS (SELECT CASE WHEN m < 2 THEN '< 2 min' ELSE '>= 2 min' END "
+        "AS grp, m FROM m), q AS (SELECT grp, count(*) AS n_rows, quantile_cont(m, 0.25) AS q1, "
+        "quantile_cont(m, 0.5) AS median, quantile_cont(m, 0.75) AS q3 FROM g GROUP BY 1), "
+        "w AS (SELECT g.grp, min(m) FILTER (m >= q1 - 1.5 * (q3 - q1)) AS whisker_low, "
+        "max(m) FILTER (m <= q3 + 1.5 * (q3 - q1)) AS whisker_high FROM g JOIN q USING (grp) GROUP BY 1) "
+        "SELECT q.grp, CAST(q.n_rows AS BIGINT) AS n_rows, q1, median, q3, whisker_low, whisker_high, "
+        "CAST((SELECT count(*) FROM g WHERE g.grp = q.grp AND (g.m < w.whisker_low OR g.m > w.whisker_high)) "
+        "AS BIGINT) AS n_outliers FROM q JOIN w USING (grp)")
+
+
+def delay_histogram_sql() -> str:
+    return _with_observations(
+        ", m AS (SELECT departure_delay / 60.0 AS m FROM obs WHERE departure_delay IS NOT NULL), "
+        "s AS (SELECT min(m) AS lo, max(m) AS hi FROM m), "
+        "a AS (SELECT CASE WHEN s.hi = s.lo THEN 1 ELSE least(CAST(floor((m - s.lo) / ((s.hi - s.lo) / 50)) "
+        "AS INTEGER) + 1, 50) END AS bin FROM m, s), "
+        "ag AS (SELECT b.bin, s.lo, s.hi FROM s, range(1, 51) b(bin) WHERE s.lo IS NOT NULL "
+        "AND (s.hi > s.lo OR b.bin = 1)), "
+        "allh AS (SELECT 'all' AS histogram, CAST(ag.bin AS INTEGER) AS bin, "
+        "CASE WHEN hi = lo THEN lo ELSE lo + (ag.bin - 1) * ((hi - lo) / 50) END AS lower, "
+        "CASE WHEN hi = lo THEN hi ELSE lo + ag.bin * ((hi - lo) / 50) END AS upper, "
+        "CAST((SELECT count(*) FROM a WHERE a.bin = ag.bin) AS BIGINT) AS n_rows FROM ag), "
+        "sm AS (SELECT least(CAST(floor(m / (5.0 / 30)) AS INTEGER) + 1, 30) AS bin FROM m "
+        "WHERE m BETWEEN 0 AND 5), "
+        "smallh AS (SELECT 'small' AS histogram, CAST(b.bin AS INTEGER) AS bin, (b.bin - 1) * (5.0 / 30) AS lower, "
+        "b.bin * (5.0 / 30) AS upper, CAST((SELECT count(*) FROM sm WHERE sm.bin = b.bin) AS BIGINT) AS n_rows "
+        "FROM range(1, 31) b(bin)) "
+        "SELECT * FROM allh UNION ALL SELECT * FROM smallh")
