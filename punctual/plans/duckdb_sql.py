@@ -186,3 +186,55 @@ def delay_histogram_sql() -> str:
         "b.bin * (5.0 / 30) AS upper, CAST((SELECT count(*) FROM sm WHERE sm.bin = b.bin) AS BIGINT) AS n_rows "
         "FROM range(1, 31) b(bin)) "
         "SELECT * FROM allh UNION ALL SELECT * FROM smallh")
+
+
+def distinct_lines_sql() -> str:
+    return _with_trip_updates(
+        ", cr AS (SELECT service_date, route_id, route_short_name, route_type FROM (SELECT service_date, "
+        "row_key, regexp_replace(route_id, '^\\s+|\\s+$', '', 'g') AS route_id, route_short_name, "
+        "route_type FROM gtfs_routes) WHERE route_id IS NOT NULL AND route_id <> '' "
+        "QUALIFY row_number() OVER (PARTITION BY service_date, route_id ORDER BY row_key DESC) = 1), "
+        "crt AS (SELECT service_date, route_id, route_short_name, "
+        "CASE WHEN regexp_full_match(regexp_replace(route_type, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]{1,9}') "
+        "THEN CAST(regexp_replace(route_type, '^\\s+|\\s+$', '', 'g') AS INTEGER) END AS route_type FROM cr), "
+        "w AS (SELECT tu.*, coalesce(nullif(regexp_replace(tu.feed_route_id, '^\\s+|\\s+$', '', 'g'), ''), "
+        "st.route_id) AS route_id FROM tu LEFT JOIN static_trips st "
+        "ON st.service_date = tu.service_date AND st.trip_id = tu.trip_id), "
+        "rows AS (SELECT crt.route_short_name, crt.route_type FROM w, unnest(w.stu) AS u(s) "
+        "LEFT JOIN crt ON crt.service_date = w.service_date AND crt.route_id = w.route_id) "
+        "SELECT 'feed' AS source, route_short_name, route_type, CAST(count(*) AS BIGINT) AS n_rows FROM rows "
+        "WHERE route_short_name IS NOT NULL GROUP BY 2, 3 "
+        "UNION ALL SELECT 'static', route_short_name, route_type, CAST(count(*) AS BIGINT) FROM crt "
+        "WHERE route_short_name IS NOT NULL GROUP BY 2, 3")
+
+
+_OBS_COLUMNS = ["snapshot_file", "entity_pos", "stop_index", "service_date", "trip_id", "direction_id",
+                "stop_sequence", "arrival_delay", "departure_delay", "timestamp_rounded", "hour",
+                "weather_code", "temperature_2m", "precipitation", "snowfall", "wind_speed_10m",
+                "cloud_cover", "soleil_leve", "day_of_week", "est_weekend", "est_jour_ferie",
+                "vacances_scolaires"]
+
+
+def null_and_cardinality_audit_sql() -> str:
+    parts = [f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, "
+             f"CAST(count(*) - count({c}) AS BIGINT) AS n_null, CAST(count(DISTINCT {c}) AS BIGINT) "
+             f"AS n_distinct FROM obs" for c in _OBS_COLUMNS]
+    return _with_observations(" UNION ALL ".join(parts))
+
+
+_DESCRIBE_NUMERIC = ["departure_delay", "arrival_delay", "stop_sequence", "hour", "temperature_2m",
+                     "precipitation", "wind_speed_10m", "cloud_cover", "weather_code"]
+
+
+def describe_columns_sql() -> str:
+    parts = [f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, avg({c}) AS mean, "
+             f"stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, "
+             f"quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) "
+             f"AS max, CAST(NULL AS BIGINT) AS n_unique, CAST(NULL AS VARCHAR) AS top, "
+             f"CAST(NULL AS BIGINT) AS top_freq FROM d" for c in _DESCRIBE_NUMERIC]
+    text = ("SELECT 'trip_id', CAST(count(trip_id) AS BIGINT), NULL, NULL, NULL, NULL, NULL, NULL, NULL, "
+            "CAST(count(DISTINCT trip_id) AS BIGINT), (SELECT trip_id FROM d WHERE trip_id IS NOT NULL "
+            "GROUP BY 1 ORDER BY count(*) DESC, trip_id ASC LIMIT 1), (SELECT count(*) FROM d "
+            "WHERE trip_id IS NOT NULL GROUP BY trip_id ORDER BY count(*) DESC, trip_id ASC LIMIT 1) FROM d")
+    return _with_observations(", d AS (SELECT * FROM obs WHERE departure_delay IS NOT NULL) "
+                              + " UNION ALL ".join(parts) + " UNION ALL " + text)
