@@ -238,3 +238,92 @@ def describe_columns_sql() -> str:
             "WHERE trip_id IS NOT NULL GROUP BY trip_id ORDER BY count(*) DESC, trip_id ASC LIMIT 1) FROM d")
     return _with_observations(", d AS (SELECT * FROM obs WHERE departure_delay IS NOT NULL) "
                               + " UNION ALL ".join(parts) + " UNION ALL " + text)
+
+
+def chronological_split_sql() -> str:
+    return _with_observations(
+        ", d AS (SELECT snapshot_file, entity_pos, stop_index, timestamp_rounded FROM obs "
+        "WHERE departure_delay IS NOT NULL), r AS (SELECT *, row_number() OVER (ORDER BY timestamp_rounded "
+        "ASC NULLS FIRST, snapshot_file, entity_pos, stop_index) AS pos, count(*) OVER () AS n FROM d) "
+        "SELECT snapshot_file, entity_pos, stop_index, timestamp_rounded, "
+        "CASE WHEN pos > n - ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM r")
+
+
+def split_audit_sql() -> str:
+    body = chronological_split_sql()
+    return ("WITH s AS (" + body + ") SELECT CAST(count(*) FILTER (split = 'train') AS BIGINT) AS n_train, "
+            "CAST(count(*) FILTER (split = 'test') AS BIGINT) AS n_test, "
+            "count(*) FILTER (split = 'test') / count(*) AS test_ratio, "
+            "max(timestamp_rounded) FILTER (split = 'train') AS train_last, "
+            "min(timestamp_rounded) FILTER (split = 'test') AS test_first, "
+            "coalesce(min(timestamp_rounded) FILTER (split = 'test') >= max(timestamp_rounded) FILTER "
+            "(split = 'train'), true) AS ordered FROM s")
+
+
+_CORR_FEATURES = ["temperature_2m", "precipitation", "wind_speed_10m", "cloud_cover", "stop_sequence",
+                  "hour", "snowfall"]
+
+
+def _pearson(a: str, b: str, cond: str) -> str:
+    both = f"({cond}) AND {a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"covar_samp({a}, {b}) FILTER ({both}) / nullif(stddev_samp({a}) FILTER ({both}) * "
+            f"stddev_samp({b}) FILTER ({both}), 0)")
+
+
+def conditional_correlation_sql() -> str:
+    parts = [f"SELECT '{f}' AS feature, {_pearson(f, 'departure_delay', 'departure_delay <= 0')} AS "
+             f"corr_not_late, {_pearson(f, 'departure_delay', 'departure_delay > 0')} AS corr_late FROM d"
+             for f in _CORR_FEATURES]
+    return _with_observations(
+        ", d AS (SELECT * FROM obs WHERE departure_delay IS NOT NULL), c AS (" + " UNION ALL ".join(parts)
+        + ") SELECT feature, corr_not_late, corr_late, corr_late - corr_not_late AS difference FROM c")
+
+
+_MONITORED = ["departure_delay", "arrival_delay", "stop_sequence", "hour", "direction_id",
+              "temperature_2m", "precipitation", "wind_speed_10m", "cloud_cover", "weather_code"]
+
+
+def _with_monitored(select: str) -> str:
+    vals = " UNION ALL ".join(
+        f"SELECT dataset, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM mf WHERE {c} IS NOT NULL "
+        f"AND NOT isnan(CAST({c} AS DOUBLE)) AND NOT isinf(CAST({c} AS DOUBLE))" for c in _MONITORED)
+    return _with_observations(
+        ", mf AS (SELECT CASE WHEN service_date < DATE '2024-03-21' THEN 'baseline' ELSE 'current' END "
+        "AS dataset, * FROM obs), lv AS (" + vals + "), vc AS (SELECT column_name, value, "
+        "count(*) FILTER (dataset = 'baseline') AS n_ref, count(*) FILTER (dataset = 'current') AS n_cur "
+        "FROM lv GROUP BY 1, 2), cdf AS (SELECT *, sum(n_ref) OVER (PARTITION BY column_name) AS n, "
+        "sum(n_cur) OVER (PARTITION BY column_name) AS m, sum(n_ref) OVER (PARTITION BY column_name "
+        "ORDER BY value ROWS UNBOUNDED PRECEDING) AS c_ref, sum(n_cur) OVER (PARTITION BY column_name "
+        "ORDER BY value ROWS UNBOUNDED PRECEDING) AS c_cur, lead(value) OVER (PARTITION BY column_name "
+        "ORDER BY value) AS next_value FROM vc)\n" + select)
+
+
+def drift_wasserstein_sql() -> str:
+    return _with_monitored(
+        ", w AS (SELECT column_name, max(n) AS n, max(m) AS m, sum(coalesce(abs(c_ref / n - c_cur / m) * "
+        "(next_value - value), 0)) AS distance, sqrt(greatest(sum(n_ref * value * value) / max(n) - "
+        "pow(sum(n_ref * value) / max(n), 2), 0)) AS std_ref FROM cdf GROUP BY 1) "
+        "SELECT column_name, CASE WHEN n = 0 OR m = 0 THEN NULL ELSE distance END AS distance, "
+        "CASE WHEN n > 0 THEN std_ref END AS std_ref, CASE WHEN n = 0 OR m = 0 THEN NULL "
+        "ELSE distance / greatest(coalesce(std_ref, 0), 0.001) END AS score FROM w")
+
+
+def drift_jensen_shannon_sql() -> str:
+    return _with_monitored(
+        ", p AS (SELECT column_name, n, m, n_ref / n AS p, n_cur / m AS q FROM cdf), "
+        "k AS (SELECT column_name, max(n) AS n, max(m) AS m, sum(CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) "
+        "ELSE 0 END) AS klp, sum(CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END) AS klq "
+        "FROM p GROUP BY 1) SELECT column_name, CASE WHEN n = 0 OR m = 0 THEN NULL "
+        "ELSE sqrt(greatest((klp + klq) / 2, 0)) END AS distance FROM k")
+
+
+def drift_ks_sql() -> str:
+    return _with_monitored(
+        ", s AS (SELECT column_name, max(n) AS n, max(m) AS m, max(abs(c_ref / n - c_cur / m)) AS d "
+        "FROM cdf GROUP BY 1), l AS (SELECT *, d * sqrt(n * m / (n + m)) AS lam FROM s), "
+        "ser AS (SELECT column_name, 2 * sum(CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END * exp(-2 * k * k * lam * lam)) "
+        "AS p FROM l, range(1, 101) t(k) GROUP BY 1) "
+        "SELECT l.column_name, CAST(n AS BIGINT) AS n_ref, CAST(m AS BIGINT) AS n_cur, "
+        "CASE WHEN n = 0 OR m = 0 THEN NULL ELSE d END AS statistic, "
+        "CASE WHEN n = 0 OR m = 0 THEN NULL WHEN d = 0 THEN 1.0 WHEN lam < 0.1 THEN 1.0 "
+        "ELSE least(greatest(ser.p, 0), 1) END AS p_value FROM l JOIN ser USING (column_name)")
