@@ -327,3 +327,41 @@ def drift_ks_sql() -> str:
         "CASE WHEN n = 0 OR m = 0 THEN NULL ELSE d END AS statistic, "
         "CASE WHEN n = 0 OR m = 0 THEN NULL WHEN d = 0 THEN 1.0 WHEN lam < 0.1 THEN 1.0 "
         "ELSE least(greatest(ser.p, 0), 1) END AS p_value FROM l JOIN ser USING (column_name)")
+
+
+def regression_report_sql() -> str:
+    return _with_observations(
+        ", r AS (SELECT CASE WHEN service_date < DATE '2024-03-21' THEN 'baseline' ELSE 'current' END AS dataset, "
+        "hour, CAST(greatest(departure_delay, 0) AS DOUBLE) AS y FROM obs WHERE departure_delay IS NOT NULL), "
+        "ph AS (SELECT hour, quantile_cont(y, 0.5) AS ph FROM r WHERE dataset = 'baseline' AND hour IS NOT NULL "
+        "GROUP BY 1), pa AS (SELECT quantile_cont(y, 0.5) AS pa FROM r WHERE dataset = 'baseline'), "
+        "e AS (SELECT r.dataset, r.y, coalesce(ph.ph, pa.pa) - r.y AS e FROM r LEFT JOIN ph USING (hour), pa) "
+        "SELECT dataset, CAST(count(*) AS BIGINT) AS n_rows, avg(e) AS mean_error, avg(abs(e)) AS mae, "
+        "100 * avg(abs(e) / y) FILTER (y > 0) AS mape, stddev_samp(e) AS error_std, "
+        "quantile_cont(e, 0.05) AS error_q05, quantile_cont(e, 0.95) AS error_q95, "
+        "CAST(count(*) FILTER (e < 0) AS BIGINT) AS n_under, CAST(count(*) FILTER (e > 0) AS BIGINT) AS n_over "
+        "FROM e GROUP BY 1")
+
+
+def data_quality_sql() -> str:
+    cols = ", ".join(_MONITORED)
+    per_col = " UNION ALL ".join(
+        f"SELECT dataset, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, "
+        f"CAST(count(*) - count({c}) AS BIGINT) AS n_missing, CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct, "
+        f"avg({c}) AS mean, stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min, "
+        f"CAST(max({c}) AS DOUBLE) AS max, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 "
+        f"FROM mf GROUP BY 1" for c in _MONITORED)
+    outl = " UNION ALL ".join(
+        f"SELECT mf.dataset, '{c}' AS column_name, count(*) FILTER ({c} < q1 - 1.5 * (q3 - q1) OR "
+        f"{c} > q3 + 1.5 * (q3 - q1)) AS n_outliers FROM mf JOIN st ON st.dataset = mf.dataset "
+        f"AND st.column_name = '{c}' GROUP BY 1" for c in _MONITORED)
+    return _with_observations(
+        ", mf AS (SELECT CASE WHEN service_date < DATE '2024-03-21' THEN 'baseline' ELSE 'current' END "
+        f"AS dataset, {cols} FROM obs), st AS (" + per_col + "), o AS (" + outl + "), "
+        f"dup AS (SELECT dataset, sum(c - 1) AS n_dup FROM (SELECT dataset, {cols}, count(*) AS c FROM mf "
+        "GROUP BY ALL) GROUP BY 1) "
+        "SELECT st.dataset, st.column_name, n_rows, n_missing, n_distinct, n_distinct = 1 AS is_constant, "
+        "n_distinct = 0 AS is_empty, mean, std, min, max, q1, q3, CAST(coalesce(o.n_outliers, 0) AS BIGINT) "
+        "AS n_outliers, CAST(dup.n_dup AS BIGINT) AS n_duplicate_rows FROM st "
+        "LEFT JOIN o ON o.dataset = st.dataset AND o.column_name = st.column_name "
+        "JOIN dup ON dup.dataset = st.dataset")
