@@ -365,3 +365,62 @@ def data_quality_sql() -> str:
         "AS n_outliers, CAST(dup.n_dup AS BIGINT) AS n_duplicate_rows FROM st "
         "LEFT JOIN o ON o.dataset = st.dataset AND o.column_name = st.column_name "
         "JOIN dup ON dup.dataset = st.dataset")
+
+
+def first_per_group_sql() -> str:
+    return _with_trip_updates(
+        ", kept AS (SELECT tu.*, st.direction_id FROM tu JOIN static_trips st ON st.service_date = "
+        "tu.service_date AND st.trip_id = tu.trip_id WHERE st.route_short_name = '541'), "
+        "stops AS (SELECT kept.*, unnest(range(len(stu))) AS stop_index FROM kept), "
+        "c AS (SELECT snapshot_file, entity_pos, CAST(stop_index AS INTEGER) AS stop_index, service_date, "
+        "direction_id, stu[stop_index + 1].stop_sequence AS stop_sequence, "
+        "CASE WHEN stu[stop_index + 1].arrival IS NOT NULL THEN coalesce(stu[stop_index + 1].arrival.delay, 0) "
+        "END AS arrival_delay, CASE WHEN stu[stop_index + 1].departure IS NOT NULL "
+        "THEN coalesce(stu[stop_index + 1].departure.delay, 0) END AS departure_delay, "
+        "CASE WHEN ts IS NOT NULL AND ts <> 0 THEN make_timestamp((ts + 1800 - (ts + 1800) % 3600) * 1000000) "
+        "END AS timestamp_rounded, header_timestamp FROM stops) "
+        "SELECT snapshot_file, entity_pos, stop_index, service_date, direction_id, stop_sequence, arrival_delay, "
+        "departure_delay, timestamp_rounded, CAST(hour(timestamp_rounded) AS INTEGER) AS hour FROM c "
+        "QUALIFY row_number() OVER (PARTITION BY service_date, hour(timestamp_rounded), direction_id, "
+        "stop_sequence ORDER BY header_timestamp, snapshot_file, entity_pos, stop_index) <= 3")
+
+
+def _wide_rows(select: str, newest_only: bool = False) -> str:
+    newest = (" WHERE header_timestamp = (SELECT max(header_timestamp) FROM feed_entities)"
+              if newest_only else "")
+    return _with_trip_updates(
+        ", tun AS (SELECT * FROM tu" + newest + "), "
+        "cr AS (SELECT service_date, route_id, route_short_name, route_type FROM (SELECT service_date, "
+        "row_key, regexp_replace(route_id, '^\\s+|\\s+$', '', 'g') AS route_id, route_short_name, "
+        "route_type FROM gtfs_routes) WHERE route_id IS NOT NULL AND route_id <> '' "
+        "QUALIFY row_number() OVER (PARTITION BY service_date, route_id ORDER BY row_key DESC) = 1), "
+        "w AS (SELECT tun.*, coalesce(nullif(regexp_replace(tun.feed_route_id, '^\\s+|\\s+$', '', 'g'), ''), "
+        "st.route_id) AS route_id FROM tun LEFT JOIN static_trips st "
+        "ON st.service_date = tun.service_date AND st.trip_id = tun.trip_id), "
+        "x AS (SELECT w.*, unnest(range(len(stu))) AS stop_index FROM w), "
+        "wide AS (SELECT x.snapshot_file, x.entity_pos, CAST(x.stop_index AS INTEGER) AS stop_index, "
+        "x.entity_id, x.trip_id, x.route_id, cr.route_short_name, "
+        "CASE WHEN regexp_full_match(regexp_replace(cr.route_type, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]{1,9}') "
+        "THEN CAST(regexp_replace(cr.route_type, '^\\s+|\\s+$', '', 'g') AS INTEGER) END AS route_type, "
+        "x.raw_start_date AS start_date, x.vehicle_id, stu[stop_index + 1].stop_sequence AS stop_sequence, "
+        "stu[stop_index + 1].stop_id AS stop_id, "
+        "CASE WHEN stu[stop_index + 1].arrival IS NOT NULL THEN coalesce(stu[stop_index + 1].arrival.delay, 0) "
+        "END AS arrival_delay, stu[stop_index + 1].arrival.time AS arrival_time, "
+        "CASE WHEN stu[stop_index + 1].departure IS NOT NULL "
+        "THEN coalesce(stu[stop_index + 1].departure.delay, 0) END AS departure_delay, "
+        "stu[stop_index + 1].departure.time AS departure_time, "
+        "CASE WHEN ts <> 0 THEN ts END AS feed_timestamp, "
+        "CASE WHEN ts IS NOT NULL AND ts <> 0 THEN make_timestamp((ts - ts % 3600) * 1000000) END AS hour_start "
+        "FROM x LEFT JOIN cr ON cr.service_date = x.service_date AND cr.route_id = x.route_id)\n" + select)
+
+
+def wide_stop_updates_etl_sql() -> str:
+    return _wide_rows(
+        "SELECT * FROM wide WHERE route_type = 700 OR NOT EXISTS (SELECT 1 FROM wide WHERE route_type = 700)")
+
+
+def live_bus_metro_rows_sql() -> str:
+    return _wide_rows(
+        "SELECT snapshot_file, entity_pos, stop_index, entity_id, trip_id, route_id, route_short_name, "
+        "route_type, stop_sequence, stop_id, arrival_delay, departure_delay, feed_timestamp, hour_start "
+        "FROM wide WHERE route_type IN (700, 401)", newest_only=True)

@@ -12,6 +12,7 @@ tu AS (
          regexp_replace(trip_update.trip.trip_id, '^\s+|\s+$', '', 'g') AS trip_id,
          trip_update.trip.route_id AS feed_route_id,
          nullif(trip_update.trip.start_date, '') AS start_date,
+         trip_update.trip.start_date AS raw_start_date,
          trip_update.vehicle.id AS vehicle_id, trip_update.timestamp AS ts,
          trip_update.stop_time_update AS stu
   FROM ent WHERE trip_update IS NOT NULL
