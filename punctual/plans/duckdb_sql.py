@@ -424,3 +424,63 @@ def live_bus_metro_rows_sql() -> str:
         "SELECT snapshot_file, entity_pos, stop_index, entity_id, trip_id, route_id, route_short_name, "
         "route_type, stop_sequence, stop_id, arrival_delay, departure_delay, feed_timestamp, hour_start "
         "FROM wide WHERE route_type IN (700, 401)", newest_only=True)
+
+
+def overlay_static_lookups_sql() -> str:
+    return _with_trip_updates(
+        ", tr AS (SELECT service_date, regexp_replace(trip_id, '^\\s+|\\s+$', '', 'g') AS trip_id, row_key, "
+        "route_id, direction_id, trip_headsign, shape_id FROM gtfs_trips), "
+        "ct AS (SELECT * FROM tr WHERE trip_id IS NOT NULL AND trip_id <> '' "
+        "QUALIFY row_number() OVER (PARTITION BY service_date, trip_id ORDER BY row_key DESC) = 1), "
+        "cr AS (SELECT service_date, route_id, route_short_name, route_long_name, route_type FROM ("
+        "SELECT service_date, row_key, regexp_replace(route_id, '^\\s+|\\s+$', '', 'g') AS route_id, "
+        "route_short_name, route_long_name, route_type FROM gtfs_routes) WHERE route_id IS NOT NULL "
+        "AND route_id <> '' QUALIFY row_number() OVER (PARTITION BY service_date, route_id "
+        "ORDER BY row_key DESC) = 1), "
+        "s1 AS (SELECT tu.snapshot_file, tu.entity_pos, tu.service_date, tu.trip_id, ct.trip_id IS NOT NULL "
+        "AS trip_hit, CASE WHEN ct.trip_id IS NOT NULL THEN ct.route_id ELSE tu.feed_route_id END AS route_id, "
+        "CASE WHEN ct.trip_id IS NOT NULL THEN (CASE WHEN regexp_full_match(regexp_replace(ct.direction_id, "
+        "'^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]{1,9}') THEN CAST(regexp_replace(ct.direction_id, '^\\s+|\\s+$', '', "
+        "'g') AS INTEGER) END) ELSE e.trip_update.trip.direction_id END AS direction_id, "
+        "CASE WHEN ct.trip_id IS NOT NULL THEN ct.trip_headsign END AS trip_headsign, "
+        "CASE WHEN ct.trip_id IS NOT NULL THEN ct.shape_id END AS shape_id FROM tu "
+        "JOIN ent e ON e.snapshot_file = tu.snapshot_file AND e.entity_pos = tu.entity_pos "
+        "LEFT JOIN ct ON ct.service_date = tu.service_date AND ct.trip_id = tu.trip_id) "
+        "SELECT s1.snapshot_file, s1.entity_pos, s1.trip_id, s1.route_id, s1.direction_id, s1.trip_headsign, "
+        "s1.shape_id, cr.route_short_name, cr.route_long_name, "
+        "CASE WHEN cr.route_id IS NOT NULL AND regexp_full_match(regexp_replace(cr.route_type, '^\\s+|\\s+$', '', "
+        "'g'), '[+-]?[0-9]{1,9}') THEN CAST(regexp_replace(cr.route_type, '^\\s+|\\s+$', '', 'g') AS INTEGER) "
+        "END AS route_type, s1.trip_hit, cr.route_id IS NOT NULL AS route_hit FROM s1 "
+        "LEFT JOIN cr ON cr.service_date = s1.service_date "
+        "AND cr.route_id = regexp_replace(s1.route_id, '^\\s+|\\s+$', '', 'g')")
+
+
+def weather_window_coverage_sql() -> str:
+    return (
+        "WITH d AS (SELECT * FROM weather_payloads QUALIFY row_number() OVER (PARTITION BY payload_id "
+        "ORDER BY fetched_at) = 1), "
+        "w AS (SELECT payload_id, endpoint, hourly, "
+        "CAST(timezone('Europe/Stockholm', fetched_at) AS DATE) AS fetch_date FROM d), "
+        "b AS (SELECT *, CASE WHEN endpoint = 'archive' THEN DATE '2024-01-01' ELSE fetch_date END AS window_start, "
+        "CASE WHEN endpoint = 'archive' THEN fetch_date - 1 ELSE fetch_date + 7 END AS window_end FROM w), "
+        "exp AS (SELECT payload_id, strftime(day + INTERVAL (h) HOUR, '%Y-%m-%dT%H:%M') AS label FROM b, "
+        "range(window_start, window_end + 1, INTERVAL 1 DAY) AS r(day), range(0, 24) AS hh(h) "
+        "WHERE window_start <= window_end), "
+        "t AS (SELECT payload_id, window_start, window_end, unnest(range(1, len(hourly.time) + 1)) AS i, hourly "
+        "FROM b), "
+        "te AS (SELECT payload_id, hourly.time[i] AS label, hourly.temperature_2m[i] AS temp, "
+        "CAST(try_strptime(hourly.time[i], '%Y-%m-%dT%H:%M') AS DATE) BETWEEN window_start AND window_end "
+        "AS inside FROM t), "
+        "agg AS (SELECT payload_id, count(*) FILTER (NOT coalesce(inside, false)) AS n_outside, "
+        "count(*) FILTER (coalesce(inside, false) AND temp IS NULL) AS n_null_temperature FROM te GROUP BY 1), "
+        "e AS (SELECT payload_id, count(*) AS n_expected, count(*) FILTER (label NOT IN (SELECT label FROM te "
+        "WHERE te.payload_id = exp.payload_id AND label IS NOT NULL)) AS n_missing FROM exp GROUP BY 1) "
+        "SELECT b.payload_id, b.endpoint, b.fetch_date, b.window_start, b.window_end, "
+        "CAST(coalesce(e.n_expected, 0) AS BIGINT) AS n_expected, CAST(coalesce(e.n_missing, 0) AS BIGINT) "
+        "AS n_missing, CAST(coalesce(agg.n_outside, 0) AS BIGINT) AS n_outside, "
+        "CAST(coalesce(agg.n_null_temperature, 0) AS BIGINT) AS n_null_temperature, "
+        + " AND ".join(f"coalesce(len(b.hourly.{c}), -1) = coalesce(len(b.hourly.time), 0)"
+                       for c in ["temperature_2m", "precipitation", "rain", "snowfall", "weather_code",
+                                 "cloud_cover", "wind_speed_10m", "wind_gusts_10m", "wind_direction_10m",
+                                 "dew_point_2m", "shortwave_radiation", "uv_index"])
+        + " AS lengths_equal FROM b LEFT JOIN e USING (payload_id) LEFT JOIN agg USING (payload_id)")
