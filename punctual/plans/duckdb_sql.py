@@ -484,3 +484,39 @@ def weather_window_coverage_sql() -> str:
                                  "cloud_cover", "wind_speed_10m", "wind_gusts_10m", "wind_direction_10m",
                                  "dew_point_2m", "shortwave_radiation", "uv_index"])
         + " AS lengths_equal FROM b LEFT JOIN e USING (payload_id) LEFT JOIN agg USING (payload_id)")
+
+
+def _candidates(select: str, line_filter: str = "st.route_short_name = '541'") -> str:
+    return _with_trip_updates(
+        ", kept AS (SELECT tu.*, st.direction_id, st.route_short_name FROM tu JOIN static_trips st "
+        "ON st.service_date = tu.service_date AND st.trip_id = tu.trip_id WHERE " + line_filter + "), "
+        "stops AS (SELECT kept.*, unnest(range(len(stu))) AS stop_index FROM kept), "
+        "c AS (SELECT snapshot_file, entity_pos, CAST(stop_index AS INTEGER) AS stop_index, service_date, "
+        "route_short_name, trip_id, direction_id, stu[stop_index + 1].stop_sequence AS stop_sequence, "
+        "CASE WHEN stu[stop_index + 1].arrival IS NOT NULL THEN coalesce(stu[stop_index + 1].arrival.delay, 0) "
+        "END AS arrival_delay, CASE WHEN stu[stop_index + 1].departure IS NOT NULL "
+        "THEN coalesce(stu[stop_index + 1].departure.delay, 0) END AS departure_delay, "
+        "CASE WHEN ts IS NOT NULL AND ts <> 0 THEN make_timestamp((ts + 1800 - (ts + 1800) % 3600) * 1000000) "
+        "END AS timestamp_rounded FROM stops)\n" + select)
+
+
+def stream_line_delays_sql() -> str:
+    return _candidates(
+        "SELECT snapshot_file, entity_pos, stop_index, service_date, trip_id, direction_id, stop_sequence, "
+        "arrival_delay, departure_delay, timestamp_rounded, CAST(hour(timestamp_rounded) AS INTEGER) AS hour "
+        "FROM c")
+
+
+def replay_landed_records_sql() -> str:
+    return _candidates(
+        "SELECT snapshot_file, entity_pos, stop_index, service_date, route_short_name, trip_id, direction_id, "
+        "stop_sequence, arrival_delay, departure_delay, timestamp_rounded, "
+        "CAST(hour(timestamp_rounded) AS INTEGER) AS hour FROM c")
+
+
+def stream_hourly_line_delays_sql() -> str:
+    return _candidates(
+        "SELECT route_short_name, timestamp_rounded, CAST(count(*) AS BIGINT) AS n_rows, "
+        "CAST(count(*) FILTER (departure_delay > 0) AS BIGINT) AS n_late, avg(departure_delay) AS mean_delay_s "
+        "FROM c WHERE departure_delay IS NOT NULL AND timestamp_rounded IS NOT NULL GROUP BY 1, 2",
+        line_filter="st.route_short_name IS NOT NULL")
