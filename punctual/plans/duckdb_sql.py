@@ -520,3 +520,39 @@ def stream_hourly_line_delays_sql() -> str:
         "CAST(count(*) FILTER (departure_delay > 0) AS BIGINT) AS n_late, avg(departure_delay) AS mean_delay_s "
         "FROM c WHERE departure_delay IS NOT NULL AND timestamp_rounded IS NOT NULL GROUP BY 1, 2",
         line_filter="st.route_short_name IS NOT NULL")
+
+
+def correlation_matrix_diff_sql() -> str:
+    cols = ["departure_delay", *_CORR_FEATURES]
+    groups = {"not_late": "departure_delay <= 0", "late": "departure_delay > 0"}
+    parts = []
+    for a in cols:
+        for b in cols:
+            nl, lt = _pearson(a, b, groups["not_late"]), _pearson(a, b, groups["late"])
+            parts.append(f"SELECT 'not_late' AS matrix, '{a}' AS col_a, '{b}' AS col_b, {nl} AS r FROM d")
+            parts.append(f"SELECT 'late', '{a}', '{b}', {lt} FROM d")
+            parts.append(f"SELECT 'difference', '{a}', '{b}', ({lt}) - ({nl}) FROM d")
+    return _with_observations(", d AS (SELECT * FROM obs WHERE departure_delay IS NOT NULL) "
+                              + " UNION ALL ".join(parts))
+
+
+def hourly_quantile_baseline_metrics_sql() -> str:
+    split = chronological_split_sql()
+    return (
+        "WITH s AS (" + split + "), o AS (" + _with_observations(
+            "SELECT snapshot_file, entity_pos, stop_index, hour, departure_delay FROM obs "
+            "WHERE departure_delay IS NOT NULL") + "), "
+        "r AS (SELECT s.split, o.hour, CAST(greatest(o.departure_delay, 0) AS DOUBLE) AS y FROM s JOIN o "
+        "USING (snapshot_file, entity_pos, stop_index)), "
+        "m(model, alpha, k) AS (VALUES ('P50', CAST(0.5 AS DOUBLE), 1), ('P80', CAST(0.8 AS DOUBLE), 2), ('P90', CAST(0.9 AS DOUBLE), 3)), "
+        "qh AS (SELECT hour, quantile_cont(y, [0.5, 0.8, 0.9]) AS qs FROM r WHERE split = 'train' "
+        "AND hour IS NOT NULL GROUP BY 1), "
+        "qa AS (SELECT quantile_cont(y, [0.5, 0.8, 0.9]) AS qs FROM r WHERE split = 'train'), "
+        "p AS (SELECT m.model, m.alpha, r.y, coalesce(qh.qs[m.k], qa.qs[m.k]) AS p FROM r CROSS JOIN m "
+        "LEFT JOIN qh ON qh.hour = r.hour CROSS JOIN qa WHERE r.split = 'test') "
+        "SELECT model, alpha, CAST(count(*) AS BIGINT) AS n_test, avg(abs(y - p)) AS mae, "
+        "avg(abs(y - p)) / 60 AS mae_min, sqrt(avg((y - p) * (y - p))) AS rmse, "
+        "1 - sum((y - p) * (y - p)) / nullif(var_pop(y) * count(*), 0) AS r2, "
+        "avg(CASE WHEN y <= p THEN 1.0 ELSE 0.0 END) AS reliability, avg(p) AS mean_prediction, "
+        "avg(y) AS mean_actual, avg(CASE WHEN y >= p THEN alpha * (y - p) ELSE (1 - alpha) * (p - y) END) "
+        "AS pinball FROM p GROUP BY 1, 2")
