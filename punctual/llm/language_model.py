@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm.tables import corpus_table, fold
+from punctual.llm.tables import corpus_table, fold, with_columns_of
 from punctual.llm.textbytes import LOWER, SpanHasher, TextBlock, byte_set, mix, runs, text_blocks
 from punctual.session import shared_dir
 
@@ -314,9 +314,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: LanguageModel, text:
                                              [*keep, "__row", "n_tokens", "head_known", "head_sum", "score", "rare"])
 
     source = docs.select(*keep, F.monotonically_increasing_id().alias("__row"), F.col(text).alias("__text"))
-    kept = "".join(f"`{c}` {source.schema[c].dataType.simpleString()}, " for c in keep)
-    scored = source.mapInArrow(score, kept + "__row long, n_tokens long, head_known long, head_sum double, "
-                                             "score double, rare array<long>")
+    scored = source.mapInArrow(score, with_columns_of(
+        source, keep, "__row long, n_tokens long, head_known long, head_sum double, score double, rare array<long>"))
     own = [*keep, "__row", "n_tokens", "head_known", "head_sum", "score"]
     words = counts.where("is_word").select("key", "n")
     joined = scored.select(*own, F.explode_outer("rare").alias("key")).join(words, "key", "left")

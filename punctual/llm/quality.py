@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm.tables import corpus_table, fold
+from punctual.llm.tables import corpus_table, fold, with_columns_of
 from punctual.llm.textbytes import LOWER, SpanHasher, TextBlock, byte_set, mix, owners, runs, text_blocks
 from punctual.llm.toxicity import labelled_texts
 
@@ -158,8 +158,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep
                                              [*keep, "score"])
 
     source = docs.select(*keep, F.col(text).alias("__text"))
-    schema = ", ".join([*(f"`{c}` {source.schema[c].dataType.simpleString()}" for c in keep), "score double"])
-    return source.mapInArrow(compute, schema)
+    return source.mapInArrow(compute, with_columns_of(source, keep, "score double"))
 
 
 def document_quality(spark: SparkSession, base_dir: str, sample_rows: int = 16_000) -> DataFrame:

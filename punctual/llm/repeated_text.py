@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm.tables import corpus_table
+from punctual.llm.tables import corpus_table, with_columns_of
 from punctual.llm.textbytes import SpanHasher, TextBlock, owners, text_blocks
 from punctual.session import shared_dir
 
@@ -156,8 +156,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
             .agg(F.array_sort(F.collect_set(F.struct("start", "count"))).alias("runs")))
     runs = runs.select("row", F.transform("runs", lambda r: F.array(r["start"], r["count"])).alias("runs"))
     joined = docs.select(*keep, row.alias("row"), data.alias("data")).join(runs, "row", "left").select(*keep, "data", "runs")
-    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
-    return joined.mapInArrow(_cut(span, keep), kinds + "n_bytes long, n_removed long, n_spans long, kept binary")
+    return joined.mapInArrow(_cut(span, keep), with_columns_of(
+        docs, keep, "n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

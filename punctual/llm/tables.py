@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from punctual.session import ship_package
 
@@ -14,6 +15,11 @@ def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def with_columns_of(table: DataFrame, keep: tuple[str, ...], added: str) -> T.StructType:
+    """A schema of the columns ``keep`` of a table, then those of the DDL text ``added``."""
+    return T.StructType([*(T.StructField(c, table.schema[c].dataType) for c in keep), *T.StructType.fromDDL(added).fields])
+
+
 def fold(key: str | Column, folds: int = 5) -> Column:
     """A repeatable fold number of a row, from the checksum of its key as text."""
     key = F.col(key) if isinstance(key, str) else key

@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm.tables import bounded_sample, corpus_table, fold
+from punctual.llm.tables import bounded_sample, corpus_table, fold, with_columns_of
 from punctual.llm.textbytes import ALNUM, LOWER, NOT_SPACE, SpanHasher, byte_set, owners, runs, text_blocks
 
 # Lengths in bytes of the word beginnings that may enter the lexicon; 0 is the whole word.
@@ -160,8 +160,7 @@ def with_features(docs: DataFrame, lexicon: dict[int, np.ndarray], text: str = "
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), lists], [*keep, "__dense"])
 
     source = docs.select(*keep, F.col(text).alias("__text"))
-    schema = ", ".join([*(f"`{c}` {source.schema[c].dataType.simpleString()}" for c in keep), "__dense array<double>"])
-    return source.mapInArrow(compute, schema).select(*keep, array_to_vector("__dense").alias("features"))
+    return source.mapInArrow(compute, with_columns_of(source, keep, "__dense array<double>")).select(*keep, array_to_vector("__dense").alias("features"))
 
 
 def fit_toxicity(labelled: DataFrame, trees: int = 20, depth: int = 3) -> ToxicityModel:
