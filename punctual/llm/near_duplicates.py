@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.llm.components import connected_components, local_components
-from punctual.llm.tables import corpus_table
-from punctual.llm.textbytes import ALNUM, LOWER, SpanHasher, mix, owners, runs, text_blocks
+from punctual.llm.tables import corpus_table, squeezed
+from punctual.llm.textbytes import ALNUM, LOWER, SpanHasher, expand, mix, owners, runs, text_blocks
 from punctual.session import shared_dir
 
 SHINGLE, SIMILARITY, RECALL = 5, 0.8, 0.9999
@@ -81,19 +81,30 @@ def _set_keys(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(shingles ^ np.uint64(0x2545F4914F6CDD1D)), begins)).view(np.int64)
 
 
-def _sign(batches):
-    for batch in batches:
-        for block in text_blocks(batch.column("__text")):
-            shingles, cuts = block_shingles(block)
-            filled = np.flatnonzero(np.diff(cuts) > 0)
-            if not len(filled):
-                continue
-            rows = signatures(shingles, cuts)
-            size = rows.shape[1] * 4
-            binary = pa.Array.from_buffers(pa.binary(), len(rows), [
-                None, pa.py_buffer(np.arange(0, size * len(rows) + 1, size, dtype=np.int32)), pa.py_buffer(rows.tobytes())])
-            yield pa.RecordBatch.from_arrays([batch.column("__id").take(pa.array(filled + block.first)),
-                                              pa.array(_set_keys(shingles, cuts)), binary], ["id", "node", "signature"])
+def packed_signatures(rows: np.ndarray, length: int) -> np.ndarray:
+    """Per text, the 8-byte key of its prefix in every tree, then the lowest byte of every MinHash value."""
+    trees = rows.reshape(len(rows), TREES, DEPTH)[:, :, :length].astype(np.uint64)
+    keys = np.repeat(np.arange(TREES, dtype=np.uint64)[None, :], len(rows), axis=0)
+    for step in range(length):
+        keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + trees[:, :, step])
+    return np.hstack([keys.view(np.uint8).reshape(len(rows), -1), (rows & 0xFF).astype(np.uint8)])
+
+
+def _sign(length: int):
+    def run(batches):
+        for batch in batches:
+            for block in text_blocks(batch.column("__text")):
+                shingles, cuts = block_shingles(block)
+                filled = np.flatnonzero(np.diff(cuts) > 0)
+                if not len(filled):
+                    continue
+                rows = packed_signatures(signatures(shingles, cuts), length)
+                size = rows.shape[1]
+                binary = pa.Array.from_buffers(pa.binary(), len(rows), [
+                    None, pa.py_buffer(np.arange(0, size * len(rows) + 1, size, dtype=np.int32)), pa.py_buffer(rows.tobytes())])
+                yield pa.RecordBatch.from_arrays([batch.column("__id").take(pa.array(filled + block.first)),
+                                                  pa.array(_set_keys(shingles, cuts)), binary], ["id", "node", "signature"])
+    return run
 
 
 def _in_block_pairs(members: DataFrame, group: str, extra: list[str]) -> DataFrame:
@@ -136,8 +147,8 @@ def _across(linked: np.ndarray, left: np.ndarray, same: bool) -> np.ndarray:
 def _likely(least: float):
     def run(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
-        raw = table.column("signature").to_pylist()
-        rows = np.frombuffer(b"".join(raw), np.uint32).reshape(len(raw), -1)
+        raw = table.column("sketch").to_pylist()
+        rows = np.frombuffer(b"".join(raw), np.uint8).reshape(len(raw), -1)
         found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for members, left, same in _each_pair(table, "bucket"):
             part = rows[members]
@@ -153,7 +164,7 @@ def _likely(least: float):
 
 def _shingle_rows(batches):
     for batch in batches:
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(pa.array([expand(v) for v in batch.column("text").to_pylist()], pa.binary())):
             shingles, cuts = block_shingles(block)
             filled = np.flatnonzero(np.diff(cuts) > 0)
             if len(filled):
@@ -212,21 +223,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     shared_dir(docs.sparkSession)
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("__id"), F.col(text).alias("__text"))
     kind = docs.schema["__id"].dataType.simpleString()
-    signed = docs.mapInArrow(_sign, f"id {kind}, node long, signature binary").checkpoint()
+    length = prefix_length(similarity=similarity, recall=recall)
+    signed = docs.mapInArrow(_sign(length), f"id {kind}, node long, signature binary").checkpoint()
     classes = signed.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
                                          F.max("signature").alias("signature"))
-    length = prefix_length(similarity=similarity, recall=recall)
     # Signatures of similar pairs agree in at least this share of values, but for four standard deviations.
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / (TREES * DEPTH))
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    buckets = classes.select("node", "signature", tree.alias("tree")).withColumn(
-        "bucket", F.xxhash64("tree", F.expr(f"substring(signature, tree * {DEPTH * 4} + 1, {length * 4})")))
-    likely = (_in_block_pairs(buckets, "bucket", ["signature"]).groupBy("task")
+    keys = classes.select("node", tree.alias("tree"), "signature").select(
+        "node", F.xxhash64(F.expr("substring(signature, tree * 8 + 1, 8)")).alias("bucket"))
+    shared = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    sketches = classes.select("node", F.expr(f"substring(signature, {TREES * 8 + 1}, {TREES * DEPTH})").alias("sketch"))
+    buckets = keys.join(shared.select("bucket"), "bucket").join(sketches, "node").checkpoint()
+    likely = (_in_block_pairs(buckets, "bucket", ["sketch"]).groupBy("task")
               .applyInArrow(_likely(least), "a long, b long"))
     areas = connected_components(likely)
     areas = areas.select("node", F.col("root").alias("area")).union(areas.select("root", "root").distinct())
     wanted = classes.select("node", "id", "copies").join(areas, "node")
-    sets = (docs.select(F.col("__id").alias("id"), F.col("__text").alias("text")).join(wanted, "id")
+    sets = (squeezed(docs.select(F.col("__id").alias("id"), F.col("__text").alias("text")), ("id",), "text").join(wanted, "id")
             .select("text", "node", "area", "copies")
             .mapInArrow(_shingle_rows, "node long, area long, copies long, found long, shingles array<long>")
             .where("found = node").dropDuplicates(["node"]))

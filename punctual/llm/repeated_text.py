@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm.tables import corpus_table, with_columns_of
-from punctual.llm.textbytes import SpanHasher, TextBlock, owners, text_blocks
+from punctual.llm.tables import corpus_table, squeezed, with_columns_of
+from punctual.llm.textbytes import SpanHasher, TextBlock, expand, owners, text_blocks
 from punctual.session import shared_dir
 
 SPAN = 200
 # Strings per segment, at most: first per landmark, then for the segments left open.
 PARTS = (128, 16, 1)
-_PART_COLUMNS = "row long, of long, start long, anchor long, count long, inner long, outer long"
+_PART_COLUMNS = "row long, of long, spot long, inner long, outer long"
 
 
 def landmarks(block: TextBlock, hashes: SpanHasher, span: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,38 +82,56 @@ def _segments(span: int, part: int, whole_texts: bool):
                 text = owners(block, start)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(rows[block.first + text]), pa.array(offset[block.first + text]),
-                    pa.array(start - block.starts[text] + offset[block.first + text]), pa.array(anchor[which] - start),
-                    pa.array(stop - start + 1), pa.array(hashes(latest, earliest + span).view(np.int64)),
+                    pa.array((start - block.starts[text] + offset[block.first + text] << 16) + (anchor[which] - start << 8)
+                             + stop - start + 1), pa.array(hashes(latest, earliest + span).view(np.int64)),
                     pa.array(hashes(start, stop + span).view(np.int64))],
-                    ["row", "of", "start", "anchor", "count", "inner", "outer"])
+                    ["row", "of", "spot", "inner", "outer"])
+    return run
+
+
+def _slices(span: int):
+    """Copy the wanted segments out of compressed texts."""
+    def run(batches):
+        for batch in batches:
+            rows, offsets = (batch.column(c).to_pylist() for c in ("row", "of"))
+            out = [[], [], [], [], []]
+            for row, of, data, spots in zip(rows, offsets, batch.column("data"), batch.column("spots").to_pylist()):
+                data = expand(data.as_py())
+                for spot in spots:
+                    start, anchor, count = spot >> 16, spot >> 8 & 255, spot & 255
+                    for column, value in zip(out, (row, start, anchor, count, data[start - of:start - of + count + span - 1])):
+                        column.append(value)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in out[:4]), pa.array(out[4], pa.binary())],
+                                             ["row", "start", "anchor", "count", "data"])
     return run
 
 
 def repeated_starts(texts: DataFrame, span: int = SPAN) -> DataFrame:
-    """Runs of positions at which a string of ``span`` bytes starts that also starts elsewhere: row, start, count.
+    """Runs of positions at which a string of ``span`` bytes starts that also starts elsewhere.
 
-    ``texts`` has ``row`` (long) and ``data`` (binary). Equal rows may share a number.
+    ``texts`` has ``row`` (long) and ``data`` (binary). Equal rows may share a number. Returns row and spot: the
+    first position times 65536, plus the number of positions in the lowest 8 bits.
     """
     source = texts.select("row", F.lit(0).cast("long").alias("start"), "data")
     found = None
     for level, part in enumerate(PARTS):
         parts = source.mapInArrow(_segments(span, part, level == 0), _PART_COLUMNS)
-        groups = parts.groupBy("inner", "outer").agg(
-            F.count("*").alias("n"), F.min(F.struct("row", "of", "start", "anchor", "count")).alias("one"))
+        groups = parts.groupBy("inner", "outer").agg(F.count("*").alias("n"))
         kinds = groups.groupBy("inner").agg(F.count("*").alias("kinds"))
-        state = groups.join(kinds, "inner").where("n > 1 or kinds > 1").checkpoint()
-        repeated = (parts.join(state.where("n > 1").select("inner", "outer"), ["inner", "outer"])
-                    .select("row", "start", "count"))
-        found = repeated if found is None else found.union(repeated)
+        state = (groups.join(kinds, "inner").where("n > 1 or kinds > 1")
+                 .select("inner", "outer", (F.col("n") > 1).alias("repeated"), (F.col("kinds") > 1).alias("mixed")).checkpoint())
+        judged = parts.join(state, ["inner", "outer"])
         if part > 1:
+            judged = judged.checkpoint()
             # One copy of each segment goes on; whole repeats stay as partners of those still open.
-            still = state.where("kinds > 1").select("one.*")
-            held = source.select("row", F.col("start").alias("of"), "data").dropDuplicates(["row", "of"]) if level else \
-                source.select("row", F.col("start").alias("of"), "data")
-            source = (held.join(still, ["row", "of"])
-                      .select("row", "start", "anchor", "count",
-                              F.expr(f"substring(data, cast(start - of + 1 as int), cast(count + {span - 1} as int))").alias("data"))
-                      .dropDuplicates(["row", "start", "count"]).checkpoint())
+            still = (judged.where("mixed").groupBy("inner", "outer").agg(F.min(F.struct("row", "of", "spot")).alias("one"))
+                     .groupBy("one.row", "one.of").agg(F.collect_set("one.spot").alias("spots")))
+            held = squeezed(source.select("row", F.col("start").alias("of"), "data"), ("row", "of"), "data")
+            source = (held.join(still, ["row", "of"]).mapInArrow(
+                _slices(span), "row long, start long, anchor long, count long, data binary")
+                .dropDuplicates(["row", "start", "count"]).checkpoint())
+        repeated = judged.where("repeated").select("row", "spot")
+        found = repeated if found is None else found.union(repeated)
     return found
 
 
@@ -121,11 +139,11 @@ def _cut(span: int, keep: tuple[str, ...]):
     def run(batches):
         for batch in batches:
             removed, spans, kept, sizes = [], [], [], []
-            for data, runs in zip(batch.column("data"), batch.column("runs")):
-                data, runs = data.as_py(), runs.as_py() or []
+            for data, runs in zip(batch.column("data"), batch.column("spots")):
+                data = expand(data.as_py())
                 left, at, gone, pieces = 0, 0, 0, []
-                for start, count in runs:
-                    stop = start + count + span - 1
+                for spot in runs.as_py() or []:
+                    start, stop = spot >> 16, (spot >> 16) + (spot & 255) + span - 1
                     if start > at or not gone:
                         pieces.append(data[at:start])
                         left, gone = left + 1, gone + stop - start
@@ -149,13 +167,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     equal in text are copies of each other.
     """
     shared_dir(docs.sparkSession)
-    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    row = F.xxhash64(*keep, text)
-    texts = docs.select(row.alias("row"), data.alias("data"))
-    runs = (repeated_starts(texts, span).groupBy("row")
-            .agg(F.array_sort(F.collect_set(F.struct("start", "count"))).alias("runs")))
-    runs = runs.select("row", F.transform("runs", lambda r: F.array(r["start"], r["count"])).alias("runs"))
-    joined = docs.select(*keep, row.alias("row"), data.alias("data")).join(runs, "row", "left").select(*keep, "data", "runs")
+    texts = docs.select(*keep, F.xxhash64(*keep, text).alias("__row"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
+    spots = (repeated_starts(texts.select(F.col("__row").alias("row"), "data"), span).groupBy(F.col("row").alias("__row"))
+             .agg(F.array_sort(F.collect_set("spot")).alias("spots")))
+    joined = squeezed(texts, (*keep, "__row"), "data").join(spots, "__row", "left").select(*keep, "data", "spots")
     return joined.mapInArrow(_cut(span, keep), with_columns_of(
         docs, keep, "n_bytes long, n_removed long, n_spans long, kept binary"))
 

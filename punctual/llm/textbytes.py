@@ -112,3 +112,15 @@ class SpanHasher:
 def owners(block: TextBlock, positions: np.ndarray) -> np.ndarray:
     """For each position of a block, the index of its text within the block."""
     return np.searchsorted(block.starts, positions, "right") - 1
+
+
+def squeeze(column: pa.Array) -> pa.Array:
+    """Compress every text or byte string on its own, for a shuffle; NULL counts as empty."""
+    codec = pa.Codec("zstd", compression_level=3)
+    return pa.array([len(v).to_bytes(4, "little") + codec.compress(v, asbytes=True) if v else b""
+                     for v in column.cast(pa.binary()).fill_null(b"").to_pylist()], pa.binary())
+
+
+def expand(value: bytes) -> bytes:
+    """Undo ``squeeze`` for one value."""
+    return pa.Codec("zstd").decompress(value[4:], int.from_bytes(value[:4], "little"), asbytes=True) if value else b""
