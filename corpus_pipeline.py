@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.llm import decontaminate, near_duplicates, repeated_text, sentence_pieces, toxicity
-from punctual.llm.tables import corpus_table
-from punctual.session import shared_dir, ship_package
+from punctual.llm.tables import corpus_table, ready
+from punctual.session import shared_dir
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model scores at 0.5 or more."""
-    ship_package(spark)
+    ready(spark)
     model = toxicity.fit_toxicity(
         toxicity.labelled_texts(docs, corpus_table(spark, sf_dir, "labels"), "toxic", sample_rows=20_000))
     return toxicity.score_toxicity(_packed(docs), model, keep=("doc",)).where("score < 0.5").select("doc.*")
@@ -35,23 +35,25 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows that repeat an id count as copies of one document.
     """
-    ship_package(spark)
+    ready(spark)
     first = near_duplicates.near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    kept = _packed(docs).join(first, "doc_id").dropDuplicates(["doc_id"]).select("doc.*")
+    kept = _packed(docs).drop("text").join(first, "doc_id").dropDuplicates(["doc_id"]).select("doc.*")
     return kept.union(docs.where("doc_id is null"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes and more that occur elsewhere. Every document stays, if need be with an empty text.
+    A NULL text becomes empty.
 
     Where a cut falls inside a character, its other bytes go too.
     """
-    ship_package(spark)
-    left = repeated_text.remove_repeats(_packed(docs), keep=("doc",)).where("doc is not null")
+    ready(spark)
+    others = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("doc"), "text")
+    left = repeated_text.remove_repeats(others, keep=("doc",))
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_removed") == 0, F.col("doc.text")).otherwise(whole)
+    text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(whole)
     new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return left.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
+    return left.select(*((new[c] if c in new else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the piece ids of every text, for the model file in the folder TOKENIZER_DIR."""
-    ship_package(spark)
+    ready(spark)
     table = sentence_pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL_FILE))
     added = ("ids", "n_ids", "restored")
     encoded = sentence_pieces.encode_documents(_packed(docs), table, keep=("doc",))
