@@ -156,20 +156,24 @@ def _trim(root: Node, limit: int = ALIGN_NODES) -> Node:
 
 
 def learn_template(pages: list[str]) -> list[str]:
-    """Texts that stay the same at an aligned place in most of the pages, as ``path`` and text."""
+    """Texts that stay the same at an aligned place in most of the pages, and in three at least, as path and text.
+
+    The page with the most blocks serves as the pattern. Text inside an ``article`` or ``main`` element never counts
+    as template: near copies of one article would else erase it.
+    """
     trees = {}
     for html in pages:
         page = PageTree(html)
         trees.setdefault(tuple(t for _, t, _ in page.blocks), page)
-    trees = [_trim(t.root) for _, t in sorted(trees.items())]
+    trees = [_trim(trees[k].root) for k in sorted(trees, key=lambda k: (-len(k), k))]
     if len(trees) < 3:
         return []
     first, same = trees[0], {}
     for other in trees[1:]:
         for a, b in tree_matching(first, other)[1]:
-            for text in set(a.texts) & set(b.texts):
+            for text in set(a.texts) & set(b.texts) if not a.scope else ():
                 same[(a.path, text)] = same.get((a.path, text), 1) + 1
-    return sorted(f"{path}\n{text}" for (path, text), n in same.items() if n > len(trees) / 2)
+    return sorted(f"{path}\n{text}" for (path, text), n in same.items() if n > max(2, len(trees) / 2))
 
 
 def main_text(html: str, template: frozenset[str] | set[str] = frozenset()) -> str:
