@@ -24,4 +24,4 @@ def nonempty(c) -> Column:
 def int_or_null(c) -> Column:
     """Integer value of text made of an optional sign and digits, else NULL."""
     s = trim_key(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,9}$"), s.cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int"))

@@ -30,7 +30,7 @@ def class_balance_weight(df: DataFrame, label: str = "label") -> DataFrame:
 def classifiers(seed: int = 42) -> dict:
     return {
         "logistic": LogisticRegression(maxIter=1000, weightCol="weight", labelCol="label"),
-        "forest": RandomForestClassifier(numTrees=100, seed=seed, labelCol="label"),
+        "forest": RandomForestClassifier(numTrees=100, maxDepth=FOREST_DEPTH, seed=seed, labelCol="label"),
         "boosted": GBTClassifier(seed=seed, labelCol="label"),
     }
 
@@ -52,10 +52,17 @@ def classifier_eval(train: DataFrame, test: DataFrame, features: list[str], seed
                       "f1")
 
 
-def regressors(seed: int = 42) -> dict:
+# Depth of the forests' trees. The library's default of 5 would cut off most leaves that the row minimum allows.
+FOREST_DEPTH = 8
+
+
+def regressors(n_train: int, label_deviation: float, seed: int = 42) -> dict:
+    """The compared regressors. The ridge penalty is 1 on the summed squared errors, which the library states per row
+    and in units of the label's deviation."""
     return {
-        "ridge": LinearRegression(regParam=1.0, elasticNetParam=0.0, labelCol="label"),
-        "forest": RandomForestRegressor(numTrees=500, minInstancesPerNode=5, seed=seed,
+        "ridge": LinearRegression(regParam=label_deviation / max(n_train, 1), elasticNetParam=0.0, standardization=False,
+                                  labelCol="label"),
+        "forest": RandomForestRegressor(numTrees=500, minInstancesPerNode=5, maxDepth=FOREST_DEPTH, seed=seed,
                                         labelCol="label"),
         "boosted": GBTRegressor(maxIter=300, maxDepth=3, stepSize=0.05, seed=seed, labelCol="label"),
     }
@@ -64,9 +71,10 @@ def regressors(seed: int = 42) -> dict:
 def regressor_eval(train: DataFrame, test: DataFrame, features: list[str], seed: int = 42) -> DataFrame:
     tr = assemble(train, features).cache()
     te = assemble(test, features).cache()
-    n_train, n_test = tr.count(), te.count()
+    n_train, deviation = tr.agg(F.count(F.lit(1)), F.coalesce(F.stddev_samp("label"), F.lit(0.0))).first()
+    n_test = te.count()
     out = None
-    for name, est in regressors(seed).items():
+    for name, est in regressors(n_train, deviation, seed).items():
         pred = est.fit(tr).transform(te).select(F.lit(name).alias("model"), F.col("label").alias("y"),
                                                 F.col("prediction").alias("p"))
         m = regression_metrics(pred, ["model"])

@@ -36,8 +36,11 @@ def baseline_profile(spark: SparkSession, base_dir: str, line: str = DEFAULT_LIN
     return spark.read.parquet(path)
 
 
-def baseline_summary(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE) -> DataFrame:
-    """Rows and columns of the stored baseline; fails when none is stored."""
+def baseline_summary(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
+                     store_baseline: bool = True) -> DataFrame:
+    """Rows and columns of the stored baseline, after storing it; without ``store_baseline`` a missing one fails."""
+    if store_baseline:
+        baseline_profile(spark, base_dir, line)
     prof = load_baseline(spark, base_dir, line)
     return prof.groupBy("column_name").agg(F.sum("n_ref").alias("n_rows")).agg(
         F.max("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_columns"))
@@ -51,45 +54,53 @@ def load_baseline(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE)
         raise FileNotFoundError(f"no stored drift baseline at {path}") from exc
 
 
-def _inputs(spark, base_dir, line, split_date):
-    """The monitored frame, checkpointed into the shared folder (it feeds several
-    aggregations), and its value-count table."""
-    frame = monitored_frame(spark, base_dir, line, split_date).checkpoint()
-    vc = D.value_counts(frame, D.MONITORED_COLUMNS)
-    return frame, vc
+def _inputs(spark, base_dir, line, split_date, store_baseline=True):
+    """Value counts of the stored baseline beside those of the current period, and the baseline's number of rows.
+
+    With ``store_baseline`` the baseline period is profiled and stored first; otherwise a missing one fails the check.
+    """
+    if store_baseline:
+        baseline_profile(spark, base_dir, line, split_date)
+    stored = load_baseline(spark, base_dir, line)
+    current = monitored_frame(spark, base_dir, line, split_date).where(F.col("dataset") == "current")
+    now = D.value_counts(current, D.MONITORED_COLUMNS).select("column_name", "value", "n_cur")
+    # Written once: it feeds several aggregations.
+    counts = (stored.join(now, ["column_name", "value"], "full")
+              .select("column_name", "value", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_ref", "n_cur")))
+              .checkpoint())
+    rows = stored.groupBy("column_name").agg(F.sum("n_ref").alias("n")).agg(F.max("n")).first()[0] or 0
+    return counts, rows
 
 
 def drift_ks(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
-             split_date: str = SPLIT_DATE) -> DataFrame:
-    return D.drift_ks(_inputs(spark, base_dir, line, split_date)[1])
+             split_date: str = SPLIT_DATE, store_baseline: bool = True) -> DataFrame:
+    return D.drift_ks(_inputs(spark, base_dir, line, split_date, store_baseline)[0])
 
 
 def drift_chi2_z(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
-                 split_date: str = SPLIT_DATE) -> DataFrame:
-    return D.drift_chi2_z(_inputs(spark, base_dir, line, split_date)[1])
+                 split_date: str = SPLIT_DATE, store_baseline: bool = True) -> DataFrame:
+    return D.drift_chi2_z(_inputs(spark, base_dir, line, split_date, store_baseline)[0])
 
 
 def drift_wasserstein(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
-                      split_date: str = SPLIT_DATE) -> DataFrame:
-    return D.drift_wasserstein(_inputs(spark, base_dir, line, split_date)[1])
+                      split_date: str = SPLIT_DATE, store_baseline: bool = True) -> DataFrame:
+    return D.drift_wasserstein(_inputs(spark, base_dir, line, split_date, store_baseline)[0])
 
 
 def drift_jensen_shannon(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
-                         split_date: str = SPLIT_DATE) -> DataFrame:
-    return D.drift_jensen_shannon(_inputs(spark, base_dir, line, split_date)[1])
+                         split_date: str = SPLIT_DATE, store_baseline: bool = True) -> DataFrame:
+    return D.drift_jensen_shannon(_inputs(spark, base_dir, line, split_date, store_baseline)[0])
 
 
 def column_drift(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
-                 split_date: str = SPLIT_DATE) -> DataFrame:
+                 split_date: str = SPLIT_DATE, store_baseline: bool = True) -> DataFrame:
     """Per column: the chosen test, its score and whether it drifted."""
-    frame, vc = _inputs(spark, base_dir, line, split_date)
-    n_base = frame.agg(F.count_if(F.col("dataset") == "baseline")).collect()[0][0]
-    return D.column_drift(vc, n_base)
+    return D.column_drift(*_inputs(spark, base_dir, line, split_date, store_baseline))
 
 
 def dataset_drift(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
-                  split_date: str = SPLIT_DATE) -> DataFrame:
-    return D.dataset_drift(column_drift(spark, base_dir, line, split_date))
+                  split_date: str = SPLIT_DATE, store_baseline: bool = True) -> DataFrame:
+    return D.dataset_drift(column_drift(spark, base_dir, line, split_date, store_baseline))
 
 
 def drift_gate(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,

@@ -175,16 +175,21 @@ REPLAY_COLUMNS = ["snapshot_file", "entity_pos", "stop_index", "service_date", "
 
 def replay_landed_records(spark: SparkSession, base_dir: str, lines=None, start: str | None = None,
                           end: str | None = None, target: str | None = None) -> DataFrame:
-    """Land raw stop records as JSON by date, read them back and stage them."""
+    """Land raw stop records as JSON by date, read back those of the asked lines and dates, and stage them.
+
+    ``start`` and ``end`` are inclusive service dates. The staged rows also go to a table by service date.
+    """
     from punctual.sources.landing import land_records, read_landed
     target = target or dataset_dir(spark, base_dir, "landed_json")
-    cand = stage_candidates(spark, base_dir, lines)
+    asked = F.col("route_short_name").isin(_lines(lines))
     if start is not None:
-        cand = cand.where(F.col("service_date") >= F.to_date(F.lit(start)))
+        asked &= F.col("service_date") >= F.to_date(F.lit(start))
     if end is not None:
-        cand = cand.where(F.col("service_date") <= F.to_date(F.lit(end)))
-    land_records(cand, target, "transport")
-    back = read_landed(spark, target, "transport")
+        asked &= F.col("service_date") <= F.to_date(F.lit(end))
+    land_records(stage_candidates(spark, base_dir, lines).where(asked), target, "transport")
+    back = read_landed(spark, target, "transport").where(asked)
     staged = back.withColumn("timestamp_rounded", round_to_hour("timestamp")).withColumn(
         "hour", F.hour("timestamp_rounded"))
-    return staged.select(*REPLAY_COLUMNS)
+    staged = staged.select(*REPLAY_COLUMNS)
+    write_partitions(staged, dataset_dir(spark, base_dir, "replayed", "_".join(_lines(lines))), ["service_date"])
+    return staged

@@ -1,8 +1,7 @@
 """Streaming transit jobs over landed feed entities.
 
-Repeated deliveries of a snapshot are dropped with ``dropDuplicatesWithinWatermark``
-on the landing time, so the de-duplication state is bounded. Static trips and
-routes are joined per micro-batch (stream-static joins).
+Repeated deliveries of an entity are dropped by its key, however late they come.
+Static trips and routes are joined per micro-batch (stream-static joins).
 """
 
 from __future__ import annotations
@@ -21,20 +20,19 @@ from punctual.streaming.common import exists, list_dirs, run_until_caught_up, st
 STREAM_COLUMNS = ["snapshot_file", "entity_pos", "stop_index", "service_date", "trip_id",
                   "direction_id", "stop_sequence", "arrival_delay", "departure_delay",
                   "timestamp_rounded", "hour"]
-DEDUP_DELAY = "48 hours"
-LATENESS = "48 hours"
 
 
-def _stream_rows(spark, base_dir, entities: DataFrame, lines, dedupe: bool = True) -> DataFrame:
-    ent = entities
-    if dedupe:
-        ent = ent.withWatermark("landed_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(ENTITY_KEY)
-    tu = trip_updates(ent)
+def _stream_rows(spark, base_dir, entities: DataFrame, lines) -> DataFrame:
+    """Stop rows of the lines, or of all lines; an entity delivered again yields none.
+
+    Only entities of the wanted lines enter the de-duplication state, one small key each. They stay there: files may
+    be read in any order after a copy or a backfill, so no landing time can tell that a repeat will not come.
+    """
     trips = static_trips(spark, base_dir)
     trips = trips if lines is None else line_trips(trips, lines)
     trips = trips.where(F.col("route_short_name").isNotNull()).select(
         "service_date", "trip_id", "direction_id", "route_short_name")
-    kept = tu.join(trips, ["service_date", "trip_id"], "inner")
+    kept = trip_updates(entities).join(trips, ["service_date", "trip_id"], "inner").dropDuplicates(ENTITY_KEY)
     return stop_delay_rows(kept, ENTITY_KEY + ["header_timestamp", "service_date", "route_short_name",
                                               "trip_id", "direction_id"])
 
@@ -63,17 +61,14 @@ def stream_hourly_line_delays(spark: SparkSession, base_dir: str,
 
     Updates are appended per micro-batch to a changelog (one folder per batch,
     rewritten on replay); the current table is the latest update of each key.
-    Hours older than the lateness bound are finalised and leave the state.
+    Late rows change their hour like any others.
     """
     root = dataset_dir(spark, base_dir, "streams", "hourly_line_delays")
     target = target or f"{root}/changelog"
     checkpoint = checkpoint or f"{root}/checkpoint"
     rows = _stream_rows(spark, base_dir,
-                        stream_table(spark, base_dir, "feed_entities", max_files_per_trigger), None,
-                        dedupe=False)
+                        stream_table(spark, base_dir, "feed_entities", max_files_per_trigger), None)
     rows = rows.where(F.col("departure_delay").isNotNull() & F.col("timestamp_rounded").isNotNull())
-    rows = (rows.withWatermark("timestamp_rounded", LATENESS)
-            .dropDuplicatesWithinWatermark(["snapshot_file", "entity_pos", "stop_index"]))
     agg = (rows.groupBy("route_short_name", "timestamp_rounded")
            .agg(F.count(F.lit(1)).alias("n_rows"),
                 F.count_if(F.col("departure_delay") > 0).alias("n_late"),
