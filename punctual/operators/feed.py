@@ -17,28 +17,31 @@ def distinct_entities(entities: DataFrame) -> DataFrame:
     return entities.dropDuplicates(ENTITY_KEY)
 
 
-def trip_updates(entities: DataFrame, service_date: F.Column | None = None) -> DataFrame:
+def trip_updates(entities: DataFrame, service_date: F.Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Entities that carry a trip update, with the trip fields lifted to the top.
 
     service_date is the trip's start_date when set, else the local date of the
     snapshot header (or the given column, such as an archive's date); trip_id
-    is trimmed for the static joins.
+    is trimmed for the static joins. ``keep`` names further columns to carry along.
     """
     tu = entities.where(F.col("trip_update").isNotNull())
     if service_date is None:
         service_date = F.coalesce(yyyymmdd_date("trip_update.trip.start_date"),
                                   local_date_of_epoch("header_timestamp"))
     return tu.select(
-        *ENTITY_KEY, "header_timestamp", "entity_id",
+        *ENTITY_KEY, *keep, "header_timestamp", "entity_id",
         service_date.alias("service_date"),
         trim_key("trip_update.trip.trip_id").alias("trip_id"),
+        F.col("trip_update.trip.trip_id").alias("feed_trip_id"),
         F.col("trip_update.trip.route_id").alias("feed_route_id"),
+        F.col("trip_update.trip.schedule_relationship").alias("trip_relationship"),
         F.col("trip_update.trip.direction_id").alias("feed_direction_id"),
         nonempty("trip_update.trip.start_date").alias("start_date"),
         F.col("trip_update.trip.start_date").alias("raw_start_date"),
         F.col("trip_update.vehicle.id").alias("vehicle_id"),
         F.col("trip_update.timestamp").alias("trip_timestamp"),
         F.col("trip_update.stop_time_update").alias("stop_time_update"),
+        F.greatest(F.size("trip_update.stop_time_update"), F.lit(0)).alias("n_stop_updates"),
     )
 
 
@@ -66,20 +69,19 @@ def stop_delay_rows(tu: DataFrame, keep: list[str]) -> DataFrame:
     ).withColumn("hour", F.hour("timestamp_rounded"))
 
 
-def wide_stop_rows(tu: DataFrame, static_trips: DataFrame) -> DataFrame:
-    """Wide stop-update rows with the route backfilled from the static trip.
-
-    The feed's trimmed route_id is used unless it is NULL or empty; then the
-    current trip's route_id. Line name and type come from the current route.
-    """
+def backfill_route(tu: DataFrame, static_trips: DataFrame) -> DataFrame:
+    """Add ``route_id``: the feed's trimmed one, or the current trip's where that is NULL or empty."""
     st = static_trips.select("service_date", "trip_id", F.col("route_id").alias("static_route_id"))
-    joined = tu.join(st, ["service_date", "trip_id"], "left")
-    joined = joined.withColumn(
+    return tu.join(st, ["service_date", "trip_id"], "left").withColumn(
         "route_id", F.coalesce(nonempty(trim_key("feed_route_id")), F.col("static_route_id")))
-    rows = explode_stops(joined, ENTITY_KEY + ["service_date", "entity_id", "trip_id", "route_id",
-                                              "raw_start_date", "vehicle_id", "trip_timestamp"])
+
+
+def wide_stop_rows(routed: DataFrame) -> DataFrame:
+    """Wide stop-update rows of trip updates that carry their route, line name and route type."""
+    rows = explode_stops(routed, ENTITY_KEY + ["service_date", "entity_id", "trip_id", "route_id", "route_short_name",
+                                              "route_type", "raw_start_date", "vehicle_id", "trip_timestamp"])
     return rows.select(
-        *ENTITY_KEY, "stop_index", "service_date", "entity_id", "trip_id", "route_id",
+        *ENTITY_KEY, "stop_index", "service_date", "entity_id", "trip_id", "route_id", "route_short_name", "route_type",
         F.col("raw_start_date").alias("start_date"), "vehicle_id",
         F.col("stu.stop_sequence").alias("stop_sequence"),
         F.col("stu.stop_id").alias("stop_id"),

@@ -7,10 +7,12 @@ latest in the file) is current, even when its other fields are empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from punctual.functions.keys import int_or_null, trim_key
+from punctual.functions.keys import int_or_null, nonempty, trim_key
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str, fields: list[str]) -> DataFrame:
@@ -64,3 +66,24 @@ def current_static_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
 def line_trips(static_trips: DataFrame, lines: list[str]) -> DataFrame:
     """Current trips whose public line name is one of ``lines`` (exact match)."""
     return static_trips.where(F.col("route_short_name").isin(*lines))
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in composed Unicode form (NFC), which no built-in function gives."""
+    return text.str.normalize("NFC")
+
+
+def written_number(c: str) -> Column:
+    """The decimal number written in a text, NULL when it is none."""
+    text = trim_key(c)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+
+
+def current_stops(stops: DataFrame) -> DataFrame:
+    """One row per (service_date, trimmed stop_id): the latest stops.txt line, with clean name and position."""
+    fields = ["stop_name", "stop_lat", "stop_lon", "parent_station", "platform_code"]
+    current = build_lookup(stops.select("service_date", "row_key", "stop_id", *fields), "stop_id", fields)
+    return current.select("service_date", "stop_id", composed(trim_key("stop_name")).alias("stop_name"),
+                          written_number("stop_lat").alias("stop_lat"), written_number("stop_lon").alias("stop_lon"),
+                          *(nonempty(trim_key(c)).alias(c) for c in ("parent_station", "platform_code")))

@@ -1,4 +1,4 @@
-"""Transit ETL operators over de-duplicated trip updates."""
+"""Transit ETL operators over trip updates."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from punctual.config import BUS_ROUTE_TYPE, METRO_ROUTE_TYPE
 from punctual.functions.keys import int_or_null, trim_key
-from punctual.operators.feed import ENTITY_KEY, wide_stop_rows
+from punctual.operators.feed import ENTITY_KEY, backfill_route
 from punctual.operators.sampling import random_cap_per_group
 from punctual.operators.static_lookup import current_routes, current_trips
 
@@ -28,17 +28,20 @@ def cap_stop_rows(candidates: DataFrame, k: int, seed: int, group: list[str] = C
     return random_cap_per_group(candidates, group, STOP_KEY, k, seed)
 
 
-def wide_rows_with_routes(tu: DataFrame, static_trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Wide stop rows with line name and integer type of the (backfilled) route of the day."""
-    rows = wide_stop_rows(tu, static_trips)
+def with_routes(tu: DataFrame, static_trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Trip updates with line name and integer type of the (backfilled) route of the day."""
+    rows = backfill_route(tu, static_trips)
     r = current_routes(routes).select("service_date", "route_id", "route_short_name",
                                       int_or_null("route_type").alias("route_type"))
     return rows.join(r, ["service_date", "route_id"], "left")
 
 
-def keep_bus_when_present(rows: DataFrame) -> DataFrame:
-    """Only route type 700 when any row has it; otherwise every row."""
-    has_bus = rows.agg(F.max((F.col("route_type") == BUS_ROUTE_TYPE).cast("int"))).scalar()
+def keep_bus_when_present(rows: DataFrame, witnesses: DataFrame | None = None) -> DataFrame:
+    """Only route type 700 when any row has it; otherwise every row.
+
+    ``witnesses`` are rows with the same route types that are cheaper to look through.
+    """
+    has_bus = (rows if witnesses is None else witnesses).agg(F.max((F.col("route_type") == BUS_ROUTE_TYPE).cast("int"))).scalar()
     return rows.where((F.col("route_type") == BUS_ROUTE_TYPE) | (F.coalesce(has_bus, F.lit(0)) == 0))
 
 
@@ -55,10 +58,9 @@ def newest_snapshot(entities: DataFrame) -> DataFrame:
 def summarize_trip_updates(tu: DataFrame, static_trips: DataFrame) -> DataFrame:
     st = static_trips.select("service_date", "trip_id", "route_short_name", "route_type",
                              "direction_id")
-    n_stops = F.when(F.col("stop_time_update").isNull(), 0).otherwise(F.size("stop_time_update"))
     return (tu.join(st, ["service_date", "trip_id"], "left")
             .select(*ENTITY_KEY, "header_timestamp", "trip_id", "start_date", "vehicle_id",
-                    n_stops.cast("int").alias("n_stop_updates"), "route_short_name",
+                    "n_stop_updates", "route_short_name",
                     "route_type", "direction_id"))
 
 

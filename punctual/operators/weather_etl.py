@@ -51,11 +51,14 @@ def local_hours(docs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
             .where(F.col("timestamp_rounded").isNotNull()))
 
 
-def freshest_per_instant(hours: DataFrame) -> DataFrame:
-    """Per UTC instant, the row of the latest-fetched document, then the later local label."""
+def freshest_per_instant(hours: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Per UTC instant, the row of the latest-fetched document, then the later local label.
+
+    ``within`` names columns to tell apart, such as ``payload_id`` to let no document replace another.
+    """
     fields = ["payload_id", "fetched_at", "local_ts", "local_date", *HOURLY_MEASURES]
     win = F.max_by(F.struct(*fields), F.struct("fetched_at", "local_ts", "payload_id")).alias("w")
-    return hours.groupBy("timestamp_rounded").agg(win).select(
+    return hours.groupBy("timestamp_rounded", *(F.col(c).alias(f"_{c}") for c in within)).agg(win).select(
         "timestamp_rounded", *[F.col(f"w.{f}").alias(f) for f in fields])
 
 

@@ -42,11 +42,13 @@ def random_split(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
 
 def exact_sample_per_group(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
                            n: int = 2, seed: int = 42, with_small_groups: bool = False):
-    """Exactly n rows per (hour, direction, stop); groups smaller than n are reported."""
+    """Exactly n rows per (hour, direction, stop); the sizes of groups smaller than n go to a table."""
     rows = _departures(spark, base_dir, line).where(F.col("hour").isNotNull()).select(
         *ROW_KEY, "hour", "direction_id", "stop_sequence", "departure_delay")
     sample, small = _exact_sample(rows, ["hour", "direction_id", "stop_sequence"], ROW_KEY, n, seed)
-    return (sample, small) if with_small_groups else sample
+    small_path = dataset_dir(spark, base_dir, "groups_too_small_to_sample", line)
+    small.write.mode("overwrite").parquet(small_path)
+    return (sample, spark.read.parquet(small_path)) if with_small_groups else sample
 
 
 def sample_rows(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE, n: int = 20,

@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.config import DEFAULT_LINE
+from punctual.config import BUS_ROUTE_TYPE, DEFAULT_LINE
+from punctual.functions.keys import trim_key
 from punctual.functions.timecols import round_to_hour
 from punctual.operators import transit_etl as T
-from punctual.operators.feed import distinct_entities, trip_updates
+from punctual.operators.feed import distinct_entities, trip_updates, wide_stop_rows
 from punctual.operators.observations import candidate_stop_rows
 from punctual.operators.sampling import cap_per_group
-from punctual.operators.static_lookup import current_routes
+from punctual.operators.static_lookup import current_routes, current_stops
 from punctual.plans.frames import static_trips
 from punctual.session import dataset_dir
 from punctual.sinks import replace_table, write_partitions
 from punctual.tables import read_table
 
 
+CANCELLED = 3  # schedule_relationship of a cancelled trip
+
+
 def _lines(lines) -> list[str]:
     return [DEFAULT_LINE] if lines is None else list(lines)
 
@@ -43,12 +47,12 @@ def stage_line_delays(spark: SparkSession, base_dir: str, lines=None, k: int = 3
                       seed: int = 42, target: str | None = None) -> DataFrame:
     """Stage capped stop delays into a table partitioned by service date.
 
-    Rerunning replaces only the service dates present in this run. Returns the
-    staged table as written.
+    Rerunning replaces only the service dates of the feed, those without rows included.
+    Returns the staged table as written.
     """
     target = target or dataset_dir(spark, base_dir, "stg_transport", "_".join(_lines(lines)))
     staged = staged_line_delays(spark, base_dir, lines, k, seed).select(*T.STAGED_COLUMNS)
-    write_partitions(staged, target, ["service_date"])
+    write_partitions(staged, target, ["service_date"], processed=_feed_dates(spark, base_dir))
     return spark.read.parquet(target).select(*T.STAGED_COLUMNS)
 
 
@@ -63,8 +67,13 @@ def first_per_group(spark: SparkSession, base_dir: str, lines=None, k: int = 3)
 
 
 def _trip_updates(spark: SparkSession, base_dir: str, entities: DataFrame | None = None) -> DataFrame:
+    """Trip updates, each once. Fields are chosen before copies are dropped, so that no others are shuffled."""
     ent = read_table(spark, base_dir, "feed_entities") if entities is None else entities
-    return trip_updates(distinct_entities(ent))
+    return distinct_entities(trip_updates(ent))
+
+
+def _feed_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trip_updates(read_table(spark, base_dir, "feed_entities")).select("service_date").distinct()
 
 
 def summarize_trip_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,19 +90,55 @@ def overlay_static_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def wide_rows(spark: SparkSession, base_dir: str, entities: DataFrame | None = None) -> DataFrame:
     """Wide stop-update rows of every route type, routes backfilled from the static trips."""
-    return T.wide_rows_with_routes(_trip_updates(spark, base_dir, entities),
-                                   static_trips(spark, base_dir),
-                                   read_table(spark, base_dir, "gtfs_routes"))
+    return wide_stop_rows(_routed(spark, base_dir, _trip_updates(spark, base_dir, entities)))
+
+
+def _routed(spark: SparkSession, base_dir: str, tu: DataFrame) -> DataFrame:
+    return T.with_routes(tu, static_trips(spark, base_dir), read_table(spark, base_dir, "gtfs_routes"))
 
 
 def wide_stop_updates_etl(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Wide stop rows, buses only when present, written as Parquet by service date."""
+    """Wide stop rows, buses only when present, written as Parquet by service date.
+
+    Whether there are buses is read from the routes of trip updates with stops, copies included: no stop list is read.
+    """
     target = target or dataset_dir(spark, base_dir, "wide_stop_updates")
-    rows = T.keep_bus_when_present(wide_rows(spark, base_dir))
-    write_partitions(rows.select(*T.WIDE_COLUMNS, "service_date"), target, ["service_date"])
+    reported = trip_updates(read_table(spark, base_dir, "feed_entities")).where("n_stop_updates > 0")
+    kept = T.keep_bus_when_present(_routed(spark, base_dir, _trip_updates(spark, base_dir)),
+                                   _routed(spark, base_dir, reported))
+    write_partitions(wide_stop_rows(kept).select(*T.WIDE_COLUMNS, "service_date"), target, ["service_date"],
+                     processed=_feed_dates(spark, base_dir))
     return spark.read.parquet(target).select(*T.WIDE_COLUMNS)
 
 
+BUS_STOP_COLUMNS = ["snapshot_file", "entity_pos", "stop_index", "service_date", "trip_id", "route_short_name",
+                    "stop_sequence", "stop_id", "arrival_delay", "departure_delay", "hour_start", "stop_name", "stop_lat",
+                    "stop_lon", "parent_station", "platform_code"]
+
+
+def bus_stop_updates_with_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stop updates of buses with the name, position and parent station that the stop had on that date."""
+    buses = _routed(spark, base_dir, _trip_updates(spark, base_dir)).where(F.col("route_type") == BUS_ROUTE_TYPE)
+    stops = current_stops(read_table(spark, base_dir, "gtfs_stops")).withColumnRenamed("stop_id", "stop_key")
+    rows = wide_stop_rows(buses).withColumn("stop_key", trim_key("stop_id"))
+    return rows.join(stops, ["service_date", "stop_key"], "left").select(*BUS_STOP_COLUMNS)
+
+
+def service_delivery_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date and line, how many timetabled trips were reported, cancelled or never mentioned.
+
+    A trip counts as cancelled when its newest report says so. Only one row per trip leaves each task.
+    """
+    newest = F.max(F.struct("header_timestamp", F.coalesce(F.col("trip_relationship") == CANCELLED, F.lit(False)).alias("off")))
+    reports = (trip_updates(read_table(spark, base_dir, "feed_entities")).groupBy("service_date", "trip_id")
+               .agg(newest.alias("newest")))
+    trips = static_trips(spark, base_dir).join(reports, ["service_date", "trip_id"], "left")
+    lines = trips.groupBy("service_date", "route_short_name").agg(
+        F.count(F.lit(1)).alias("n_scheduled"), F.count("newest").alias("n_reported"),
+        F.count_if(F.col("newest").isNull()).alias("n_silent"), F.count_if("newest.off").alias("n_cancelled"))
+    return lines.withColumn("cancelled_share", F.try_divide("n_cancelled", "n_reported"))
+
+
 LIVE_COLUMNS = ["snapshot_file", "entity_pos", "stop_index", "entity_id", "trip_id", "route_id",
                 "route_short_name", "route_type", "stop_sequence", "stop_id", "arrival_delay",
                 "departure_delay", "feed_timestamp", "hour_start"]
@@ -186,10 +231,16 @@ def replay_landed_records(spark: SparkSession, base_dir: str, lines=None, start:
         asked &= F.col("service_date") >= F.to_date(F.lit(start))
     if end is not None:
         asked &= F.col("service_date") <= F.to_date(F.lit(end))
+    dates = _feed_dates(spark, base_dir)
+    if start is not None:
+        dates = dates.where(F.col("service_date") >= F.to_date(F.lit(start)))
+    if end is not None:
+        dates = dates.where(F.col("service_date") <= F.to_date(F.lit(end)))
     land_records(stage_candidates(spark, base_dir, lines).where(asked), target, "transport")
     back = read_landed(spark, target, "transport").where(asked)
     staged = back.withColumn("timestamp_rounded", round_to_hour("timestamp")).withColumn(
         "hour", F.hour("timestamp_rounded"))
     staged = staged.select(*REPLAY_COLUMNS)
-    write_partitions(staged, dataset_dir(spark, base_dir, "replayed", "_".join(_lines(lines))), ["service_date"])
+    write_partitions(staged, dataset_dir(spark, base_dir, "replayed", "_".join(_lines(lines))), ["service_date"],
+                     processed=dates)
     return staged

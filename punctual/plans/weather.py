@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.config import ARCHIVE_WEATHER_START, LOCAL_TZ
-from punctual.functions.timecols import WALL_CLOCK_FORMAT
+from punctual.functions.calendar import public_holiday_flag, school_holiday_flag
+from punctual.functions.timecols import WALL_CLOCK_FORMAT, parse_wall_clock
 from punctual.functions.weather import risk_flags_by_amount
-from punctual.operators.weather_etl import WEATHER_COLUMNS, rejected_documents, weather_hours
+from punctual.operators.weather_etl import (WEATHER_COLUMNS, checked_documents, freshest_per_instant, local_hours,
+                                            rejected_documents, weather_hours)
 from punctual.session import dataset_dir
 from punctual.sinks import replace_keyed_table
 from punctual.sources.weather_docs import HOURLY_MEASURES, conform_documents, distinct_documents
@@ -97,3 +99,37 @@ def weather_window_coverage(spark: SparkSession, base_dir: str,
 def weather_hours_frame(spark: SparkSession, base_dir: str, endpoint: str = "archive") -> DataFrame:
     """The staged weather rows of one endpoint, computed without writing the table."""
     return weather_hours(read_table(spark, base_dir, "weather_payloads"), endpoint)
+
+
+def holiday_calendar(spark: SparkSession, base_dir: str, start: str = "2000-01-01") -> DataFrame:
+    """Public holidays, with and without Sundays, and school breaks of every date up to the documents' last year."""
+    years = F.transform("hourly.time", lambda t: F.year(parse_wall_clock(t)))
+    last = read_table(spark, base_dir, "weather_payloads").agg(F.max(F.array_max(years)).alias("year"))
+    first_day, last_day = F.to_date(F.lit(start)), F.make_date("year", F.lit(12), F.lit(31))
+    days = last.where(last_day >= first_day).select(F.explode(F.sequence(first_day, last_day)).alias("date"))
+    return days.select("date", public_holiday_flag("date").alias("est_jour_ferie"),
+                       public_holiday_flag("date", include_sundays=False).alias("ferie_hors_dimanche"),
+                       school_holiday_flag("date").alias("vacances_scolaires"))
+
+
+COMPARED_MEASURES = ["temperature_2m", "precipitation", "rain", "snowfall", "cloud_cover", "dew_point_2m",
+                     "wind_speed_10m", "wind_gusts_10m", "weather_code"]
+
+
+def weather_forecast_skill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the forecast against the archived weather, by measure and days ahead.
+
+    For the weather code, a category, the error is 0 where both agree and else 1.
+    """
+    payloads = read_table(spark, base_dir, "weather_payloads")
+    forecast = freshest_per_instant(local_hours(checked_documents(payloads, "forecast")), within=("payload_id",))
+    lead = F.date_diff("local_date", F.to_date(F.from_utc_timestamp("fetched_at", LOCAL_TZ)))
+    actual = weather_hours(payloads, "archive").select("timestamp_rounded", F.struct(*COMPARED_MEASURES).alias("actual"))
+    differences = []
+    for m in COMPARED_MEASURES:
+        f, a = F.col(m).cast("double"), F.col(f"actual.{m}").cast("double")
+        differences.append(F.struct(F.lit(m).alias("measure"), ((f != a).cast("double") if m == "weather_code" else f - a).alias("error")))
+    errors = forecast.join(actual, "timestamp_rounded").select(lead.alias("lead_days"), F.inline(F.array(*differences)))
+    return errors.where("error is not null").groupBy("lead_days", "measure").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mae"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))

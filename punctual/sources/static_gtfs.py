@@ -3,14 +3,16 @@
 Every column is read as text, as the feed publishes it; casts happen in the
 operators. Each row gets ``service_date`` and a ``row_key`` that grows with
 the line number within its file, so "the later line wins" rules keep working.
-A zip is opened in one task and its members are parsed as CSV by Spark.
+Spark splits the CSV files of a folder; a zip is read in one task, record by record.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import itertools
 import zipfile
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,14 @@ from pyspark.sql import functions as F
 
 from punctual.session import ship_package
 
-REQUIRED_MEMBERS = ("routes.txt", "trips.txt", "stops.txt", "shapes.txt")
+STATIC_TABLES = ("routes", "trips", "stops", "shapes")
+REQUIRED_TABLES = ("routes", "trips")
+# Fields of the four tables that are read.
+STATIC_FIELDS = ["route_id", "agency_id", "route_short_name", "route_long_name", "route_type", "route_desc",
+                 "service_id", "trip_id", "trip_headsign", "direction_id", "shape_id",
+                 "stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "parent_station", "platform_code",
+                 "shape_pt_lat", "shape_pt_lon", "shape_pt_sequence", "shape_dist_traveled"]
+BATCH_RECORDS = 5000
 
 
 def read_static_folder(spark: SparkSession, folder: str, table: str, service_date: str) -> DataFrame:
@@ -34,50 +43,50 @@ def _keyed(df: DataFrame, service_date) -> DataFrame:
                      F.monotonically_increasing_id().alias("row_key"), *df.columns)
 
 
-def _zip_rows(table: str, columns: list[str]):
-    member = f"{table}.txt"
-
-    def extract(batches):
-        schema = pa.schema([("path", pa.string()), ("row_key", pa.int64()), ("error", pa.string())]
-                           + [(c, pa.string()) for c in columns])
-        for b in batches:
-            out = {f.name: [] for f in schema}
-            for path, content in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                try:
-                    zf = zipfile.ZipFile(io.BytesIO(content or b""))
-                    names = {n.rsplit("/", 1)[-1]: n for n in zf.namelist()}
-                    missing = [m for m in REQUIRED_MEMBERS if m not in names]
-                    if missing:
-                        raise KeyError("missing members: " + ", ".join(missing))
-                    text = zf.read(names[member]).decode("utf-8-sig")
-                    rows = list(csv.DictReader(io.StringIO(text, newline="")))
-                except Exception as exc:
-                    out["path"].append(path)
-                    out["row_key"].append(None)
-                    out["error"].append(str(exc))
-                    for c in columns:
-                        out[c].append(None)
-                    continue
-                for i, row in enumerate(rows):
-                    out["path"].append(path)
-                    out["row_key"].append(i)
-                    out["error"].append(None)
-                    for c in columns:
-                        out[c].append(row.get(c))
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
-    return extract
-
-
-def read_static_zips(zips: DataFrame, table: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(rows, errors) of one table from static zips given as (path, content, service_date) rows.
-
-    ``columns`` name the CSV header fields to keep (absent fields are NULL); a zip
-    that cannot be read or lacks a required member gives an error row, never a
-    failed job.
+def _records(archive: zipfile.ZipFile, table: str) -> Iterator[dict]:
+    """Records of one CSV member by field name; blank lines are none, and fields that a record lacks are absent."""
+    with io.TextIOWrapper(archive.open(f"{table}.txt"), "utf-8-sig", newline="") as text:
+        lines = csv.reader(text)
+        header = next(lines, [])
+        for position, fields in enumerate(line for line in lines if line):
+            yield {"table_name": table, "row_pos": position} | dict(zip(header, fields))
+
+
+def _archive_records(content: bytes) -> Iterator[dict]:
+    """Records of all tables of a zip, or one row with its error."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        tables = [t for t in STATIC_TABLES if f"{t}.txt" in archive.namelist()]
+        for table in tables:  # read once without keeping anything: a faulty archive gives no records
+            for _ in _records(archive, table):
+                pass
+    except Exception:
+        yield {"error": "unreadable"}
+        return
+    for table in REQUIRED_TABLES:
+        if table not in tables:
+            yield {"error": f"missing:{table}.txt"}
+            return
+    for table in tables:
+        yield from _records(archive, table)
+
+
+def _zip_batches(batches):
+    csv.field_size_limit(2**31 - 1)
+    schema = pa.schema([("path", pa.string()), ("table_name", pa.string()), ("row_pos", pa.int32()), ("error", pa.string())]
+                       + [(f, pa.string()) for f in STATIC_FIELDS])
+    rows = ({"path": path.as_py()} | record for b in batches for path, content in zip(*b.columns)
+            for record in _archive_records(content.as_py() or b""))
+    while chunk := list(itertools.islice(rows, BATCH_RECORDS)):
+        yield pa.RecordBatch.from_pylist(chunk, schema=schema)
+
+
+def read_static_zips(zips: DataFrame) -> DataFrame:
+    """Records of the routes, trips, stops and shapes in static zips given as (path, content) rows.
+
+    Each record holds its table's name, its position there and its fields as written. A zip that cannot be read,
+    or lacks its routes or trips, gives one row with an ``error`` instead, never a failed job.
     """
     ship_package(zips.sparkSession)
-    schema = "path string, row_key long, error string, " + ", ".join(f"`{c}` string" for c in columns)
-    rows = zips.select("path", "content").mapInArrow(_zip_rows(table, columns), schema)
-    errors = rows.where(F.col("error").isNotNull()).select("path", "error")
-    good = rows.where(F.col("error").isNull()).join(zips.select("path", "service_date"), "path")
-    return good.select("service_date", "row_key", *columns), errors
+    schema = "path string, table_name string, row_pos int, error string, " + ", ".join(f"{f} string" for f in STATIC_FIELDS)
+    return zips.select("path", "content").mapInArrow(_zip_batches, schema)

@@ -49,7 +49,7 @@ def test_archive_errors_are_rows(spark):
             ("archives/2024-01-03/cut.zip", whole[:40]),
             ("archives/2024-01-04/x.7z", b"7z\xbc\xaf\x27\x1c" + b"\x00" * 30)]
     df = spark.createDataFrame(rows, "path string, content binary")
-    dec = decode_members(scan_archive_members(df, partitions=3)).cache()
+    dec = decode_members(scan_archive_members(df)).cache()
     ents = entity_part(dec).collect()
     assert len(ents) == 4 and {r.member for r in ents} == {"a/one.pb", "a/two.PB"}
     assert all(r.trip_update.timestamp == 0 for r in ents)
@@ -167,7 +167,7 @@ def test_quantile_models_laws_and_reload(spark, small_dir):
 def test_scoring_needs_a_model(spark, small_dir, scratch):
     from punctual.plans.serving import score_requests
     with pytest.raises(FileNotFoundError):
-        score_requests(spark, small_dir, line="no-such-line", train_if_missing=False,
+        score_requests(spark, small_dir, line="no-such-line",
                        log_path=os.path.join(scratch, "log"), reject_path=os.path.join(scratch, "rej"))
     assert not os.path.exists(os.path.join(scratch, "log"))
     assert dataset_dir(spark, small_dir, "x").endswith("/x")
@@ -178,19 +178,19 @@ def test_static_zip_reader(spark, scratch):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
         zf.writestr("routes.txt", "route_id,route_short_name,route_type\nR1,541,700\n\"R2\",\"26M, x\",\n")
-        for name in ("trips.txt", "stops.txt", "shapes.txt"):
-            zf.writestr(name, "a,b\n1,2\n")
+        zf.writestr("trips.txt", "trip_id,route_id\r\n\r\nT1\r\n")
     partial = io.BytesIO()
     with zipfile.ZipFile(partial, "w") as zf:
         zf.writestr("routes.txt", "route_id\nR9\n")
     import datetime as dt
-    df = spark.createDataFrame([("s/2024-01-01.zip", buf.getvalue(), dt.date(2024, 1, 1)),
-                                ("s/2024-01-02.zip", partial.getvalue(), dt.date(2024, 1, 2))],
-                               "path string, content binary, service_date date")
-    rows, errors = read_static_zips(df, "routes", ["route_id", "route_short_name", "route_type"])
-    got = sorted(tuple(r) for r in rows.collect())
-    assert got == [(dt.date(2024, 1, 1), 0, "R1", "541", "700"), (dt.date(2024, 1, 1), 1, "R2", "26M, x", "")]
-    assert [r.path for r in errors.collect()] == ["s/2024-01-02.zip"]
+    df = spark.createDataFrame([("whole.zip", buf.getvalue()), ("partial.zip", partial.getvalue()),
+                                ("cut.zip", buf.getvalue()[:50])], "path string, content binary")
+    rows = read_static_zips(df)
+    got = rows.where("error is null").orderBy("table_name", "row_pos")
+    assert [tuple(r) for r in got.select("table_name", "row_pos", "route_id", "route_short_name", "route_type", "trip_id").collect()] == [
+        ("routes", 0, "R1", "541", "700", None), ("routes", 1, "R2", "26M, x", "", None), ("trips", 0, None, None, None, "T1")]
+    assert {(r.path, r.error) for r in rows.where("error is not null").collect()} == {
+        ("partial.zip", "missing:trips.txt"), ("cut.zip", "unreadable")}
     folder = os.path.join(scratch, "static")
     os.makedirs(folder)
     with open(os.path.join(folder, "routes.txt"), "w", encoding="utf-8") as fh:
@@ -262,11 +262,11 @@ def test_stream_scoring_logs_each_request_once(spark, small_dir, scratch):
     ens, names, manifest = load_ensemble(spark, model_src)
     save_ensemble(spark, ens, names, Q.model_dir(spark, base), manifest)
     root = os.path.join(scratch, "stream")
-    stream_score_requests(spark, base, train_if_missing=False, max_files_per_trigger=1, root=root)
+    stream_score_requests(spark, base, max_files_per_trigger=1, root=root)
     pq.write_table(table.slice(half), os.path.join(base, "prediction_requests.parquet", "b.parquet"))
     # the first half delivered again under another file name
     pq.write_table(table.slice(0, half), os.path.join(base, "prediction_requests.parquet", "c.parquet"))
-    got = stream_score_requests(spark, base, train_if_missing=False, max_files_per_trigger=1, root=root)
+    got = stream_score_requests(spark, base, max_files_per_trigger=1, root=root)
     ids = [r.request_id for r in got.collect()]
     want = {r.request_id for r in serving.enriched(spark, small_dir).collect() if r.status == "accepted"}
     assert len(ids) == len(set(ids)) and set(ids) == want
