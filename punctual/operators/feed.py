@@ -69,6 +69,28 @@ def stop_delay_rows(tu: DataFrame, keep: list[str]) -> DataFrame:
     ).withColumn("hour", F.hour("timestamp_rounded"))
 
 
+def last_reports(updates: DataFrame) -> DataFrame:
+    """One row per visit (service_date, trip_id, stop_sequence) of archived trip updates, as last reported.
+
+    The largest header timestamp wins, then the largest path, member and position. ``n_snapshots`` counts the
+    members that report the visit. Stop updates without a trip id or a stop sequence name no visit and are left out.
+    """
+    stops = explode_stops(updates.where(F.col("trip_id") != ""),
+                          ["service_date", "trip_id", "header_timestamp", "path", *ENTITY_KEY])
+    rows = stops.where(F.col("stu.stop_sequence").isNotNull()).select(
+        "service_date", "trip_id", F.col("stu.stop_sequence").alias("stop_sequence"), "path", "snapshot_file",
+        F.struct("header_timestamp", "path", *ENTITY_KEY, "stop_index").alias("report"),
+        F.struct(F.col("stu.stop_id").alias("stop_id"), event_delay("stu.arrival").alias("arrival_delay"),
+                 event_delay("stu.departure").alias("departure_delay"),
+                 F.timestamp_seconds("header_timestamp").alias("last_reported_at")).alias("value"))
+    # First within each member, so that the counted members need no distinct pass of their own.
+    visit = ["service_date", "trip_id", "stop_sequence"]
+    last = F.max_by("value", "report").alias("value")
+    return (rows.groupBy(*visit, "path", "snapshot_file").agg(last, F.max("report").alias("report"))
+            .groupBy(*visit).agg(last, F.count(F.lit(1)).alias("n_snapshots"))
+            .select(*visit, "value.*", "n_snapshots"))
+
+
 def backfill_route(tu: DataFrame, static_trips: DataFrame) -> DataFrame:
     """Add ``route_id``: the feed's trimmed one, or the current trip's where that is NULL or empty."""
     st = static_trips.select("service_date", "trip_id", F.col("route_id").alias("static_route_id"))
