@@ -117,9 +117,11 @@ def repeated_starts(texts: DataFrame, span: int = SPAN) -> DataFrame:
     for level, part in enumerate(PARTS):
         parts = source.mapInArrow(_segments(span, part, level == 0), _PART_COLUMNS)
         groups = parts.groupBy("inner", "outer").agg(F.count("*").alias("n"))
-        kinds = groups.groupBy("inner").agg(F.count("*").alias("kinds"))
-        state = (groups.join(kinds, "inner").where("n > 1 or kinds > 1")
-                 .select("inner", "outer", (F.col("n") > 1).alias("repeated"), (F.col("kinds") > 1).alias("mixed")).checkpoint())
+        # Both sides of the join read the same counts, so Spark shuffles the segments once for them.
+        totals = groups.groupBy("inner").agg(F.sum("n").alias("total"))
+        state = (groups.join(totals, "inner").where("total > 1")
+                 .select("inner", "outer", (F.col("n") > 1).alias("repeated"), (F.col("total") > F.col("n")).alias("mixed"))
+                 .checkpoint())
         judged = parts.join(state, ["inner", "outer"])
         if part > 1:
             judged = judged.checkpoint()
