@@ -177,7 +177,10 @@ def _shingle_rows(batches):
 
 
 def common_counts(values: np.ndarray, cuts: np.ndarray, width: int = 4096) -> np.ndarray:
-    """The number of shared values of every pair of sets, given one after the other."""
+    """The number of shared values of every pair of sets, given one after the other.
+
+    The counts are doubles, so that a pair at exactly the wanted similarity is not lost to rounding.
+    """
     owner = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
@@ -186,7 +189,7 @@ def common_counts(values: np.ndarray, cuts: np.ndarray, width: int = 4096) -> np
     often = np.bincount(column)[column] > 1
     column, owner = column[often], owner[often]
     column = np.unique(column, return_inverse=True)[1] if len(column) else column
-    out = np.zeros((len(cuts) - 1,) * 2, np.float32)
+    out = np.zeros((len(cuts) - 1,) * 2)
     for at in range(0, int(column.max(initial=-1)) + 1, width):
         low, high = np.searchsorted(column, (at, at + width))
         held = np.zeros((len(cuts) - 1, width), np.float32)

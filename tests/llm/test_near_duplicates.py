@@ -68,6 +68,15 @@ def test_group_larger_than_a_block(spark, monkeypatch):
     assert run(spark, rows) == brute_force(rows)
 
 
+@pytest.mark.parametrize("common", [12, 52])
+def test_pairs_at_exactly_the_wanted_similarity_are_linked(spark, common):
+    words = [f"w{i}" for i in range(common + 4)]
+    more = [f"x{i}" for i in range(common // 4)]
+    # The second text has all shingles of the first, which make up 4 of 5 of its own.
+    rows = [(1, " ".join(words)), (2, " ".join(words + more))]
+    assert run(spark, rows) == brute_force(rows) == [(1, 1, 1), (2, 1, 1)]
+
+
 def test_empty_table(spark):
     assert run(spark, []) == []
 
