@@ -31,11 +31,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that never hold article text.
 ASIDE = frozenset("""aside button canvas dialog footer form head iframe input label menu nav noscript object option script
 select style svg template textarea title""".split())
-# Words in an element's class, id or role that mark it as something other than the article.
+# Classes, ids and roles that mark an element as something other than the article. They count whole only: a page of class
+# "has-sidebar" is no sidebar.
 ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts alert author-box banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies disclaimer discussion disqus dialog footer form gdpr login masthead menu modal
 nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion related reply replies
-respond search share sharing sidebar sidebars signup social sponsor sponsored subscribe teaser toolbar widget widgets""".split())
+respond search share sharing sidebar sidebars signup social sponsor sponsored subscribe teaser toolbar widget widgets
+comment-list comments-area cookie-banner cookie-consent cookie-notice main-nav nav-menu newsletter-signup related-posts
+share-buttons site-footer site-header social-share""".split())
+# Elements that hold the whole page, whatever their class.
+WHOLE = frozenset(("html", "body"))
+# Elements whose id is the anchor of a heading, such as "discussion", and says nothing about their purpose.
+ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 # Elements that the start of another one of the group closes.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
           "option": ("option",)}
@@ -44,12 +51,18 @@ _CLOSED_BY = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("
 
 
 class Node:
-    """An element with its own blocks of text."""
+    """An element with its own blocks of text.
 
-    __slots__ = ("tag", "label", "path", "aside", "scope", "children", "texts")
+    ``aside`` tells whether it or an element around it serves another purpose than the article, ``fixed`` whether that
+    holds by more than a class, and ``within`` the same as ``aside`` without the classes of elements around the
+    innermost ``article`` or ``main``.
+    """
+
+    __slots__ = ("tag", "label", "path", "aside", "fixed", "within", "scope", "children", "texts")
 
-    def __init__(self, tag: str, label: str, path: str, aside: bool, scope: str):
-        self.tag, self.label, self.path, self.aside, self.scope = tag, label, path, aside, scope
+    def __init__(self, tag: str, label: str, path: str, aside: bool, fixed: bool, within: bool, scope: str):
+        self.tag, self.label, self.path, self.scope = tag, label, path, scope
+        self.aside, self.fixed, self.within = aside, fixed, within
         self.children, self.texts = [], []
 
 
@@ -58,8 +71,8 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Node("", "", "", False, "")
-        self.open, self.blocks = [self.root], []
+        self.root = Node("", "", "", False, False, False, "")
+        self.open, self.blocks, self.scopes = [self.root], [], []
         self._text, self._linked, self._links = [], 0, 0
         self.feed(re.sub(r"<!\[[^>]*>", " ", html))
         self.close()
@@ -78,16 +91,18 @@ class PageTree(HTMLParser):
         if tag == "a":
             self._links += 1
         if tag not in BLOCKS and tag not in ASIDE:
-            self.open.append(Node(tag, "", self.open[-1].path, self.open[-1].aside, self.open[-1].scope))
+            self.open.append(Node(tag, "", *(getattr(self.open[-1], k) for k in ("path", "aside", "fixed", "within", "scope"))))
             return
         above, named = self.open[-1], {k: v or "" for k, v in attrs}
-        words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", " ".join(
-            named.get(k, "") for k in ("class", "id", "role"))).lower()))
+        marks = " ".join(named.get(k, "") for k in ("class", "role", "id") if k != "id" or tag not in ANCHORED)
+        marked = tag not in WHOLE and not ASIDE_WORDS.isdisjoint(marks.lower().split())
         scope = tag if tag in ("article", "main") and above.scope != "article" else above.scope
-        aside = (above.aside or tag in ASIDE or bool(words & ASIDE_WORDS) or "hidden" in named
-                 or (tag == "header" and not scope))
+        fixed = above.fixed or tag in ASIDE or "hidden" in named or (tag == "header" and not scope)
+        if tag in ("article", "main"):
+            self.scopes.append(tag)
+        within = fixed or marked or (above.within and tag not in ("article", "main"))
         label = f"{tag}.{named.get('class', '')}"
-        node = Node(tag, label, f"{above.path}/{label}", aside, "" if aside else scope)
+        node = Node(tag, label, f"{above.path}/{label}", above.aside or fixed or marked, fixed, within, "" if within else scope)
         above_block = next(n for n in reversed(self.open) if n.tag in BLOCKS or n.tag in ASIDE or n is self.root)
         above_block.children.append(node)
         self.open.append(node)
@@ -178,13 +193,16 @@ def learn_template(pages: list[str]) -> list[str]:
 
 def main_text(html: str, template: frozenset[str] | set[str] = frozenset()) -> str:
     """The article's blocks of text in page order, one per line."""
-    blocks = [(n, t) for n, t, links in PageTree(html).blocks
-              if not n.aside and not (links and n.tag not in ("h1", "p")) and f"{n.path}\n{t}" not in template]
+    page = PageTree(html)
+    blocks = [(n, t) for n, t, links in page.blocks
+              if not n.within and not (links and not n.scope and n.tag not in ("h1", "p")) and f"{n.path}\n{t}" not in template]
     for scope in ("article", "main"):
-        if any(n.scope == scope for n, _ in blocks):
-            blocks = [(n, t) for n, t in blocks if n.scope == scope]
-            break
-    return "\n".join(t for _, t in blocks)
+        # A page's only article is its article, whatever the classes around it; of several, marked ones are teasers.
+        only = page.scopes.count(scope) == 1
+        found = [(n, t) for n, t in blocks if n.scope == scope and (only or not n.aside)]
+        if found:
+            return "\n".join(t for _, t in found)
+    return "\n".join(t for n, t in blocks if not n.aside)
 
 
 def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -94,6 +94,19 @@ def test_page_text(spark):
     assert "word3" in got[3][0] and "Printed daily" not in got[3][0] and "Cookies" not in got[3][0] and "nice" not in got[3][0]
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<body class='has-sidebar'><p>one</p><div class='sidebar'>side</div></body>", "one"),
+    ("<body class='sidebar'><p>one</p></body>", "one"),
+    ("<h2 id='form-and-function'>Form</h2><p>one</p><h2 id='discussion'>Talk</h2>", "Form\none\nTalk"),
+    ("<article><h2><a href=a>Linked</a></h2><p>one</p><ul><li><a href=b>Source</a></ul></article>", "Linked\none\nSource"),
+    ("<div class='widget'><article><p>one</p><div class='share'>share</div></article></div><p>two</p>", "one"),
+    ("<div class='related'><article>a</article><article>b</article></div><p>one</p>", "one"),
+    ("<div hidden><article>a</article></div><p>one</p>", "one"),
+    ("<ul><li><a href=a>Menu</a></ul><p>one</p>", "one")])
+def test_marks_do_not_take_article_text(html, text):
+    assert main_text(html) == text
+
+
 def test_cleaning_stages(spark, data_root):
     pipeline = pytest.importorskip("corpus_pipeline")
     base = os.path.join(data_root, "sf0.001")
