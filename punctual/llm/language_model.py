@@ -4,15 +4,20 @@ The corpus is counted once: words, and strings of up to six bytes. The strings
 form a trie of contexts. A byte is predicted in the longest context known; where
 the context has not seen it, the model pays an escape and goes on with the next
 shorter one, leaving out all symbols that the longer one would have coded.
+Every counted string takes part: strings are dealt to tasks by the end of their
+context, and the texts' windows meet them there. A table of the most frequent
+windows only spares most of them the way.
 Beside this model stands a plain word-frequency score as the yardstick.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +26,12 @@ from punctual.llm.textbytes import LOWER, SpanHasher, TextBlock, byte_set, mix,
 from punctual.session import shared_dir
 
 ORDER = 6
-# A byte string enters the trie when it makes up at least this share of all counted positions. So no order has
-# more nodes than the inverse, whatever the size of the corpus.
-MIN_SHARE = 2.0 ** -22
+# Contexts are dealt to tasks by this many bytes at their end; all strings up to this length are known to every task.
+SHORT = 3
+# Windows that make up at least this share of all are looked up where the text is read, all others where their context lies.
+CACHE_SHARE = 2.0 ** -22
+# Counted positions for each task that holds a part of the contexts.
+TASK_POSITIONS = 4_000_000
 # The most frequent words are looked up where the text is read, all others by a join.
 HEAD_WORDS = 1 << 17
 # Ends a text; no UTF-8 text holds this byte.
@@ -122,8 +130,7 @@ def corpus_counts(texts: DataFrame, text: str = "text") -> DataFrame:
 class ContextTrie:
     """Log10 probabilities of symbols after contexts of 0 to ``ORDER`` bytes.
 
-    ``levels[n]`` holds the sorted strings of n + 1 bytes (context, then symbol) and their counts; rarer
-    strings than the kept ones only add to the escapes of their contexts.
+    ``levels[n]`` holds the sorted strings of n + 1 bytes (context, then symbol) and their counts.
     """
 
     def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], total: float):
@@ -155,7 +162,6 @@ class ContextTrie:
                                          np.maximum(kinds_up[up] - kinds, 0.0), rare_up[up]))
             plain.append((seen, kinds, rare))
         self.unseen = -np.log10(max(257.0 - len(self.grams[0]), 1.0))
-        self.table = ProbeTable(self.grams[-1], self.walk(self.grams[-1]))
 
     def walk(self, windows: np.ndarray) -> np.ndarray:
         """Follow every window from its longest known context down to the one that codes its symbol."""
@@ -181,11 +187,8 @@ class ContextTrie:
         return out
 
     def __call__(self, windows: np.ndarray) -> np.ndarray:
-        out, missing = self.table.look_up(windows)
-        if len(missing):
-            distinct, which = np.unique(windows[missing], return_inverse=True)
-            out[missing] = self.walk(distinct)[which]
-        return out
+        distinct, which = np.unique(windows, return_inverse=True)
+        return self.walk(distinct)[which]
 
 
 def _costs(seen: np.ndarray, kinds: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,38 +243,116 @@ class ProbeTable:
 
 
 class LanguageModel(NamedTuple):
-    """Trie, words counted most (sorted hashes and counts), and totals of the training words."""
+    """Short strings, the most frequent windows with their scores, words counted most (sorted hashes and counts), and totals."""
 
-    trie: ContextTrie | None
+    short: list[tuple[np.ndarray, np.ndarray]]
+    table: ProbeTable | None
     head: np.ndarray
     head_counts: np.ndarray
     tokens: int
     kinds: int
+    positions: int
+
+
+def _level(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct strings in order and the sums of their counts."""
+    order = np.argsort(grams, kind="stable")
+    grams, counts = grams[order], counts[order]
+    cuts = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+    return grams[cuts], np.add.reduceat(counts, cuts)
 
 
-def fit_language_model(counts: DataFrame, min_share: float = MIN_SHARE, head_words: int = HEAD_WORDS) -> LanguageModel:
-    """Build the model from ``corpus_counts``; the driver receives the kept strings and the head words only."""
+def fit_language_model(counts: DataFrame, cache_share: float = CACHE_SHARE, head_words: int = HEAD_WORDS) -> LanguageModel:
+    """Take from ``corpus_counts`` what every task needs: short strings, frequent windows and head words."""
     sums = {r["is_word"]: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
     if not sums:
         none = np.zeros(0, np.uint64)
-        return LanguageModel(None, none, none.astype(float), 0, 0)
+        return LanguageModel([], None, none, none.astype(float), 0, 0, 0)
     total = sums[False]["n"]
-    strings = (counts.where("not is_word")
-               .select("n", F.posexplode(F.array(*(F.col("key").bitwiseAND(F.lit(int(_low(n + 1)))) for n in range(ORDER + 1)))))
-               .groupBy(F.col("pos").alias("level"), F.col("col").alias("gram")).agg(F.sum("n").alias("n"))
-               .where(F.col("n") >= total * min_share))
-    kept = strings.toArrow()
-    level, gram, n = (kept.column(c).to_numpy() for c in ("level", "gram", "n"))
-    levels = []
-    for k in range(ORDER + 1):
-        part = np.flatnonzero(level == k)
-        part = part[np.argsort(gram[part])]
-        levels.append((gram[part].astype(np.uint64), n[part].astype(float)))
+    windows = counts.where("not is_word").select("key", "n")
+    strings = windows.groupBy(F.col("key").bitwiseAND(F.lit(int(_low(SHORT)))).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    gram, n = strings.column("gram").to_numpy().astype(np.uint64), strings.column("n").to_numpy().astype(float)
+    short = [_level(gram & _low(k + 1), n) for k in range(SHORT)]
+    context = F.shiftright("key", 8).alias("context")
+    seen = windows.groupBy(context).agg(F.sum("n").alias("seen"))
+    often = (windows.where(F.col("n") >= total * cache_share).select("key", "n", context).join(seen, "context")
+             .select("key", (F.log10(F.col("n") - 0.5) - F.log10("seen")).cast("float").alias("score"))).toArrow()
+    table = ProbeTable(often.column("key").to_numpy().astype(np.uint64), often.column("score").to_numpy())
     head = (counts.where("is_word").orderBy(F.desc("n"), "key").limit(head_words).select("key", "n")).toArrow()
     keys = head.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return LanguageModel(ContextTrie(levels, float(total)), keys[order], head.column("n").to_numpy()[order].astype(float),
-                         sums[True]["n"], sums[True]["kinds"])
+    return LanguageModel(short, table, keys[order], head.column("n").to_numpy()[order].astype(float),
+                         sums[True]["n"], sums[True]["kinds"], total)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _packed(keys: np.ndarray, owner: np.ndarray, is_word: bool, tasks: int):
+    """Keys with the rows they belong to, as one (task, is_word, rows, keys) for each task that holds their counts."""
+    signed = keys.view(np.int64)
+    task = np.mod(signed if is_word else (((signed >> 8) & int(_low(SHORT))) * 2654435761) >> 16, tasks)
+    order = np.argsort(task, kind="stable")
+    task, owner, keys = task[order], owner[order].astype(np.int32), keys[order]
+    cuts = np.flatnonzero(np.concatenate(([True], task[1:] != task[:-1], [True]))) if len(task) else np.zeros(1, np.int64)
+    return [(int(task[a]), is_word, owner[a:b].tobytes(), keys[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _meet(short: list[tuple[np.ndarray, np.ndarray]], total: int, keep: tuple[str, ...]):
+    """Replace the keys sent to a task by their sums for each row; rows of texts pass unchanged."""
+    def run(sent: pa.Table, counted: pa.Table) -> pa.Table:
+        is_text = pc.is_null(sent.column("__keys"))
+        out = [sent.filter(is_text).select([*keep, *_PARTS])]
+        for is_word in (True, False):
+            part = sent.filter(pc.and_(pc.invert(is_text), pc.equal(sent.column("__is_word"), is_word)))
+            if not part.num_rows:
+                continue
+            held = counted.filter(pc.equal(counted.column("is_word"), is_word))
+            known, n = held.column("key").to_numpy().view(np.uint64), held.column("n").to_numpy().astype(float)
+            keys, owner = _joined(part.column("__keys"), np.uint64), _joined(part.column("__rows"), np.int32)
+            sizes = pc.binary_length(part.column("__rows")).to_numpy() // 4
+            if is_word:
+                order = np.argsort(known)
+                at, found = _find(known[order], keys) if len(known) else (None, np.zeros(len(keys), bool))
+                scores = np.log10((np.where(found, n[order][at], 0.0) if len(known) else np.zeros(len(keys))) + 0.5)
+            else:
+                longer = [_level(known & _low(k + 1), n) for k in range(SHORT, ORDER + 1)] if len(known) else []
+                scores, found = ContextTrie([*short, *longer], float(total))(keys), np.zeros(len(keys), bool)
+            source = np.repeat(np.arange(len(sizes)), sizes)
+            cuts = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (source[1:] != source[:-1]))))
+            owner, scores, found = owner[cuts], np.add.reduceat(scores, cuts), np.add.reduceat(found.astype(np.int32), cuts)
+            ends = np.searchsorted(source[cuts], np.arange(len(sizes) + 1))
+            spans = list(zip(ends[:-1], ends[1:]))
+            new = {"__rows": [owner[a:b].tobytes() for a, b in spans], "__sums": [scores[a:b].tobytes() for a, b in spans],
+                   "__found": [found[a:b].astype(np.int32).tobytes() for a, b in spans]}
+            part = part.select([*keep, *_PARTS])
+            for name, values in new.items():
+                part = part.set_column(part.column_names.index(name), name, pa.array(values, pa.binary()))
+            out.append(part)
+        return pa.concat_tables(out)
+    return run
+
+
+_PARTS = ("__batch", "__at", "__is_word", "__tokens", "__known", "__base", "__score", "__rows", "__sums", "__found")
+_PART_TYPES = ("__batch long, __at int, __is_word boolean, __tokens long, __known long, __base double, __score double, "
+               "__rows binary, __sums binary, __found binary")
+
+
+def _add_up(keep: tuple[str, ...], unit: float):
+    """Add the sums that came back for a batch of texts to the texts."""
+    def run(table: pa.Table) -> pa.Table:
+        is_text = pc.is_valid(table.column("__at"))
+        texts = table.filter(is_text).sort_by("__at")
+        tokens, known, base, score = (texts.column(c).to_numpy().copy() for c in ("__tokens", "__known", "__base", "__score"))
+        for is_word in (True, False):
+            part = table.filter(pc.and_(pc.invert(is_text), pc.equal(table.column("__is_word"), is_word)))
+            rows, sums = _joined(part.column("__rows"), np.int32), _joined(part.column("__sums"), np.float64)
+            (base if is_word else score)[:] += np.bincount(rows, sums, len(tokens))
+            known += np.bincount(rows, _joined(part.column("__found"), np.int32), len(tokens)).astype(np.int64)
+        return pa.table([*(texts.column(c) for c in keep), pa.array(tokens), pa.array(known), pa.array(base - tokens * unit),
+                         pa.array(score)], [*keep, "n_tokens", "n_known", "base_score", "score"])
+    return run
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, model: LanguageModel, text: str = "text",
@@ -279,53 +360,69 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: LanguageModel, text:
     """Adds n_tokens, n_known, base_score and score (log10 probabilities) to ``keep`` for every row.
 
     Tokens are words and one end per text; a NULL text is empty. The base score takes each token's frequency
-    in the counted texts, the score is that of the context trie.
+    in the counted texts, the score is that of the context trie over all counted strings.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    tasks = max(1, math.ceil(model.positions / TASK_POSITIONS))
 
     def score(batches):
         model = shared.value
         for batch in batches:
             rows = batch.num_rows
+            if not rows:
+                continue
             tokens, known, base, total = np.zeros(rows, np.int64), np.zeros(rows, np.int64), np.zeros(rows), np.zeros(rows)
-            rare, sizes = [], np.zeros(rows, np.int64)
+            sent = {True: [], False: []}
             for block in text_blocks(batch.column("__text")):
                 part, n = slice(block.first, block.last), block.last - block.first
                 words, owner = block_words(block)
                 words = np.concatenate((words, np.full(n, _END_HASH)))
                 owner = np.concatenate((owner, np.arange(n)))
                 tokens[part] = np.bincount(owner, minlength=n)
-                if model.trie is None:
-                    total[part] = -np.log10(257.0) * np.diff(np.append(block_windows(block)[1], len(block_windows(block)[0])))
+                windows, first = block_windows(block)
+                sizes = np.diff(np.append(first, len(windows)))
+                if model.table is None:
+                    total[part] = -np.log10(257.0) * sizes
+                    base[part] = np.log10(0.5) * tokens[part]
                     continue
                 at, is_head = _find(model.head, words)
                 known[part] = np.bincount(owner, is_head, n)
                 base[part] = np.bincount(owner, np.where(is_head, np.log10(model.head_counts[at] + 0.5), 0.0), n)
                 order = np.argsort(owner[~is_head], kind="stable")
-                rare.append(words[~is_head][order])
-                sizes[part] = np.bincount(owner[~is_head], minlength=n)
-                windows, first = block_windows(block)
-                total[part] = np.add.reduceat(model.trie(windows), first)
-            flat = np.concatenate(rare) if rare else np.zeros(0, np.uint64)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)),
-                                             pa.array(flat.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*keep, "__row")), pa.array(tokens), pa.array(known),
-                                              pa.array(base), pa.array(total), lists],
-                                             [*keep, "__row", "n_tokens", "head_known", "head_sum", "score", "rare"])
+                sent[True].append((words[~is_head][order], owner[~is_head][order] + block.first))
+                scores, missing = model.table.look_up(windows)
+                scores[missing] = 0.0
+                total[part] = np.add.reduceat(scores, first)
+                missing = np.sort(missing)
+                sent[False].append((windows[missing], np.repeat(np.arange(n), sizes)[missing] + block.first))
+            number = batch.column("__row")[0].as_py()
+            packed = [p for is_word, parts in sent.items() if parts
+                      for p in _packed(*(np.concatenate(x) for x in zip(*parts)), is_word, tasks)]
+            more = len(packed)
+            task, is_word, owners, keys = zip(*packed) if packed else ((),) * 4
+
+            def column(values, kind, of_texts=True):
+                return pa.concat_arrays([pa.array(values, kind), pa.nulls(more, kind)] if of_texts
+                                        else [pa.nulls(rows, kind), pa.array(values, kind)])
+
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.concat_arrays([batch.column(c), pa.nulls(more, batch.column(c).type)]) for c in keep),
+                 pa.array(np.full(rows + more, number)), column(np.arange(rows), pa.int32()), column(is_word, pa.bool_(), False),
+                 column(tokens, pa.int64()), column(known, pa.int64()), column(base, pa.float64()), column(total, pa.float64()),
+                 column(owners, pa.binary(), False), pa.nulls(rows + more, pa.binary()), pa.nulls(rows + more, pa.binary()),
+                 pa.array([*([number % tasks] * rows), *task], pa.int64()), column(keys, pa.binary(), False)],
+                [*keep, *_PARTS, "__task", "__keys"])
 
     source = docs.select(*keep, F.monotonically_increasing_id().alias("__row"), F.col(text).alias("__text"))
-    scored = source.mapInArrow(score, with_columns_of(
-        source, keep, "__row long, n_tokens long, head_known long, head_sum double, score double, rare array<long>"))
-    own = [*keep, "__row", "n_tokens", "head_known", "head_sum", "score"]
-    words = counts.where("is_word").select("key", "n")
-    joined = scored.select(*own, F.explode_outer("rare").alias("key")).join(words, "key", "left")
+    scored = source.mapInArrow(score, with_columns_of(source, keep, f"{_PART_TYPES}, __task long, __keys binary"))
+    end = F.shiftright("key", 8).bitwiseAND(F.lit(int(_low(SHORT))))
+    dealt = counts.select("is_word", "key", "n", F.pmod(
+        F.when(F.col("is_word"), F.col("key")).otherwise(F.shiftright(end * F.lit(2654435761), 16)), F.lit(tasks)).alias("__task"))
+    met = scored.groupBy("__task").cogroup(dealt.groupBy("__task")).applyInArrow(
+        _meet(model.short, model.positions, keep), with_columns_of(source, keep, _PART_TYPES))
     unit = float(np.log10(model.tokens + 0.5 * (model.kinds + 1)))
-    return (joined.groupBy(*own).agg(
-                F.count("n").alias("rare_known"),
-                F.sum(F.when(F.col("key").isNotNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.5))).alias("rare_sum"))
-            .select(*keep, "n_tokens", (F.col("head_known") + F.col("rare_known")).alias("n_known"),
-                    (F.col("head_sum") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"),
-                    "score"))
+    return met.groupBy("__batch").applyInArrow(_add_up(keep, unit), with_columns_of(
+        source, keep, "n_tokens long, n_known long, base_score double, score double"))
 
 
 def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,22 @@ def test_base_score_matches_its_formula_and_held_out_text_gains(spark, data_root
     assert sum(r["score"] - r["base_score"] for r in rows if r["held_out"]) > 0
 
 
+def test_rare_strings_count_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(lm, "TASK_POSITIONS", 200_000)
+    # One long passage hides a sentence seen once, whose strings make up less than one in 2^22 of the corpus.
+    rows = [(i, "the same old story " * 30_000) for i in range(10)] + [(90, "Quick zebras vex jolly dwarf kings")]
+    docs = spark.createDataFrame([*rows, (91, "quick zebras vex jumpy dwarf kings"), (92, None)], "doc_id long, text string")
+    counts = lm.corpus_counts(docs.where("doc_id < 91"))
+    got = {r["doc_id"]: r["score"] for r in lm.score_texts(docs, counts, lm.fit_language_model(counts)).collect()}
+    held = counts.where("not is_word").toPandas()
+    keys, n = held["key"].to_numpy().astype(np.uint64), held["n"].to_numpy().astype(float)
+    whole = lm.ContextTrie([lm._level(keys & lm._low(k + 1), n) for k in range(lm.ORDER + 1)], n.sum())
+    for key, text in docs.where("doc_id >= 90").collect():
+        block = next(iter(lm.text_blocks(pa.array([text], pa.string()))))
+        assert math.isclose(got[key], whole(lm.block_windows(block)[0]).sum(), rel_tol=1e-5)
+    assert got[90] > -20
+
+
 def test_language_model_takes_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string, score double")
     for training in (docs, docs.where("false")):
