@@ -1,11 +1,11 @@
-"""Documents that share most of their word shingles, found with a MinHash forest.
+"""Documents that share most of their word shingles, found with banded MinHash values.
 
 Every text is a set of hashed five-word shingles. Equal sets form one class, so
-copies are handled once. Each tree of the forest sorts the classes by a few
-MinHash values, and classes meet where they share a prefix; the prefix is
-shortened until pairs at the wanted similarity meet in some tree with the wanted
-recall. Full signatures then weed out chance meetings, and the surviving
-neighbourhoods are compared exactly on their whole shingle sets, block by block.
+copies are handled once. Every class has several bands of MinHash values, and
+classes meet where a whole band is equal. The bands are as long as the wanted
+recall at the wanted similarity allows. Full signatures then weed out chance
+meetings, and the surviving neighbourhoods are compared exactly on their whole
+shingle sets, block by block.
 """
 
 from __future__ import annotations
