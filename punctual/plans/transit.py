@@ -17,6 +17,7 @@ from punctual.plans.frames import static_trips
 from punctual.session import dataset_dir
 from punctual.sinks import replace_table, write_partitions
 from punctual.tables import read_table
+from punctual.versions import read_version
 
 
 CANCELLED = 3  # schedule_relationship of a cancelled trip
@@ -52,8 +53,8 @@ def stage_line_delays(spark: SparkSession, base_dir: str, lines=None, k: int = 3
     """
     target = target or dataset_dir(spark, base_dir, "stg_transport", "_".join(_lines(lines)))
     staged = staged_line_delays(spark, base_dir, lines, k, seed).select(*T.STAGED_COLUMNS)
-    write_partitions(staged, target, ["service_date"], processed=_feed_dates(spark, base_dir))
-    return spark.read.parquet(target).select(*T.STAGED_COLUMNS)
+    write_partitions(staged, target, "service_date", processed=_feed_dates(spark, base_dir))
+    return read_version(spark, target).select(*T.STAGED_COLUMNS)
 
 
 def first_per_group(spark: SparkSession, base_dir: str, lines=None, k: int = 3) -> DataFrame:
@@ -106,9 +107,9 @@ def wide_stop_updates_etl(spark: SparkSession, base_dir: str, target: str | None
     reported = trip_updates(read_table(spark, base_dir, "feed_entities")).where("n_stop_updates > 0")
     kept = T.keep_bus_when_present(_routed(spark, base_dir, _trip_updates(spark, base_dir)),
                                    _routed(spark, base_dir, reported))
-    write_partitions(wide_stop_rows(kept).select(*T.WIDE_COLUMNS, "service_date"), target, ["service_date"],
+    write_partitions(wide_stop_rows(kept).select(*T.WIDE_COLUMNS, "service_date"), target, "service_date",
                      processed=_feed_dates(spark, base_dir))
-    return spark.read.parquet(target).select(*T.WIDE_COLUMNS)
+    return read_version(spark, target).select(*T.WIDE_COLUMNS)
 
 
 BUS_STOP_COLUMNS = ["snapshot_file", "entity_pos", "stop_index", "service_date", "trip_id", "route_short_name",
@@ -150,7 +151,7 @@ def live_bus_metro_rows(spark: SparkSession, base_dir: str, target: str | None =
     newest = T.newest_snapshot(read_table(spark, base_dir, "feed_entities"))
     rows = T.keep_bus_and_metro(wide_rows(spark, base_dir, newest)).select(*LIVE_COLUMNS)
     replace_table(rows, target)
-    return spark.read.parquet(target)
+    return read_version(spark, target)
 
 
 def counts_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,6 +242,6 @@ def replay_landed_records(spark: SparkSession, base_dir: str, lines=None, start:
     staged = back.withColumn("timestamp_rounded", round_to_hour("timestamp")).withColumn(
         "hour", F.hour("timestamp_rounded"))
     staged = staged.select(*REPLAY_COLUMNS)
-    write_partitions(staged, dataset_dir(spark, base_dir, "replayed", "_".join(_lines(lines))), ["service_date"],
+    write_partitions(staged, dataset_dir(spark, base_dir, "replayed", "_".join(_lines(lines))), "service_date",
                      processed=dates)
     return staged

@@ -15,13 +15,14 @@ from punctual.session import dataset_dir
 from punctual.sinks import replace_keyed_table
 from punctual.sources.weather_docs import HOURLY_MEASURES, conform_documents, distinct_documents
 from punctual.tables import read_table
+from punctual.versions import read_version
 
 
 def _etl(spark: SparkSession, base_dir: str, endpoint: str, target: str | None) -> DataFrame:
     payloads = read_table(spark, base_dir, "weather_payloads")
     target = target or dataset_dir(spark, base_dir, f"stg_weather_{endpoint}")
     replace_keyed_table(weather_hours(payloads, endpoint), target, "observation_uuid")
-    return spark.read.parquet(target).select(*WEATHER_COLUMNS)
+    return read_version(spark, target).select(*WEATHER_COLUMNS)
 
 
 def weather_archive_etl(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -1,55 +1,25 @@
 """Writing staged tables.
 
-Partitioned tables are written with dynamic partition overwrite, so rerunning
-a service date replaces only that date's rows.
+All of them are versioned (see ``versions``): a run that fails leaves the old table in place. Rerunning a service
+date replaces only that date's rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctual.versions import write_version
 
-def _file_per_partition(spark: SparkSession, path: str, column: str, values: DataFrame) -> dict[str, str]:
-    """One file name for each of the ``values`` under which the table holds a partition with rows."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return {}
-    held = table.groupBy(column).agg(F.min("_metadata.file_name").alias("file"))
-    return {str(r[column]): r["file"] for r in held.join(values, column, "left_semi").collect()}
-
-
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
-                     replace: bool = True, processed: DataFrame | None = None) -> None:
-    """Append, or replace just the partitions present in ``df``.
-
-    ``processed`` lists the values of the only partition column that this run covered; a partition
-    among them for which the run gave no rows becomes empty, where it would else keep its old rows.
-
-    Rows are rebalanced on the partition columns first: AQE then splits a hot
-    date over several tasks and merges small ones, so files stay few and sized.
-    """
-    writer = df.hint("rebalance", *partition_cols).write.format(fmt).partitionBy(*partition_cols)
-    if not replace:
-        writer.mode("append").save(path)
-        return
-    spark, column = df.sparkSession, partition_cols[0]
-    before = {} if processed is None else _file_per_partition(spark, path, column, processed)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-    if not before:
-        return
-    # A partition that still holds its old files got none from this run.
-    after = _file_per_partition(spark, path, column, processed)
-    nothing = spark.createDataFrame([], df.drop(*partition_cols).schema)
-    for value in (v for v, file in before.items() if after.get(v) == file):
-        nothing.write.format(fmt).mode("overwrite").save(f"{path}/{column}={value}")
+
+def write_partitions(df: DataFrame, path: str, column: str, processed: DataFrame | None = None) -> None:
+    """Replace the partitions present in ``df``, and those of ``processed`` for which it has no rows."""
+    write_version(df, path, by=column, processed=processed)
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Overwrite the whole table (a new snapshot replaces the old one)."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the whole table by a new snapshot."""
+    write_version(df, path)
 
 
 def replace_keyed_table(df: DataFrame, path: str, key: str) -> None:
@@ -57,5 +27,4 @@ def replace_keyed_table(df: DataFrame, path: str, key: str) -> None:
     dup = df.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise ValueError(f"duplicate {key} values, for example {dup[0][key]!r}")
-    others = [c for c in df.columns if c != key]
-    df.select(key, *others).write.mode("overwrite").parquet(path)
+    write_version(df.select(key, *(c for c in df.columns if c != key)), path)

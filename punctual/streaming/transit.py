@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.config import DEFAULT_LINE
+from punctual.functions.keys import nonempty, trim_key
+from punctual.functions.timecols import round_to_hour
 from punctual.operators import transit_etl as T
-from punctual.operators.feed import ENTITY_KEY, stop_delay_rows, trip_updates
+from punctual.operators.feed import ENTITY_KEY, event_delay, stop_delay_rows, trip_updates
+from punctual.operators.observations import candidate_stop_rows
 from punctual.operators.static_lookup import line_trips
 from punctual.plans.frames import static_trips
 from punctual.session import dataset_dir
-from punctual.streaming.common import exists, list_dirs, run_until_caught_up, stream_table
+from punctual.sources.archives import archive_date, decode_members, scan_archive_members
+from punctual.streaming.common import run_until_caught_up, stream_table
+from punctual.versions import last_commit, read_version, write_version
 
 STREAM_COLUMNS = ["snapshot_file", "entity_pos", "stop_index", "service_date", "trip_id",
                   "direction_id", "stop_sequence", "arrival_delay", "departure_delay",
@@ -95,24 +100,14 @@ def current_hourly(spark: SparkSession, changelog: str) -> DataFrame:
                          (F.col("v.sum_delay") / F.col("v.n_rows")).alias("mean_delay_s"))
 
 
-def _version_name(header_ts: int, batch_id: int) -> str:
-    return f"v={header_ts:012d}_{batch_id:09d}"
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Live-table versions whose commit marker was written last and succeeded, oldest first."""
-    return sorted(v for v in list_dirs(spark, root) if v.startswith("v=")
-                  and exists(spark, f"{root}/{v}/commit/_SUCCESS"))
-
-
 def transit_live_snapshot(spark: SparkSession, base_dir: str, lines=None, k: int = 3, seed: int = 42,
                           max_files_per_trigger: int | None = None, target: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
     """Live table of the newest snapshot's staged stop delays, replaced as newer snapshots land.
 
-    Each newer snapshot is written as a complete new version; a version becomes
-    the live table only once its write has committed, so a failed batch leaves
-    the previous table in place. Late snapshots with older headers change nothing.
+    The newest snapshot's entities and the table made from them are two versioned tables. A batch first commits
+    the entities, if they are new, then the table; stopped anywhere, it leaves the previous table in place, and
+    its next attempt goes on from what is committed. Late snapshots with older headers change nothing.
     """
     lines = [DEFAULT_LINE] if lines is None else list(lines)
     root = target or dataset_dir(spark, base_dir, "streams", "live_snapshot", "_".join(lines))
@@ -121,30 +116,18 @@ def transit_live_snapshot(spark: SparkSession, base_dir: str, lines=None, k: int
     entities = stream_table(spark, base_dir, "feed_entities", max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("header_timestamp")).collect()[0][0]
-        if newest is None:
-            return
-        versions = committed_versions(spark, root)
-        current = int(versions[-1][2:14]) if versions else None
-        if current is not None and newest < current:
+        newest = batch.agg(F.max("header_timestamp")).first()[0]
+        held = last_commit(spark, f"{root}/entities")
+        if newest is not None and (held is None or newest >= held.note["header_timestamp"]):
+            snap = batch.where(F.col("header_timestamp") == newest)
+            if held is not None and newest == held.note["header_timestamp"]:
+                snap = read_version(spark, f"{root}/entities").unionByName(snap)
+            held = write_version(snap.dropDuplicates(ENTITY_KEY), f"{root}/entities", note={"header_timestamp": newest})
+        made = last_commit(spark, f"{root}/table")
+        if held is None or (made is not None and made.note["entities"] == held.number):
             return
-        snap = batch.where(F.col("header_timestamp") == newest)
-        if current is not None and newest == current:
-            prev = spark.read.parquet(f"{root}/{versions[-1]}/entities")
-            snap = prev.unionByName(snap.select(*prev.columns))
-        snap = snap.dropDuplicates(ENTITY_KEY)
-        path = f"{root}/{_version_name(newest, batch_id)}"
-        snap.write.mode("overwrite").parquet(f"{path}/entities")
-        trips = line_trips(static_trips(spark, base_dir), lines).select(
-            "service_date", "trip_id", "direction_id", "route_short_name")
-        kept = trip_updates(spark.read.parquet(f"{path}/entities")).join(
-            trips, ["service_date", "trip_id"], "inner")
-        cand = stop_delay_rows(kept, ENTITY_KEY + ["header_timestamp", "service_date",
-                                                   "route_short_name", "trip_id", "direction_id"])
-        staged = T.cap_stop_rows(cand, k, seed).select(*T.STAGED_COLUMNS)
-        staged.write.mode("overwrite").parquet(f"{path}/table")
-        spark.createDataFrame([(newest, batch_id)], "header_timestamp long, batch_id long").coalesce(
-            1).write.mode("overwrite").parquet(f"{path}/commit")
+        rows = candidate_stop_rows(read_version(spark, f"{root}/entities"), static_trips(spark, base_dir), lines)
+        write_version(T.cap_stop_rows(rows, k, seed).select(*T.STAGED_COLUMNS), f"{root}/table", note={"entities": held.number})
 
     writer = entities.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
@@ -152,10 +135,49 @@ def transit_live_snapshot(spark: SparkSession, base_dir: str, lines=None, k: int
 
 
 def live_table(spark: SparkSession, root: str) -> DataFrame:
-    versions = committed_versions(spark, root)
-    if not versions:
+    """The live table as last committed; empty before the first snapshot."""
+    if last_commit(spark, f"{root}/table") is None:
         schema = ("service_date date, route_short_name string, trip_id string, direction_id int, "
                   "stop_sequence int, arrival_delay int, departure_delay int, "
                   "timestamp_rounded timestamp, hour int")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/{versions[-1]}/table").select(*T.STAGED_COLUMNS)
+    return read_version(spark, f"{root}/table")
+
+
+SNAPSHOT_COLUMNS = ["path", "member", "entity_pos", "stop_index", "service_date", "trip_id", "route_short_name", "direction_id",
+                    "stop_sequence", "arrival_delay", "departure_delay", "timestamp_rounded", "error_kind"]
+
+
+def archived_stop_updates(archives: DataFrame, trips: DataFrame) -> DataFrame:
+    """Stop updates of raw archives with their public line, and one row with ``error_kind`` for each unreadable part.
+
+    Works on a table or a stream of archives. ``trips`` are the current trips by service date.
+    """
+    decoded = decode_members(scan_archive_members(archives))
+    tu = F.col("trip_update")
+    # An error row has no stop updates; the outer explode keeps it, and the filter drops trips and members without any.
+    rows = decoded.select("path", "member", "entity_pos", "error_kind", F.when(F.col("error_kind").isNull(), archive_date()).alias("service_date"),
+                          nonempty(trim_key(tu["trip"]["trip_id"])).alias("trip_id"),
+                          round_to_hour(tu["timestamp"]).alias("timestamp_rounded"),
+                          F.posexplode_outer(tu["stop_time_update"]).alias("stop_index", "stu"))
+    rows = rows.where("stop_index is not null or error_kind is not null")
+    lines = trips.select("service_date", "trip_id", "route_short_name", "direction_id")
+    return rows.join(lines, ["service_date", "trip_id"], "left").select(
+        *SNAPSHOT_COLUMNS[:8], F.col("stu.stop_sequence").alias("stop_sequence"), event_delay("stu.arrival").alias("arrival_delay"),
+        event_delay("stu.departure").alias("departure_delay"), "timestamp_rounded", "error_kind")
+
+
+def stream_raw_snapshots(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
+                         target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Decode raw feed archives as they land; every stop update gets its public line.
+
+    Damaged archives and members become rows with their error class, so they can be fetched again, and never stop
+    the stream. The sink writes each landed file's rows exactly once, also after a restart.
+    """
+    root = dataset_dir(spark, base_dir, "streams", "raw_snapshots")
+    target, checkpoint = target or f"{root}/table", checkpoint or f"{root}/checkpoint"
+    archives = stream_table(spark, base_dir, "feed_archives", max_files_per_trigger)
+    rows = archived_stop_updates(archives, static_trips(spark, base_dir))
+    run_until_caught_up(rows.writeStream.format("parquet").outputMode("append").option("path", target)
+                        .option("checkpointLocation", checkpoint))
+    return spark.read.schema(rows.schema).parquet(target)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from punctual.operators.static_lookup import current_stops
 from punctual.plans import archives, quantile_models, serving, transit, weather
 from punctual.sinks import write_partitions
+from punctual.versions import read_version
 from punctual.sources.archives import TRIP_UPDATE
 
 DAY = dt.date(2024, 3, 1)
@@ -66,10 +67,10 @@ def test_positions_are_numbers_or_null(spark, text, number):
 def test_dates_that_became_empty_lose_their_rows(spark, scratch):
     path = f"{scratch}/table"
     days = [DAY + dt.timedelta(i) for i in range(3)]
-    write_partitions(spark.createDataFrame([(d, 1) for d in days], "day date, n int"), path, ["day"])
+    write_partitions(spark.createDataFrame([(d, 1) for d in days], "day date, n int"), path, "day")
     processed = spark.createDataFrame([(d,) for d in days[:2]], "day date")
-    write_partitions(spark.createDataFrame([(days[0], 2)], "day date, n int"), path, ["day"], processed=processed)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).select("day", "n").collect()) == [(days[0], 2), (days[2], 1)]
+    write_partitions(spark.createDataFrame([(days[0], 2)], "day date, n int"), path, "day", processed=processed)
+    assert sorted(tuple(r) for r in read_version(spark, path).select("day", "n").collect()) == [(days[0], 2), (days[2], 1)]
 
 
 def test_both_sources_of_trip_updates_keep_all_rows(spark, small_dir):
