@@ -7,6 +7,6 @@ Every job is a DataFrame plan; Python runs inside tasks only where a
 protobuf or zip codec is needed.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

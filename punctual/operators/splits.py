@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from punctual.operators.ranges import running_sums
+
 ROW_KEY = ["snapshot_file", "entity_pos", "stop_index"]
 NULL_FIRST = -(2 ** 63)
 
@@ -38,12 +40,11 @@ def global_positions(df: DataFrame, part: list[str], bucket: list[str], within:
 def chronological_split(rows: DataFrame, ts: str = "timestamp_rounded", test_fraction: float = 0.2,
                         key: list[str] = ROW_KEY) -> DataFrame:
     """The last ceil(test_fraction * n) rows by (ts, NULL first, then key) are 'test'."""
-    first, *rest = key
-    b = rows.withColumn("_ts", F.coalesce(F.unix_micros(F.col(ts)), F.lit(NULL_FIRST)))
-    pos = global_positions(b, [], ["_ts", first], [F.col(c).asc() for c in rest])
-    n_test = F.ceil(F.col("_total") * F.lit(test_fraction))
-    split = F.when(F.col("_pos") > F.col("_total") - n_test, F.lit("test")).otherwise(F.lit("train"))
-    return pos.withColumn("split", split).drop("_ts", "_pos", "_total")
+    timed = rows.withColumns({"_ts": F.coalesce(F.unix_micros(F.col(ts)), F.lit(NULL_FIRST)), "_one": F.lit(1)})
+    placed = running_sums(timed, [], ["_ts", *key], {"_pos": "_one"})
+    n_test = F.ceil(F.col("total__pos") * F.lit(test_fraction))
+    split = F.when(F.col("_pos") > F.col("total__pos") - n_test, F.lit("test")).otherwise(F.lit("train"))
+    return placed.select(*rows.columns, split.alias("split"))
 
 
 def stratified_random_split(rows: DataFrame, label: str, seed: int = 42, test_fraction: float = 0.2,

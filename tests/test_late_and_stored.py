@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from punctual.operators.drift import chi2_tail
 from punctual.plans import monitoring, transit
 from punctual.streaming import transit as stream_transit
+from punctual.versions import last_commit
 
 
 def test_streams_keep_rows_of_files_that_come_newest_first(spark, small_dir, tmp_path):
@@ -29,12 +30,16 @@ def test_streams_keep_rows_of_files_that_come_newest_first(spark, small_dir, tmp
     assert hourly.agg(F.sum("n_rows")).first() == at_once.agg(F.sum("n_rows")).first()
 
 
-def test_drift_reads_the_stored_baseline(spark, small_dir):
-    with pytest.raises(FileNotFoundError):
-        monitoring.column_drift(spark, small_dir, line="no such line", store_baseline=False)
+def test_drift_reads_the_stored_baseline_and_keeps_it(spark, small_dir):
+    for check in (monitoring.column_drift, monitoring.drift_gate, monitoring.baseline_summary):
+        with pytest.raises(FileNotFoundError):
+            check(spark, small_dir, line="no such line")
     monitoring.baseline_profile(spark, small_dir)
-    kinds = {r["column_kind"] for r in monitoring.column_drift(spark, small_dir, store_baseline=False).collect()}
+    stored = last_commit(spark, monitoring.baseline_table(spark, small_dir))
+    kinds = {r["column_kind"] for r in monitoring.first_column_drift(spark, small_dir).collect()}
     assert kinds <= {"numeric", "categorical"} and kinds
+    assert last_commit(spark, monitoring.baseline_table(spark, small_dir)) == stored
+    assert monitoring.baseline_summary(spark, small_dir).first().n_columns > 5
 
 
 def test_replay_returns_only_the_asked_dates(spark, small_dir):
