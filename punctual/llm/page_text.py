@@ -1,16 +1,19 @@
 """Main text of web pages, with a template learnt per host.
 
-A few pages of every host are aligned node by node with simple tree matching.
-Text that stays the same at an aligned place belongs to the host's template and
-is dropped from all its pages; places where the text varies hold content, unless
-their element says that they serve another purpose (menu, footer, advert,
-comments and the like).
+Pages of a host are aligned by the places of their elements. Text that stays the same at one place on most pages is
+the host's template and is dropped; places where it varies hold content, unless their element says that they serve
+another purpose (menu, footer, advert, comments and the like). Every page counts, and a page that names its article
+needs no template.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 from punctual.llm.tables import corpus_table, with_columns_of
 from punctual.session import shared_dir
 
-SAMPLE_PAGES = 8
-# Deeper or longer trees are aligned on their first nodes only; this bounds the learning, not the extraction.
-ALIGN_NODES = 400
+# A text is template at a place if it stands there on more than half of the pages, and on three at least.
+LEAST_PAGES = 3
+# Templates of up to this many bytes are sent to all tasks; beyond, pages and templates are joined by a shuffle.
+SENT_BYTES = 32 << 20
 
 # Elements that start and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
@@ -31,14 +35,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that never hold article text.
 ASIDE = frozenset("""aside button canvas dialog footer form head iframe input label menu nav noscript object option script
 select style svg template textarea title""".split())
-# Classes, ids and roles that mark an element as something other than the article. They count whole only: a page of class
-# "has-sidebar" is no sidebar.
-ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts alert author-box banner breadcrumb breadcrumbs comment comments
+# Words in classes, ids and roles that mark an element as something other than the article.
+ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies disclaimer discussion disqus dialog footer form gdpr login masthead menu modal
 nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion related reply replies
-respond search share sharing sidebar sidebars signup social sponsor sponsored subscribe teaser toolbar widget widgets
-comment-list comments-area cookie-banner cookie-consent cookie-notice main-nav nav-menu newsletter-signup related-posts
-share-buttons site-footer site-header social-share""".split())
+respond search share sharing sidebar sidebars signup social sponsor sponsored subscribe teaser toolbar widget widgets""".split())
+# Words that turn a name into a statement about the page: one of class "has-sidebar" is no sidebar.
+SAYING = frozenset("has with without no not and is of for in free page layout enabled disabled count".split())
+# Elements that can stand in the head of a page; any other one ends it.
+HEAD = frozenset("base head link meta noscript script style template title".split())
 # Elements that hold the whole page, whatever their class.
 WHOLE = frozenset(("html", "body"))
 # Elements whose id is the anchor of a heading, such as "discussion", and says nothing about their purpose.
@@ -50,20 +55,28 @@ _CLOSED_BY = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("
               "option": ("select",)}
 
 
+@lru_cache(maxsize=10_000)
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role such as ``c-footer__links`` says that its element is not the article."""
+    words = re.split(r"[-_]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())
+    return not ASIDE_WORDS.isdisjoint(words) and SAYING.isdisjoint(words)
+
+
 class Node:
-    """An element with its own blocks of text.
+    """An open element; ``block`` is the innermost one around it, itself included, that holds blocks of text.
 
-    ``aside`` tells whether it or an element around it serves another purpose than the article, ``fixed`` whether that
-    holds by more than a class, and ``within`` the same as ``aside`` without the classes of elements around the
-    innermost ``article`` or ``main``.
+    ``place`` is a hash of the tags and classes from the root to here. ``aside`` tells whether it or an element around
+    it serves another purpose than the article, ``fixed`` whether that holds by more than a class, and ``within`` the
+    same as ``aside`` without the classes of elements around the innermost ``article`` or ``main``. ``spoken`` is true
+    once it holds text that is not a link.
     """
 
-    __slots__ = ("tag", "label", "path", "aside", "fixed", "within", "scope", "children", "texts")
+    __slots__ = ("tag", "block", "above", "place", "aside", "fixed", "within", "scope", "spoken")
 
-    def __init__(self, tag: str, label: str, path: str, aside: bool, fixed: bool, within: bool, scope: str):
-        self.tag, self.label, self.path, self.scope = tag, label, path, scope
-        self.aside, self.fixed, self.within = aside, fixed, within
-        self.children, self.texts = [], []
+    def __init__(self, tag: str, above: Node | None, place: int, aside: bool, fixed: bool, within: bool, scope: str):
+        self.tag, self.above, self.place, self.scope = tag, above, place, scope
+        self.aside, self.fixed, self.within, self.spoken = aside, fixed, within, False
+        self.block = self
 
 
 class PageTree(HTMLParser):
@@ -71,14 +84,17 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Node("", "", "", False, False, False, "")
-        self.open, self.blocks, self.scopes = [self.root], [], []
+        self.open, self.blocks, self.scopes = [Node("", None, 0, False, False, False, "")], [], []
+        self._opened = Counter()
         self._text, self._linked, self._links = [], 0, 0
-        self.feed(re.sub(r"<!\[[^>]*>", " ", html))
+        # Marked sections are markup, and so is a tag that the end of the page cuts off.
+        self.feed(re.sub(r"<!\[[^>]*>|<[a-zA-Z/!?][^<>]*\Z", " ", html))
         self.close()
         self._end_block()
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD:
+            self._close_to("head", ())
         if tag in BLOCKS:
             self._end_block()
             self._close_to("p", ())
@@ -90,22 +106,23 @@ class PageTree(HTMLParser):
             return
         if tag == "a":
             self._links += 1
-        if tag not in BLOCKS and tag not in ASIDE:
-            self.open.append(Node(tag, "", *(getattr(self.open[-1], k) for k in ("path", "aside", "fixed", "within", "scope"))))
+        self._opened[tag] += 1
+        above, silent = self.open[-1].block, self.open[-1].fixed
+        if tag not in BLOCKS:
+            inline = Node(tag, above, above.place, above.aside, silent or tag in ASIDE, above.within, above.scope)
+            inline.block = above
+            self.open.append(inline)
             return
-        above, named = self.open[-1], {k: v or "" for k, v in attrs}
+        named = {k: v or "" for k, v in attrs}
         marks = " ".join(named.get(k, "") for k in ("class", "role", "id") if k != "id" or tag not in ANCHORED)
-        marked = tag not in WHOLE and not ASIDE_WORDS.isdisjoint(marks.lower().split())
+        marked = tag not in WHOLE and any(map(names_aside, marks.split()))
         scope = tag if tag in ("article", "main") and above.scope != "article" else above.scope
-        fixed = above.fixed or tag in ASIDE or "hidden" in named or (tag == "header" and not scope)
+        fixed = silent or tag in ASIDE or "hidden" in named or (tag == "header" and not scope)
         if tag in ("article", "main"):
             self.scopes.append(tag)
         within = fixed or marked or (above.within and tag not in ("article", "main"))
-        label = f"{tag}.{named.get('class', '')}"
-        node = Node(tag, label, f"{above.path}/{label}", above.aside or fixed or marked, fixed, within, "" if within else scope)
-        above_block = next(n for n in reversed(self.open) if n.tag in BLOCKS or n.tag in ASIDE or n is self.root)
-        above_block.children.append(node)
-        self.open.append(node)
+        place = (above.place * 1_000_003 + crc32(f"{tag}.{named.get('class', '')}".encode("utf-8", "replace"))) % ((1 << 61) - 1)
+        self.open.append(Node(tag, above, place, above.aside or fixed or marked, fixed, within, "" if within else scope))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -115,17 +132,20 @@ class PageTree(HTMLParser):
         self._close_to(tag, ())
 
     def handle_data(self, data):
+        if self.open[-1].fixed:
+            return
         self._text.append(data)
         if self._links:
             self._linked += len("".join(data.split()))
 
     def _close_to(self, tag: str, inside: tuple[str, ...]) -> None:
         """Close the innermost open ``tag`` with all it holds, looking no further than the elements ``inside``."""
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1 if self._opened[tag] else 0, 0, -1):
             if self.open[at].tag == tag:
-                if any(n.tag in BLOCKS or n.tag in ASIDE for n in self.open[at:]):
+                if any(n.tag in BLOCKS for n in self.open[at:]):
                     self._end_block()
                 self._links -= sum(n.tag == "a" for n in self.open[at:])
+                self._opened.subtract(n.tag for n in self.open[at:])
                 del self.open[at:]
                 return
             if self.open[at].tag in inside or (tag == "p" and self.open[at].tag in BLOCKS):
@@ -134,98 +154,84 @@ class PageTree(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            node = next(n for n in reversed(self.open) if n.tag in BLOCKS or n.tag in ASIDE or n is self.root)
-            only_links = self._linked >= len(text.replace(" ", ""))
-            node.texts.append(text)
-            self.blocks.append((node, text, only_links))
+            node = self.open[-1].block
+            menu = self._linked >= len(text.replace(" ", "")) and node.tag not in ("h1", "p") and not self._follows_text(node)
+            self.blocks.append((node, text, menu))
+            while not menu and node is not None and not node.spoken:
+                node.spoken, node = True, node.above
         self._text, self._linked = [], 0
 
+    @staticmethod
+    def _follows_text(node: Node) -> bool:
+        """Whether links belong to the text before them, as a list of sources does, and are no menu."""
+        while node.above is not None and node.tag in ("li", "ul", "ol", "dl", "dt", "dd"):
+            node = node.above
+        return node.spoken
 
-def tree_matching(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest ordered alignment of two trees with equal labels, and its pairs."""
-    if a.label != b.label:
-        return 0, []
-    rows, columns = len(a.children), len(b.children)
-    best = [[(0, None)] * (columns + 1) for _ in range(rows + 1)]
-    for i in range(1, rows + 1):
-        for j in range(1, columns + 1):
-            size, pairs = tree_matching(a.children[i - 1], b.children[j - 1])
-            options = ((best[i - 1][j - 1][0] + size, (i - 1, j - 1, pairs)), (best[i - 1][j][0], (i - 1, j, [])),
-                       (best[i][j - 1][0], (i, j - 1, [])))
-            best[i][j] = max(options, key=lambda o: o[0])
-    found, i, j = [(a, b)], rows, columns
-    while i and j:
-        i, j, pairs = best[i][j][1]
-        found.extend(pairs)
-    return best[rows][columns][0] + 1, found
-
-
-def _trim(root: Node, limit: int = ALIGN_NODES) -> Node:
-    """Keep the first nodes of a tree in page order of levels."""
-    queue, seen = [root], 1
-    for node in queue:
-        node.children = node.children[:max(0, limit - seen)]
-        seen += len(node.children)
-        queue.extend(node.children)
-    return root
-
-
-def learn_template(pages: list[str]) -> list[str]:
-    """Texts that stay the same at an aligned place in most of the pages, and in three at least, as path and text.
-
-    The page with the most blocks serves as the pattern. Text inside an ``article`` or ``main`` element never counts
-    as template: near copies of one article would else erase it.
-    """
-    trees = {}
-    for html in pages:
-        page = PageTree(html)
-        trees.setdefault(tuple(t for _, t, _ in page.blocks), page)
-    trees = [_trim(trees[k].root) for k in sorted(trees, key=lambda k: (-len(k), k))]
-    if len(trees) < 3:
-        return []
-    first, same = trees[0], {}
-    for other in trees[1:]:
-        for a, b in tree_matching(first, other)[1]:
-            for text in set(a.texts) & set(b.texts) if not a.scope else ():
-                same[(a.path, text)] = same.get((a.path, text), 1) + 1
-    return sorted(f"{path}\n{text}" for (path, text), n in same.items() if n > max(2, len(trees) / 2))
-
-
-def main_text(html: str, template: frozenset[str] | set[str] = frozenset()) -> str:
-    """The article's blocks of text in page order, one per line."""
+
+def article_blocks(html: str) -> tuple[list[tuple[int, str]], bool]:
+    """The blocks of a page that may be its article, as place and text, and whether the page itself says so."""
     page = PageTree(html)
-    blocks = [(n, t) for n, t, links in page.blocks
-              if not n.within and not (links and not n.scope and n.tag not in ("h1", "p")) and f"{n.path}\n{t}" not in template]
-    for scope in ("article", "main"):
+    blocks = [(n, t) for n, t, menu in page.blocks if not n.within and not (menu and not n.scope)]
+    sizes = {scope: sum(len(t) for n, t in blocks if n.scope == scope) for scope in ("article", "main")}
+    # An article that is smaller than the rest of the main part is a teaser or a card in it.
+    for scope in ("article", "main") if sizes["article"] >= sizes["main"] else ("main",):
         # A page's only article is its article, whatever the classes around it; of several, marked ones are teasers.
         only = page.scopes.count(scope) == 1
-        found = [(n, t) for n, t in blocks if n.scope == scope and (only or not n.aside)]
+        found = [(n.place, t) for n, t in blocks if n.scope and (n.scope == scope or scope == "main") and (only or not n.aside)]
         if found:
-            return "\n".join(t for _, t in found)
-    return "\n".join(t for n, t in blocks if not n.aside)
+            return found, True
+    return [(n.place, t) for n, t in blocks if not n.aside], False
+
+
+def place_key(place: int, text: str) -> int:
+    """A hash of a text at its place."""
+    return int.from_bytes(blake2b(f"{place} {text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(html: str, template: frozenset[int] | set[int] = frozenset()) -> str:
+    """The article's blocks of text in page order, one per line. ``template`` has the place keys to leave out."""
+    blocks, named = article_blocks(html)
+    return "\n".join(t for place, t in blocks if named or place_key(place, t) not in template)
+
+
+def _places(batches):
+    """Each text of the pages that name no article, with its place and the page's longest text."""
+    for batch in batches:
+        rows = set()
+        for host, html in zip(batch.column("__host").to_pylist(), batch.column("__html")):
+            blocks, named = article_blocks(html.as_py())
+            if blocks and not named:
+                longest = place_key(0, max((t for _, t in blocks), key=len))
+                rows |= {(host, place, place_key(place, t), longest) for place, t in blocks}
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), *[pa.int64()] * 3))],
+                                         ["host", "place", "text", "page"])
+
+
+def learn_templates(source: DataFrame) -> DataFrame:
+    """host and template (place keys) of every host that has one, counted over all pages.
+
+    Pages with the same longest text count once: copies of one article do not make it a template.
+    """
+    texts = source.mapInArrow(_places, "host string, place long, text long, page long")
+    counts = texts.distinct().groupBy("host", "place", "text").agg(F.count("*").alias("n"))
+    pages = texts.select("host", "place", "page").distinct().groupBy("host", "place").agg(F.count("*").alias("pages"))
+    same = counts.where(F.col("n") >= LEAST_PAGES).join(pages, ["host", "place"]).where("n * 2 > pages")
+    return same.groupBy("host").agg(F.collect_list("text").alias("template"))
 
 
 def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """Adds ``text`` (the main text, empty if there is none) and ``n_chars`` to ``keep`` for every row.
 
-    The template of a host comes from up to ``SAMPLE_PAGES`` of its pages, picked by hash; a host with fewer than
-    three different ones has no template. A NULL page is empty, and pages without a host share one.
+    A NULL page is empty, pages without a host share one, repeated rows stay, and an empty table gives no rows.
     """
     shared_dir(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"://([^/?#]*)", 1))
     source = pages.select(*keep, host.alias("__host"), F.coalesce(F.col(html), F.lit("")).alias("__html"))
-    order = F.xxhash64("__html")
-    sample = (source.withColumn("slot", F.pmod(order, F.lit(SAMPLE_PAGES))).groupBy("__host", "slot")
-              .agg(F.min_by("__html", order).alias("page")))
-
-    def learn(rows):
-        for table in rows:
-            yield pa.RecordBatch.from_arrays(
-                [table.column("host"), pa.array([learn_template(p) for p in table.column("pages").to_pylist()],
-                                                pa.list_(pa.string()))], ["__host", "template"])
-
-    templates = (sample.groupBy(F.col("__host").alias("host")).agg(F.array_sort(F.collect_list("page")).alias("pages"))
-                 .mapInArrow(learn, "__host string, template array<string>").checkpoint())
+    templates = learn_templates(source.select("__host", "__html")).checkpoint()
+    size = templates.agg(F.sum(F.size("template") * 8 + F.length("host") + 16)).first()[0] or 0
+    if size <= SENT_BYTES:
+        templates = F.broadcast(templates)
 
     def extract(batches):
         for batch in batches:
@@ -237,7 +243,7 @@ def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", keep:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], [*keep, "text", "n_chars"])
 
-    return source.join(templates, "__host", "left").mapInArrow(
+    return source.join(templates.withColumnRenamed("host", "__host"), "__host", "left").mapInArrow(
         extract, with_columns_of(pages, keep, "text string, n_chars long"))
 
 

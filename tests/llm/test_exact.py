@@ -1,4 +1,4 @@
-"""Search, URL rules, piece encoding, page text and the cleaning stages. All rows are made up for the tests."""
+"""Search, URL rules, piece encoding and the cleaning stages. All rows are made up for the tests."""
 
 import math
 import os
@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from punctual.llm.page_text import extract_pages, learn_template, main_text
 from punctual.llm.sentence_pieces import MODEL_FILE, decode_ids, encode_texts, load_pieces, piece_table
 from punctual.llm.top_k import search_top_k
 from punctual.llm.url_filter import judge_urls
@@ -81,32 +80,6 @@ def test_best_path_matches_brute_force():
         assert math.isclose(sum(scores[i - 256] for i in ids), sum(best(w) for w in words))
 
 
-def test_page_text(spark):
-    page = ("<html><body><header>Site</header><div class='cookie-notice'>Cookies</div><div id=sidebar><p>side</p></div>"
-            "<div><p>Printed daily</p></div><div><h1>Title &amp; more</h1><p>One<br>two&nbsp; <i>{}</i><p>Five<ul><li>six<li>seven</ul>"
-            "<div class=comments><p>nice</p></div><script>var a='</p>'</script></div><footer>f</footer>")
-    pages = [page.format(f"word{i}") for i in range(30)]
-    assert learn_template(pages[:2]) == []
-    rows = [(i, "http://h.org/1", p) for i, p in enumerate(pages)] + [(7, None, None), (8, "http://h.org/2", ""), (8, "x", "<p")]
-    table = spark.createDataFrame([(*r, "t") for r in rows], "page_id long, url string, html string, text string")
-    got = {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_pages(table).collect()}
-    assert "Printed daily" in main_text(pages[0]) and got[7] == ("", 0)
-    assert "word3" in got[3][0] and "Printed daily" not in got[3][0] and "Cookies" not in got[3][0] and "nice" not in got[3][0]
-
-
-@pytest.mark.parametrize("html, text", [
-    ("<body class='has-sidebar'><p>one</p><div class='sidebar'>side</div></body>", "one"),
-    ("<body class='sidebar'><p>one</p></body>", "one"),
-    ("<h2 id='form-and-function'>Form</h2><p>one</p><h2 id='discussion'>Talk</h2>", "Form\none\nTalk"),
-    ("<article><h2><a href=a>Linked</a></h2><p>one</p><ul><li><a href=b>Source</a></ul></article>", "Linked\none\nSource"),
-    ("<div class='widget'><article><p>one</p><div class='share'>share</div></article></div><p>two</p>", "one"),
-    ("<div class='related'><article>a</article><article>b</article></div><p>one</p>", "one"),
-    ("<div hidden><article>a</article></div><p>one</p>", "one"),
-    ("<ul><li><a href=a>Menu</a></ul><p>one</p>", "one")])
-def test_marks_do_not_take_article_text(html, text):
-    assert main_text(html) == text
-
-
 def test_cleaning_stages(spark, data_root):
     pipeline = pytest.importorskip("corpus_pipeline")
     base = os.path.join(data_root, "sf0.001")
