@@ -1,11 +1,13 @@
 """Phrases whose words occur together far more often than apart.
 
-Two passes over the texts, because most phrases are rare and only frequent ones matter:
+Most phrases are rare and only frequent ones matter, so the texts are read three times, and words leave a task
+only once for each frequent phrase:
 
 1. Every run of one to four words is hashed. Each part of the hash range gets a Misra-Gries summary, merged
    from the counts of all tasks. It may forget rare hashes, but none that occurs ``least`` times or more.
-2. A table of bits tells all tasks which hashes survived. Only their phrases are counted again, by their
-   words, and exactly.
+2. A table of bits tells all tasks which hashes survived. These are counted again, exactly, and one text that
+   holds the phrase is remembered for each.
+3. Those texts give the words of their phrases.
 
 Scores, the choice of the weakest cut and the removal of fragments are joins over the table of frequent phrases.
 """
@@ -13,6 +15,7 @@ Scores, the choice of the weakest cut and the removal of fragments are joins ove
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ BREAKS = byte_set((10, 13), *((ord(c), ord(c)) for c in ".,;:!?"))
 GAPS = byte_set((9, 9), (32, 32))
 # Summaries work on this many high bits of a hash; the table of survivors has one bit for each value of fewer.
 HASH_BITS, FILTER_BITS = 48, 27
-TASK_HASHES, TASK_PHRASES = 6_000_000, 400_000
+TASK_HASHES = 6_000_000
 PART_BYTES = 32 << 20
 CAPACITY = 1 << 20
 
@@ -64,17 +67,44 @@ def _salts(languages: pa.Array) -> np.ndarray:
     return mix(np.array([known[v] for v in values], np.uint64))
 
 
-def _packed(hashes: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted hashes as differences, byte plane by byte plane, then the counts in the same way; compressed."""
-    steps = np.diff(hashes, prepend=np.uint64(0))
-    planes = [np.ascontiguousarray(a.view(np.uint8).reshape(-1, 8).T).tobytes() for a in (steps, counts.astype(np.uint64))]
+def _packed(hashes: np.ndarray, *others: np.ndarray) -> bytes:
+    """Sorted hashes as differences, byte plane by byte plane, then other numbers in the same way; compressed."""
+    columns = (np.diff(hashes, prepend=np.uint64(0)), *(a.astype(np.uint64) for a in others))
+    planes = [np.ascontiguousarray(a.view(np.uint8).reshape(-1, 8).T).tobytes() for a in columns]
     return pa.Codec("zstd", compression_level=1).compress(b"".join(planes), asbytes=True)
 
 
-def _unpacked(data: bytes, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    raw = np.frombuffer(pa.Codec("zstd").decompress(data, rows * 16, asbytes=True), np.uint8).reshape(2, 8, rows)
-    steps, counts = (np.ascontiguousarray(a.T).view(np.uint64).ravel() for a in raw)
-    return np.cumsum(steps, dtype=np.uint64), counts
+def _unpacked(data: bytes, rows: int, columns: int = 2) -> tuple[np.ndarray, ...]:
+    raw = np.frombuffer(pa.Codec("zstd").decompress(data, rows * 8 * columns, asbytes=True), np.uint8).reshape(columns, 8, rows)
+    steps, *others = (np.ascontiguousarray(a.T).view(np.uint64).ravel() for a in raw)
+    return np.cumsum(steps, dtype=np.uint64), *others
+
+
+def _parts(part_bits: int, hash_bits: int, hashes: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
+    """Sorted hashes and their numbers, packed for each part of the hash range."""
+    edges = np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(hash_bits - part_bits)
+    cuts = [0, *np.searchsorted(hashes, edges), len(hashes)]
+    found = [(p, int(b - a), _packed(hashes[a:b], *(o[a:b] for o in others))) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary()))],
+                                      ["part", "size", "packed"])
+
+
+def _each_part(batches, columns: int = 2) -> Iterator[tuple[int, Iterator[tuple[np.ndarray, ...]]]]:
+    """For every part in a task: its number and its unpacked rows, joined to pieces of about ``CAPACITY`` hashes."""
+    def pieces(rows):
+        held, size = [], 0
+        for _, rows_in, packed in rows:
+            held.append(_unpacked(packed, rows_in, columns))
+            size += rows_in
+            if size > CAPACITY:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, size = [], 0
+        if held:
+            yield tuple(map(np.concatenate, zip(*held)))
+
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("part", "size", "packed"))))
+    for part, group in groupby(rows, key=lambda row: row[0]):
+        yield part, pieces(group)
 
 
 def _summed(hashes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -120,13 +150,6 @@ class Summary:
 
 def _count_hashes(part_bits: int):
     """Counts of the phrase hashes of a task, packed for each part of the hash range."""
-    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = _summed(np.concatenate(held))
-        cuts = np.searchsorted(hashes, np.arange((1 << part_bits) + 1, dtype=np.uint64) << np.uint64(HASH_BITS - part_bits))
-        found = [(p, int(b - a), _packed(hashes[a:b], counts[a:b])) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary()))],
-                                          ["part", "size", "packed"])
-
     def run(batches):
         held, size = [], 0
         for batch in batches:
@@ -137,10 +160,10 @@ def _count_hashes(part_bits: int):
                     held.append(value >> np.uint64(64 - HASH_BITS))
                     size += len(value)
                 if size > TASK_HASHES:
-                    yield rows(held)
+                    yield _parts(part_bits, HASH_BITS, *_summed(np.concatenate(held)))
                     held, size = [], 0
         if size:
-            yield rows(held)
+            yield _parts(part_bits, HASH_BITS, *_summed(np.concatenate(held)))
 
     return run
 
@@ -149,89 +172,120 @@ def _survivors(least: int, part_bits: int):
     """One slice of the table of bits for each part of the hash range; a task gets whole parts, one after the other."""
     slice_bits = FILTER_BITS - part_bits
 
-    def bits(part: int, summary: Summary) -> pa.RecordBatch:
-        table = np.zeros(1 << slice_bits, np.uint8)
-        table[((summary.frequent() >> np.uint64(HASH_BITS - FILTER_BITS)) & np.uint64((1 << slice_bits) - 1)).astype(np.int64)] = 1
-        return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([np.packbits(table).tobytes()], pa.binary())], ["part", "bits"])
-
     def run(batches):
-        part, summary, held, size = None, None, [], 0
-        for batch in batches:
-            for key, rows, packed in zip(*(batch.column(c).to_pylist() for c in ("part", "size", "packed"))):
-                if key != part or size > CAPACITY:
-                    if held:
-                        summary.merge(*map(np.concatenate, zip(*held)))
-                    if key != part:
-                        if part is not None:
-                            yield bits(part, summary)
-                        part, summary = key, Summary(least)
-                    held, size = [], 0
-                held.append(_unpacked(packed, rows))
-                size += rows
-        if held:
-            summary.merge(*map(np.concatenate, zip(*held)))
-            yield bits(part, summary)
+        for part, pieces in _each_part(batches):
+            summary = Summary(least)
+            for hashes, counts in pieces:
+                summary.merge(hashes, counts)
+            bits = np.zeros(1 << slice_bits, np.uint8)
+            bits[((summary.frequent() >> np.uint64(HASH_BITS - FILTER_BITS)) & np.uint64((1 << slice_bits) - 1)).astype(np.int64)] = 1
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["part", "bits"])
 
     return run
 
 
-def _count_phrases(table):
-    """Exact counts of the phrases of a task whose hashes survived, and of all its words (as the phrase NULL)."""
-    def rows(counts: dict, texts: dict) -> pa.RecordBatch:
-        langs, phrases = zip(*(texts[h] for h in counts))
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                           pa.array(counts.values(), pa.int64())], ["lang", "phrase", "n"])
+def _of_language(salts: np.ndarray) -> np.ndarray:
+    """The hashes that stand for all words of a language."""
+    return mix(salts ^ np.uint64(0x9FB21C651E98DF25))
+
 
+def _merged(hashes: np.ndarray, counts: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes in order, their total counts and the smallest text key of each."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, counts, texts = hashes[order], counts[order], texts[order]
+    new = np.flatnonzero(np.concatenate((np.ones(min(1, len(hashes)), bool), hashes[1:] != hashes[:-1])))
+    return (hashes[new], np.add.reduceat(counts, new), np.minimum.reduceat(texts, new)) if len(new) else (hashes, counts, texts)
+
+
+def _count_survivors(table, part_bits: int):
+    """Exact counts, in whole hashes, of the phrases of a task that survived and of all words; with the key of a text of each."""
     def run(batches):
         alive = np.frombuffer(table.value, np.uint8)
-        counts, texts = {}, {}
+        held, size = [], 0
         for batch in batches:
-            salts, langs = _salts(batch.column("lang")), batch.column("lang")
+            salts, keys = _salts(batch.column("lang")), batch.column("key").to_numpy().view(np.uint64)
             for block in text_blocks(batch.column("text")):
-                lowered, starts, ends, owner, hashes, pieces = _words(block)
-                raw = lowered.tobytes()
-                for text, n in zip(*np.unique(owner, return_counts=True)):
-                    lang = langs[block.first + int(text)].as_py()
-                    counts[lang] = counts.get(lang, 0) + int(n)
-                    texts[lang] = lang, None
-                for size, first, value in _phrases(hashes, pieces, salts[block.first + owner]):
+                _, _, _, owner, hashes, pieces = _words(block)
+                owner = block.first + owner
+                texts, words = np.unique(owner, return_counts=True)
+                found = [(_of_language(salts[texts]), words.astype(np.uint64), keys[texts])]
+                for _, first, value in _phrases(hashes, pieces, salts[owner]):
                     place = value >> np.uint64(64 - FILTER_BITS)
                     kept = (alive[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8)) & 128 > 0
-                    first, value = first[kept], value[kept]
-                    found, at, n = np.unique(value, return_index=True, return_counts=True)
-                    for h, word, times in zip(found.tolist(), first[at].tolist(), n.tolist()):
-                        if h in counts:
-                            counts[h] += times
-                        else:
-                            counts[h] = times
-                            texts[h] = (langs[block.first + int(owner[word])].as_py(),
-                                        b" ".join(raw[starts[w]:ends[w]] for w in range(word, word + size)))
-                if len(counts) > TASK_PHRASES:
-                    yield rows(counts, texts)
-                    counts, texts = {}, {}
-        if counts:
-            yield rows(counts, texts)
+                    found.append((value[kept], np.ones(np.count_nonzero(kept), np.uint64), keys[owner[first[kept]]]))
+                held.append(_merged(*map(np.concatenate, zip(*found))))
+                size += len(held[-1][0])
+                if size > TASK_HASHES // 2:
+                    yield _parts(part_bits, 64, *_merged(*map(np.concatenate, zip(*held))))
+                    held, size = [], 0
+        if size:
+            yield _parts(part_bits, 64, *_merged(*map(np.concatenate, zip(*held))))
 
     return run
 
 
+def _exact_counts(least: int):
+    """Hash, count and text key of every phrase that occurs ``least`` times or more."""
+    def run(batches):
+        for _, pieces in _each_part(batches, 3):
+            held = next(pieces)
+            for piece in pieces:
+                held = _merged(*map(np.concatenate, zip(held, piece)))
+            hashes, counts, texts = _merged(*held)
+            often = counts >= least
+            yield pa.RecordBatch.from_arrays([pa.array(a[often].view(np.int64)) for a in (hashes, counts, texts)], ["hash", "n", "key"])
+
+    return run
+
+
+def _name_phrases(batches):
+    """The words of the phrases that each text was remembered for."""
+    for batch in batches:
+        salts, langs, wanted = _salts(batch.column("lang")), batch.column("lang").to_pylist(), batch.column("found")
+        for block in text_blocks(batch.column("text")):
+            lowered, starts, ends, owner, hashes, pieces = _words(block)
+            raw, salt = lowered.tobytes(), salts[block.first + owner]
+            asked = np.concatenate([wanted[i].values.field("hash").to_numpy() for i in range(block.first, block.last)]).view(np.uint64)
+            spoken = {}
+            for size, first, value in _phrases(hashes, pieces, salt):
+                kept = np.isin(value, asked)
+                spoken |= {h: (w, size) for h, w in zip(value[kept].tolist(), first[kept].tolist())}
+            totals = set(_of_language(salts[block.first:block.last]).tolist())
+            out = []
+            for i in range(block.first, block.last):
+                for item in wanted[i].as_py():
+                    h = item["hash"] % (1 << 64)
+                    if h in totals:
+                        out.append((langs[i], None, item["n"]))
+                    else:
+                        word, size = spoken[h]
+                        out.append((langs[i], b" ".join(raw[starts[w]:ends[w]] for w in range(word, word + size)).decode(), item["n"]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.string(), pa.string(), pa.int64()))], ["lang", "phrase", "n"])
+
+
 def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """lang, phrase, n: exact counts of all phrases of one to four words that occur ``least`` times or more in a language.
 
     A phrase NULL stands for all words of the language. Only phrases within one piece between punctuation count.
     """
     spark = ready(docs.sparkSession)
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     part_bits = min(20, max(3, (size // PART_BYTES).bit_length()))
-    packed = texts.mapInArrow(_count_hashes(part_bits), "part long, size long, packed binary")
-    slices = (packed.repartition("part").sortWithinPartitions("part")
-              .mapInArrow(_survivors(least, part_bits), "part long, bits binary").collect())
-    table = np.zeros((1 << part_bits, 1 << FILTER_BITS - part_bits - 3), np.uint8)
-    for row in slices:
-        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    counted = texts.mapInArrow(_count_phrases(spark.sparkContext.broadcast(table.tobytes())), "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull())
+    packed = "part long, size long, packed binary"
+
+    def by_part(table):
+        return table.repartition("part").sortWithinPartitions("part")
+
+    bits = np.zeros((1 << part_bits, 1 << FILTER_BITS - part_bits - 3), np.uint8)
+    for row in by_part(texts.mapInArrow(_count_hashes(part_bits), packed)).mapInArrow(_survivors(least, part_bits), "part long, bits binary").collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    keyed = texts.select(F.xxhash64("lang", "text").alias("key"), "lang", "text")
+    counted = keyed.mapInArrow(_count_survivors(spark.sparkContext.broadcast(bits.tobytes()), part_bits), packed)
+    exact = by_part(counted).mapInArrow(_exact_counts(least), "hash long, n long, key long")
+    wanted = exact.groupBy("key").agg(F.collect_list(F.struct("hash", "n")).alias("found"))
+    return (keyed.dropDuplicates(["key"]).join(wanted, "key").select("lang", "text", "found")
+            .mapInArrow(_name_phrases, "lang string, phrase string, n long"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
