@@ -213,8 +213,8 @@ def learn_templates(source: DataFrame) -> DataFrame:
 
     Pages with the same longest text count once: copies of one article do not make it a template.
     """
-    texts = source.mapInArrow(_places, "host string, place long, text long, page long")
-    counts = texts.distinct().groupBy("host", "place", "text").agg(F.count("*").alias("n"))
+    texts = source.mapInArrow(_places, "host string, place long, text long, page long").distinct().checkpoint()
+    counts = texts.groupBy("host", "place", "text").agg(F.count("*").alias("n"))
     pages = texts.select("host", "place", "page").distinct().groupBy("host", "place").agg(F.count("*").alias("pages"))
     same = counts.where(F.col("n") >= LEAST_PAGES).join(pages, ["host", "place"]).where("n * 2 > pages")
     return same.groupBy("host").agg(F.collect_list("text").alias("template"))
