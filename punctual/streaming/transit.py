@@ -1,7 +1,8 @@
-"""Streaming transit jobs over landed feed entities.
+"""Streaming transit jobs over landed feed entities and raw archives.
 
-Repeated deliveries of an entity are dropped by its key, however late they come.
-Static trips and routes are joined per micro-batch (stream-static joins).
+An entity that is delivered again changes nothing, however late it comes: every batch is compared with what the
+stored table holds for the batch's own service dates. The streams keep no state in memory, so they can run for
+years, and files may be read in any order.
 """
 
 from __future__ import annotations
@@ -20,26 +21,33 @@ from punctual.plans.frames import static_trips
 from punctual.session import dataset_dir
 from punctual.sources.archives import archive_date, decode_members, scan_archive_members
 from punctual.streaming.common import run_until_caught_up, stream_table
-from punctual.versions import last_commit, read_version, write_version
+from punctual.versions import add_to_version, last_commit, read_version, write_version
 
 STREAM_COLUMNS = ["snapshot_file", "entity_pos", "stop_index", "service_date", "trip_id",
                   "direction_id", "stop_sequence", "arrival_delay", "departure_delay",
                   "timestamp_rounded", "hour"]
 
 
-def _stream_rows(spark, base_dir, entities: DataFrame, lines) -> DataFrame:
-    """Stop rows of the lines, or of all lines; an entity delivered again yields none.
+def _new_entities(entities: DataFrame, trips: DataFrame, table: str) -> DataFrame:
+    """The batch's trip updates of ``trips``, each once, without those that the table has from earlier batches."""
+    spark = entities.sparkSession
+    fresh = trip_updates(entities).join(trips, ["service_date", "trip_id"], "inner").dropDuplicates(ENTITY_KEY)
+    if last_commit(spark, table) is None:
+        return fresh
+    dates = [r[0] for r in fresh.select("service_date").distinct().collect()]
+    known = read_version(spark, table).where(F.col("service_date").isin(dates)).select(*ENTITY_KEY).distinct()
+    return fresh.join(known, ENTITY_KEY, "left_anti")
 
-    Only entities of the wanted lines enter the de-duplication state, one small key each. They stay there: files may
-    be read in any order after a copy or a backfill, so no landing time can tell that a repeat will not come.
-    """
+
+def _line_trips(spark: SparkSession, base_dir: str, lines: list[str] | None) -> DataFrame:
     trips = static_trips(spark, base_dir)
     trips = trips if lines is None else line_trips(trips, lines)
-    trips = trips.where(F.col("route_short_name").isNotNull()).select(
-        "service_date", "trip_id", "direction_id", "route_short_name")
-    kept = trip_updates(entities).join(trips, ["service_date", "trip_id"], "inner").dropDuplicates(ENTITY_KEY)
-    return stop_delay_rows(kept, ENTITY_KEY + ["header_timestamp", "service_date", "route_short_name",
-                                              "trip_id", "direction_id"])
+    return trips.where(F.col("route_short_name").isNotNull()).select("service_date", "trip_id", "direction_id", "route_short_name")
+
+
+def _run_batches(spark, base_dir, max_files_per_trigger, checkpoint, write_batch) -> None:
+    entities = stream_table(spark, base_dir, "feed_entities", max_files_per_trigger)
+    run_until_caught_up(entities.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
 def stream_line_delays(spark: SparkSession, base_dir: str, lines=None,
@@ -49,14 +57,14 @@ def stream_line_delays(spark: SparkSession, base_dir: str, lines=None,
     lines = [DEFAULT_LINE] if lines is None else list(lines)
     root = dataset_dir(spark, base_dir, "streams", "line_delays", "_".join(lines))
     target = target or f"{root}/table"
-    checkpoint = checkpoint or f"{root}/checkpoint"
-    rows = _stream_rows(spark, base_dir,
-                        stream_table(spark, base_dir, "feed_entities", max_files_per_trigger), lines)
-    writer = (rows.select(*STREAM_COLUMNS).writeStream.format("parquet").outputMode("append")
-              .partitionBy("service_date").option("checkpointLocation", checkpoint)
-              .option("path", target))
-    run_until_caught_up(writer)
-    return spark.read.parquet(target).select(*STREAM_COLUMNS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = _new_entities(batch, _line_trips(spark, base_dir, lines), target)
+        rows = stop_delay_rows(kept, ENTITY_KEY + ["service_date", "trip_id", "direction_id"])
+        add_to_version(rows.select(*STREAM_COLUMNS), target, "service_date")
+
+    _run_batches(spark, base_dir, max_files_per_trigger, checkpoint or f"{root}/checkpoint", write_batch)
+    return read_version(spark, target)
 
 
 def stream_hourly_line_delays(spark: SparkSession, base_dir: str,
@@ -64,40 +72,30 @@ def stream_hourly_line_delays(spark: SparkSession, base_dir: str,
                               checkpoint: str | None = None) -> DataFrame:
     """Per line and rounded hour: departures, late departures and mean delay, kept up to date.
 
-    Updates are appended per micro-batch to a changelog (one folder per batch,
-    rewritten on replay); the current table is the latest update of each key.
-    Late rows change their hour like any others.
+    One narrow row per entity is stored by service date. The totals of the dates that a batch touches are then
+    counted anew, so a batch that stopped half-way is made good by its next attempt.
     """
-    root = dataset_dir(spark, base_dir, "streams", "hourly_line_delays")
-    target = target or f"{root}/changelog"
-    checkpoint = checkpoint or f"{root}/checkpoint"
-    rows = _stream_rows(spark, base_dir,
-                        stream_table(spark, base_dir, "feed_entities", max_files_per_trigger), None)
-    rows = rows.where(F.col("departure_delay").isNotNull() & F.col("timestamp_rounded").isNotNull())
-    agg = (rows.groupBy("route_short_name", "timestamp_rounded")
-           .agg(F.count(F.lit(1)).alias("n_rows"),
-                F.count_if(F.col("departure_delay") > 0).alias("n_late"),
-                F.sum(F.col("departure_delay").cast("long")).alias("sum_delay")))
+    root = target or dataset_dir(spark, base_dir, "streams", "hourly_line_delays")
+    parts, totals = f"{root}/entities", f"{root}/hours"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+        trips = _line_trips(spark, base_dir, None)
+        rows = stop_delay_rows(_new_entities(batch, trips, parts), [*ENTITY_KEY, "service_date", "route_short_name"])
+        rows = rows.where("departure_delay is not null and timestamp_rounded is not null")
+        add_to_version(rows.groupBy(*ENTITY_KEY, "service_date", "route_short_name", "timestamp_rounded").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("departure_delay") > 0).alias("n_late"),
+            F.sum(F.col("departure_delay").cast("long")).alias("sum_delay")), parts, "service_date")
+        dates = trip_updates(batch).select("service_date").distinct()
+        touched = read_version(spark, parts).where(F.col("service_date").isin([r[0] for r in dates.collect()]))
+        write_version(_hour_sums(touched, "service_date"), totals, "service_date", processed=dates)
 
-    writer = (agg.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    run_until_caught_up(writer)
-    return current_hourly(spark, target)
+    _run_batches(spark, base_dir, max_files_per_trigger, checkpoint or f"{root}/checkpoint", write_batch)
+    sums = _hour_sums(read_version(spark, totals))
+    return sums.select("route_short_name", "timestamp_rounded", "n_rows", "n_late", (F.col("sum_delay") / F.col("n_rows")).alias("mean_delay_s"))
 
 
-def current_hourly(spark: SparkSession, changelog: str) -> DataFrame:
-    """The latest update of each (line, hour) in the changelog."""
-    log = spark.read.parquet(changelog)
-    latest = log.groupBy("route_short_name", "timestamp_rounded").agg(
-        F.max_by(F.struct("n_rows", "n_late", "sum_delay"), F.col("batch_id")).alias("v"))
-    return latest.select("route_short_name", "timestamp_rounded",
-                         F.col("v.n_rows").cast("bigint").alias("n_rows"),
-                         F.col("v.n_late").cast("bigint").alias("n_late"),
-                         (F.col("v.sum_delay") / F.col("v.n_rows")).alias("mean_delay_s"))
+def _hour_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys, "route_short_name", "timestamp_rounded").agg(*(F.sum(c).alias(c) for c in ("n_rows", "n_late", "sum_delay")))
 
 
 def transit_live_snapshot(spark: SparkSession, base_dir: str, lines=None, k: int = 3, seed: int = 42,
@@ -113,7 +111,6 @@ def transit_live_snapshot(spark: SparkSession, base_dir: str, lines=None, k: int
     root = target or dataset_dir(spark, base_dir, "streams", "live_snapshot", "_".join(lines))
     checkpoint = checkpoint or dataset_dir(spark, base_dir, "streams", "live_snapshot_checkpoint",
                                            "_".join(lines))
-    entities = stream_table(spark, base_dir, "feed_entities", max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         newest = batch.agg(F.max("header_timestamp")).first()[0]
@@ -129,8 +126,7 @@ def transit_live_snapshot(spark: SparkSession, base_dir: str, lines=None, k: int
         rows = candidate_stop_rows(read_version(spark, f"{root}/entities"), static_trips(spark, base_dir), lines)
         write_version(T.cap_stop_rows(rows, k, seed).select(*T.STAGED_COLUMNS), f"{root}/table", note={"entities": held.number})
 
-    writer = entities.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    run_until_caught_up(writer)
+    _run_batches(spark, base_dir, max_files_per_trigger, checkpoint, write_batch)
     return live_table(spark, root)
 
 
