@@ -27,20 +27,34 @@ def class_balance_weight(df: DataFrame, label: str = "label") -> DataFrame:
     return df.withColumn("weight", expr)
 
 
-def classifiers(seed: int = 42) -> dict:
+# Default depth of the forests' trees. Every level is a pass over the rows: 100 trees of depth 30, the most that MLlib
+# allows, took over 200 s for 10,000 rows.
+FOREST_DEPTH = 8
+
+
+def _kept(result: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Compute a small result now, and release the tables that were cached for it."""
+    rows = result.collect()
+    for table in cached:
+        table.unpersist()
+    return result.sparkSession.createDataFrame(rows, result.schema)
+
+
+def classifiers(seed: int = 42, forest_depth: int = FOREST_DEPTH) -> dict:
     return {
         "logistic": LogisticRegression(maxIter=1000, weightCol="weight", labelCol="label"),
-        "forest": RandomForestClassifier(numTrees=100, maxDepth=FOREST_DEPTH, seed=seed, labelCol="label"),
+        "forest": RandomForestClassifier(numTrees=100, maxDepth=forest_depth, seed=seed, labelCol="label"),
         "boosted": GBTClassifier(seed=seed, labelCol="label"),
     }
 
 
-def classifier_eval(train: DataFrame, test: DataFrame, features: list[str], seed: int = 42) -> DataFrame:
+def classifier_eval(train: DataFrame, test: DataFrame, features: list[str], seed: int = 42,
+                    forest_depth: int = FOREST_DEPTH) -> DataFrame:
     """Fit each classifier, pick its F1-best cut-off on the test scores, report the confusion."""
     tr = class_balance_weight(assemble(train, features)).cache()
     te = assemble(test, features).cache()
     scored = None
-    for name, est in classifiers(seed).items():
+    for name, est in classifiers(seed, forest_depth).items():
         model = est.fit(tr)
         s = model.transform(te).select(F.lit(name).alias("model"), "label",
                                        vector_to_array("probability")[1].alias("score"))
@@ -48,39 +62,35 @@ def classifier_eval(train: DataFrame, test: DataFrame, features: list[str], seed
     scored = scored.cache()
     best = best_f1_threshold(scored, ["model"])
     out = confusion_at(scored.join(best, "model"), ["model", "threshold"])
-    return out.select("model", "threshold", "n_test", "tp", "fp", "tn", "fn", "precision", "recall",
-                      "f1")
-
-
-# Depth of the forests' trees. The library's default of 5 would cut off most leaves that the row minimum allows.
-FOREST_DEPTH = 8
+    return _kept(out.select("model", "threshold", "n_test", "tp", "fp", "tn", "fn", "precision", "recall", "f1"), tr, te, scored)
 
 
-def regressors(n_train: int, label_deviation: float, seed: int = 42) -> dict:
+def regressors(n_train: int, label_deviation: float, seed: int = 42, forest_depth: int = FOREST_DEPTH) -> dict:
     """The compared regressors. The ridge penalty is 1 on the summed squared errors, which the library states per row
     and in units of the label's deviation."""
     return {
         "ridge": LinearRegression(regParam=label_deviation / max(n_train, 1), elasticNetParam=0.0, standardization=False,
                                   labelCol="label"),
-        "forest": RandomForestRegressor(numTrees=500, minInstancesPerNode=5, maxDepth=FOREST_DEPTH, seed=seed,
+        "forest": RandomForestRegressor(numTrees=500, minInstancesPerNode=5, maxDepth=forest_depth, seed=seed,
                                         labelCol="label"),
         "boosted": GBTRegressor(maxIter=300, maxDepth=3, stepSize=0.05, seed=seed, labelCol="label"),
     }
 
 
-def regressor_eval(train: DataFrame, test: DataFrame, features: list[str], seed: int = 42) -> DataFrame:
+def regressor_eval(train: DataFrame, test: DataFrame, features: list[str], seed: int = 42,
+                   forest_depth: int = FOREST_DEPTH) -> DataFrame:
     tr = assemble(train, features).cache()
     te = assemble(test, features).cache()
     n_train, deviation = tr.agg(F.count(F.lit(1)), F.coalesce(F.stddev_samp("label"), F.lit(0.0))).first()
     n_test = te.count()
     out = None
-    for name, est in regressors(n_train, deviation, seed).items():
+    for name, est in regressors(n_train, deviation, seed, forest_depth).items():
         pred = est.fit(tr).transform(te).select(F.lit(name).alias("model"), F.col("label").alias("y"),
                                                 F.col("prediction").alias("p"))
         m = regression_metrics(pred, ["model"])
         out = m if out is None else out.unionByName(m)
-    return out.select("model", F.lit(n_train).cast("bigint").alias("n_train"),
-                      F.lit(n_test).cast("bigint").alias("n_test"), "mae", "rmse", "r2")
+    return _kept(out.select("model", F.lit(n_train).cast("bigint").alias("n_train"),
+                            F.lit(n_test).cast("bigint").alias("n_test"), "mae", "rmse", "r2"), tr, te)
 
 
 def logistic_coefficients(train: DataFrame, features: list[str], top: int = 15) -> DataFrame:

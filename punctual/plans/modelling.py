@@ -9,6 +9,7 @@ from punctual.config import DEFAULT_LINE, QUANTILE_MODELS
 from punctual.operators import features as FE
 from punctual.operators import splits as S
 from punctual.operators.metrics import quantile_metrics
+from punctual.operators.mllib_models import FOREST_DEPTH, classifier_eval, logistic_coefficients, regressor_eval
 from punctual.operators.observations import ROW_KEY
 from punctual.operators.sampling import exact_sample_per_group as _exact_sample
 from punctual.operators.sampling import sample_rows as _sample_rows
@@ -129,44 +130,41 @@ def _encoded(spark, base_dir, line, split_rows: DataFrame, label: F.Column) -> t
 
 
 def delay_classifier_eval(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
-                          seed: int = 42) -> DataFrame:
+                          seed: int = 42, forest_depth: int = FOREST_DEPTH) -> DataFrame:
     """Late-or-not classifiers at their F1-best cut-off: confusion counts, precision, recall, F1."""
-    from punctual.operators.mllib_models import classifier_eval
     split = random_split(spark, base_dir, line, seed).select(*ROW_KEY, "split")
     wide, feats = _encoded(spark, base_dir, line, split,
                            (F.col("departure_delay") > 0.1).cast("double"))
     train = wide.where(F.col("split") == "train")
     test = wide.where(F.col("split") == "test")
-    return classifier_eval(train, test, feats, seed)
+    return classifier_eval(train, test, feats, seed, forest_depth)
 
 
-def _regressors(spark, base_dir, line, seed, late_only: bool) -> DataFrame:
-    from punctual.operators.mllib_models import regressor_eval
+def _regressors(spark, base_dir, line, seed, forest_depth: int, late_only: bool) -> DataFrame:
     rows = _departures(spark, base_dir, line)
     if late_only:
         rows = rows.where(F.col("departure_delay") > 0)
     split = S.seeded_random_split(rows.select(*ROW_KEY), seed).select(*ROW_KEY, "split")
     wide, feats = _encoded(spark, base_dir, line, split, F.col("departure_delay").cast("double"))
     return regressor_eval(wide.where(F.col("split") == "train"), wide.where(F.col("split") == "test"),
-                          feats, seed)
+                          feats, seed, forest_depth)
 
 
 def fit_late_only_regressors(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
-                             seed: int = 42) -> DataFrame:
+                             seed: int = 42, forest_depth: int = FOREST_DEPTH) -> DataFrame:
     """Second stage: ridge, forest and boosted regressors of delay size on late departures only."""
-    return _regressors(spark, base_dir, line, seed, late_only=True)
+    return _regressors(spark, base_dir, line, seed, forest_depth, late_only=True)
 
 
 def fit_mean_regressors(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
-                        seed: int = 42) -> DataFrame:
+                        seed: int = 42, forest_depth: int = FOREST_DEPTH) -> DataFrame:
     """The same regressors on all departures with the unclipped delay."""
-    return _regressors(spark, base_dir, line, seed, late_only=False)
+    return _regressors(spark, base_dir, line, seed, forest_depth, late_only=False)
 
 
 def delay_classifier_coefficients(spark: SparkSession, base_dir: str, line: str = DEFAULT_LINE,
                                   seed: int = 42, top: int = 15) -> DataFrame:
     """The late-or-not logistic model's strongest signed coefficients, on the random split's train rows."""
-    from punctual.operators.mllib_models import logistic_coefficients
     split = random_split(spark, base_dir, line, seed).select(*ROW_KEY, "split")
     wide, feats = _encoded(spark, base_dir, line, split,
                            (F.col("departure_delay") > 0.1).cast("double"))

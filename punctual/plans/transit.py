@@ -10,14 +10,14 @@ from punctual.functions.keys import trim_key
 from punctual.functions.timecols import round_to_hour
 from punctual.operators import transit_etl as T
 from punctual.operators.feed import distinct_entities, trip_updates, wide_stop_rows
-from punctual.operators.observations import candidate_stop_rows
+from punctual.operators.observations import ROW_KEY, candidate_stop_rows
 from punctual.operators.sampling import cap_per_group
 from punctual.operators.static_lookup import current_routes, current_stops
 from punctual.plans.frames import static_trips
 from punctual.session import dataset_dir
 from punctual.sinks import replace_table, write_partitions
 from punctual.tables import read_table
-from punctual.versions import read_version
+from punctual.versions import last_commit, read_version
 
 
 CANCELLED = 3  # schedule_relationship of a cancelled trip
@@ -51,12 +51,24 @@ def stage_line_delays(spark: SparkSession, base_dir: str, lines=None, k: int = 3
     Rerunning replaces only the service dates of the feed, those without rows included.
     Returns the staged table as written.
     """
-    target = target or dataset_dir(spark, base_dir, "stg_transport", "_".join(_lines(lines)))
-    staged = staged_line_delays(spark, base_dir, lines, k, seed).select(*T.STAGED_COLUMNS)
+    target = target or _staged_path(spark, base_dir, lines)
+    staged = staged_line_delays(spark, base_dir, lines, k, seed).select(*T.STAGED_COLUMNS, *ROW_KEY)
     write_partitions(staged, target, "service_date", processed=_feed_dates(spark, base_dir))
     return read_version(spark, target).select(*T.STAGED_COLUMNS)
 
 
+def _staged_path(spark: SparkSession, base_dir: str, lines=None) -> str:
+    return dataset_dir(spark, base_dir, "stg_transport", "_".join(_lines(lines)))
+
+
+def stored_line_delays(spark: SparkSession, base_dir: str, lines=None) -> DataFrame:
+    """The staged table of the lines with each row's key, for training; it is staged first if it never was."""
+    path = _staged_path(spark, base_dir, lines)
+    if last_commit(spark, path) is None:
+        stage_line_delays(spark, base_dir, lines)
+    return read_version(spark, path)
+
+
 def first_per_group(spark: SparkSession, base_dir: str, lines=None, k: int = 3) -> DataFrame:
     """The first k candidates per (service_date, hour, direction, stop) in arrival order."""
     cand = stage_candidates(spark, base_dir, lines)
