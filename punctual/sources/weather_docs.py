@@ -7,7 +7,7 @@ arrays differ is rejected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,15 +49,20 @@ DOCUMENT_SCHEMA = T.StructType([
 ])
 
 
+def _conformed(held: T.StructType, field: T.StructField, path: str) -> Column:
+    """One field of the explicit schema, found by its name at every level; NULL where the input lacks it."""
+    if field.name not in held.names:
+        return F.lit(None).cast(field.dataType).alias(field.name)
+    value = F.col(f"{path}{field.name}")
+    if isinstance(field.dataType, T.StructType):
+        inner = [_conformed(held[field.name].dataType, f, f"{path}{field.name}.") for f in field.dataType]
+        return F.when(value.isNotNull(), F.struct(*inner)).alias(field.name)
+    return value.cast(field.dataType).alias(field.name)
+
+
 def conform_documents(docs: DataFrame) -> DataFrame:
-    """Cast documents to the explicit schema (fields absent from the input become NULL)."""
-    cols = []
-    for field in DOCUMENT_SCHEMA.fields:
-        if field.name in docs.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return docs.select(*cols)
+    """Cast documents to the explicit schema, whatever the order of their fields."""
+    return docs.select(*(_conformed(docs.schema, field, "") for field in DOCUMENT_SCHEMA))
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ import zoneinfo
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from punctual.sources.weather_docs import conform_documents
 from punctual.plans import serving, weather
 
 TZ = zoneinfo.ZoneInfo("Europe/Stockholm")
@@ -172,3 +174,13 @@ def test_forecast_freshest_document_wins(spark, small_dir):
                 best[utc] = (key, doc["hourly"]["temperature_2m"][i])
     assert set(rows) == set(best)
     assert all(rows[k].temperature_2m == v[1] for k, v in best.items())
+
+
+def test_measures_are_found_by_name(spark, small_dir):
+    """Documents whose measures come in another order, or lack one, keep every value in its place."""
+    docs = spark.read.parquet(f"{small_dir}/weather_payloads.parquet")
+    names = [f.name for f in docs.schema["hourly"].dataType if f.name != "uv_index"]
+    turned = docs.withColumn("hourly", F.struct(*(F.col(f"hourly.{n}").alias(n) for n in reversed(names))))
+    got, want = (conform_documents(d).select("payload_id", *(f"hourly.{n}" for n in names)).orderBy("payload_id", "fetched_at").collect() for d in (turned, docs))
+    assert got == want
+    assert conform_documents(turned).where("hourly.uv_index is not null").count() == 0
