@@ -17,6 +17,8 @@ from punctual.llm.tables import corpus_table
 SPAN, GRAM = 13, 5
 # Benchmark hashes up to this number travel to every task (8 bytes each); more of them are shuffled.
 BROADCAST_ROWS = 1_000_000
+# Windows hold their words, so fewer of them are sent to every task.
+BROADCAST_WINDOWS = 500_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -72,6 +74,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
         "item", "n", F.explode(F.expr("transform(sequence(1, size(words) - n + 1), "
                                       "i -> concat_ws(' ', slice(words, i, n)))")).alias("window"))
     windows = windows.groupBy("n", "window").agg(F.collect_set("item").alias("items"))
+    few_windows = windows.count() <= BROADCAST_WINDOWS
     # An item yields hashes only for the span length that applies to it.
     own = item_words.withColumn("n", F.least(F.size("words"), F.lit(span)))
     known = None
@@ -94,7 +97,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
                       f"sequence(greatest(1, p - {reach}), greatest(1, least(p, size(words) - {n - 1})))))), "
                       f"s -> struct(s as at, {n} as n, concat_ws(' ', slice(words, s, {n})) as window))")
     hits = (again.select("row_key", F.explode(F.expr(f"concat({', '.join(starts)})")).alias("s"))
-            .select("row_key", "s.*").join(F.broadcast(windows) if small else windows, ["n", "window"])
+            .select("row_key", "s.*").join(F.broadcast(windows) if few_windows else windows, ["n", "window"])
             .groupBy("row_key").agg(
                 F.array_sort(F.collect_set(F.struct("at", "n"))).alias("spans"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")))

@@ -91,11 +91,16 @@ def packed_signatures(rows: np.ndarray, length: int) -> np.ndarray:
 
 
 def _sign(length: int):
+    """Signs every text; one without words has neither node nor signature."""
     def run(batches):
         for batch in batches:
             for block in text_blocks(batch.column("__text")):
                 shingles, cuts = block_shingles(block)
-                filled = np.flatnonzero(np.diff(cuts) > 0)
+                filled, silent = np.flatnonzero(np.diff(cuts) > 0), np.flatnonzero(np.diff(cuts) == 0)
+                if len(silent):
+                    yield pa.RecordBatch.from_arrays([batch.column("__id").take(pa.array(silent + block.first)),
+                                                      pa.nulls(len(silent), pa.int64()), pa.nulls(len(silent), pa.binary())],
+                                                     ["id", "node", "signature"])
                 if not len(filled):
                     continue
                 rows = packed_signatures(signatures(shingles, cuts), length)
@@ -221,14 +226,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     Returns one row per row of ``docs``: the key, class_id (the smallest key of all documents connected by
     links) and n_links (how many other documents are that similar to this one, copies included). Texts without
-    words, NULL ones too, are linked to nothing. Rows with a NULL key are left out.
+    words, NULL ones too, are linked to nothing. Rows that repeat a key stay rows of their own. Rows with a NULL key
+    are left out.
     """
     shared_dir(docs.sparkSession)
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("__id"), F.col(text).alias("__text"))
     kind = docs.schema["__id"].dataType.simpleString()
     length = prefix_length(similarity=similarity, recall=recall)
     signed = docs.mapInArrow(_sign(length), f"id {kind}, node long, signature binary").checkpoint()
-    classes = signed.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
+    classes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
                                          F.max("signature").alias("signature"))
     # Signatures of similar pairs agree in at least this share of values, but for four standard deviations.
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / (TREES * DEPTH))
@@ -256,7 +262,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     first = nodes.groupBy("root").agg(F.min("id").alias("class_id"))
     nodes = nodes.join(first, "root").select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     found = signed.select("id", "node").join(nodes, "node").select("id", "class_id", "n_links")
-    silent = docs.select(F.col("__id").alias("id")).join(signed.select("id"), "id", "left_anti")
+    silent = signed.where("node is null")
     return found.union(silent.select("id", "id", F.lit(0).cast("long"))).withColumnRenamed("id", key)
 
 

@@ -137,7 +137,7 @@ def repeated_starts(texts: DataFrame, span: int = SPAN) -> DataFrame:
     return found
 
 
-def _cut(span: int, keep: tuple[str, ...]):
+def _cut(span: int, keep: tuple[str, ...], whole_characters: bool):
     def run(batches):
         for batch in batches:
             removed, spans, kept, sizes = [], [], [], []
@@ -153,6 +153,9 @@ def _cut(span: int, keep: tuple[str, ...]):
                         gone += max(0, stop - at)
                     at = max(at, stop)
                 pieces.append(data[at:])
+                if whole_characters and gone:
+                    # Only the bytes beside a cut can be part of a broken character.
+                    pieces = [piece.decode("utf-8", "ignore").encode() for piece in pieces]
                 removed.append(gone), spans.append(left), kept.append(b"".join(pieces)), sizes.append(len(data))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
@@ -161,19 +164,20 @@ def _cut(span: int, keep: tuple[str, ...]):
     return run
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), span: int = SPAN) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), span: int = SPAN,
+                   whole_characters: bool = False) -> DataFrame:
     """Cut every byte that belongs to a string of ``span`` bytes which also starts anywhere else.
 
     All copies go, overlapping strings count, and what is left is not judged again. Adds to ``keep``: n_bytes,
     n_removed, n_spans (maximal removed runs) and kept (the remaining bytes). A NULL text is empty; rows that are
-    equal in text are copies of each other.
+    equal in text are copies of each other. With ``whole_characters``, kept also loses what a cut leaves of a character.
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(*keep, F.xxhash64(*keep, text).alias("__row"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
     spots = (repeated_starts(texts.select(F.col("__row").alias("row"), "data"), span).groupBy(F.col("row").alias("__row"))
              .agg(F.array_sort(F.collect_set("spot")).alias("spots")))
     joined = squeezed(texts, (*keep, "__row"), "data").join(spots, "__row", "left").select(*keep, "data", "spots")
-    return joined.mapInArrow(_cut(span, keep), with_columns_of(
+    return joined.mapInArrow(_cut(span, keep, whole_characters), with_columns_of(
         docs, keep, "n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

@@ -10,6 +10,7 @@ the best-ranked pair of neighbours until none is left.
 
 from __future__ import annotations
 
+import heapq
 import os
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from punctual.llm.textbytes import SpanHasher, owners, text_blocks
 
 BLOCK_BYTES = 4 << 20
 MODEL_FILE = "piece_bpe_32k.model"
+# Words of more characters are merged one by one through a heap, as rounds over whole words would take quadratic time.
+LONG_WORD = 256
 _SPACE = ord(" ")
 
 
@@ -75,6 +78,55 @@ def _match(table: PieceTable, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.where(found, table.ids[at], -1), np.where(found, table.scores[at], -np.inf)
 
 
+def piece_scores(table: PieceTable) -> dict[bytes, float]:
+    """The score of every piece that text can match, by its bytes."""
+    data, cuts = table.data.tobytes(), table.offsets.tolist()
+    return {data[cuts[i]:cuts[i + 1]]: score for i, score in zip(table.ids.tolist(), table.scores.tolist())}
+
+
+def merge_long_word(scores: dict[bytes, float], data: bytes, edges: list[int]) -> list[int]:
+    """Merge the characters between ``edges`` of one word, best piece first and leftmost among equals: the edges left.
+
+    A heap holds the pairs of neighbours, so the time grows with n log n for n characters.
+    """
+    last = len(edges) - 1
+    before, after = list(range(-1, last)), list(range(1, last + 2))
+    heap = []
+
+    def offer(left: int) -> None:
+        right = after[left]
+        if right < last:
+            score = scores.get(data[edges[left]:edges[after[right]]])
+            if score is not None:
+                heapq.heappush(heap, (-score, left, after[right]))
+
+    for left in range(last - 1):
+        offer(left)
+    gone = bytearray(last + 1)
+    while heap:
+        _, left, stop = heapq.heappop(heap)
+        right = after[left]
+        # The entry is out of date if its first part was merged away, or either part has grown.
+        if gone[left] or right >= last or after[right] != stop:
+            continue
+        gone[right] = 1
+        after[left], before[stop] = stop, left
+        offer(left)
+        if left:
+            offer(before[left])
+    return [edge for edge, merged in zip(edges, gone) if not merged]
+
+
+def _merge_long_words(scores: dict[bytes, float], data: np.ndarray, start: np.ndarray, end: np.ndarray, word: np.ndarray):
+    """Merge each word through a heap: its start, end and word, one word after the other."""
+    cuts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1], [True])))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        low = int(start[a])
+        text = data[low:int(end[b - 1])].tobytes()
+        edges = np.array(merge_long_word(scores, text, [*(start[a:b] - low).tolist(), len(text)])) + low
+        yield edges[:-1], edges[1:], np.full(len(edges) - 1, word[a])
+
+
 def fold_merges(table: PieceTable, hashes: SpanHasher, start: np.ndarray, end: np.ndarray, word: np.ndarray):
     """Merge neighbours, best piece first and leftmost among equals, in all words at once: start, end, word."""
     done = []
@@ -144,7 +196,7 @@ def _ragged(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def encode_texts(column: pa.Array, table: PieceTable) -> pa.ListArray:
     """Piece ids of every text; each text has the leading space that the model expects."""
-    out, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    out, counts, scores = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], None
     for block in text_blocks(column, BLOCK_BYTES):
         data, hashes = block.data, SpanHasher(block.data)
         # A word is a run of spaces with the characters up to the next space; no piece goes on past one.
@@ -166,7 +218,17 @@ def encode_texts(column: pa.Array, table: PieceTable) -> pa.ListArray:
         last = np.append(word[1:] != word[:-1], True) if len(word) else np.zeros(0, bool)
         end = np.append(start[1:], 0) if len(start) else start.copy()
         end[last] = word_end[one]
-        start, end, word = (fold_merges if table.merges else fold_best_path)(table, hashes, start, end, word)
+        if table.merges:
+            long = np.bincount(word)[word] > LONG_WORD if len(word) else np.zeros(0, bool)
+            parts = [fold_merges(table, hashes, start[~long], end[~long], word[~long])]
+            if long.any():
+                scores = scores or piece_scores(table)
+                parts += _merge_long_words(scores, data, start[long], end[long], word[long])
+            start, end, word = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(word, kind="stable")
+            start, end, word = start[order], end[order], word[order]
+        else:
+            start, end, word = fold_best_path(table, hashes, start, end, word)
         ids = _match(table, hashes(start, end))[0]
         spelled = np.where(ids < 0, end - start, 1)
         place = _ragged(start, spelled)

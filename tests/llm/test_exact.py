@@ -56,6 +56,8 @@ def test_pieces_equal_the_library_and_decode(data_root):
     table, library = load_pieces(path), SentencePieceProcessor(model_file=path)
     texts = [t or "" for t in pq.read_table(f"{data_root}/sf0.01/documents.parquet").column("text").to_pylist()]
     texts += ["", " ", "  a  b ", "\n\nx\t y", "😀 né\0z", "<s> </s> <0x41>", "y" * 3000]
+    # Long words without a space, as in Chinese or Thai texts.
+    texts += ["".join(random.Random(n).choices(letters, k=n)) + " end" for letters in ("etaoinshr", "的是不了人我在有", "กขคงจ") for n in (257, 50_000)]
     ids = encode_texts(pa.array([" " + t if t else None for t in texts]), table)
     assert ids.to_pylist() == library.encode(texts, num_threads=1)
     assert decode_ids(ids, table).to_pylist() == texts

@@ -77,6 +77,11 @@ def test_pairs_at_exactly_the_wanted_similarity_are_linked(spark, common):
     assert run(spark, rows) == brute_force(rows) == [(1, 1, 1), (2, 1, 1)]
 
 
+def test_repeated_ids_keep_a_row_each(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    assert run(spark, [(1, a), (1, ""), (2, a), (2, b)]) == [(1, 1, 0), (1, 1, 1), (2, 1, 1), (2, 2, 0)]
+
+
 def test_empty_table(spark):
     assert run(spark, []) == []
 
