@@ -17,13 +17,18 @@ from punctual.llm.tables import corpus_table, ready
 from punctual.session import shared_dir
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document whole in one column, with a key from its id and text: other texts of one id, or of none, stay apart."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Each document whole in one column, so that its other columns meet none of an operator's; with id and text."""
     return docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity model scores at 0.5 or more."""
+    """Drop the documents that the toxicity model scores at 0.5 or more; a NULL text is scored as an empty one."""
     ready(spark)
     model = toxicity.fit_toxicity(
         toxicity.labelled_texts(docs, corpus_table(spark, sf_dir, "labels"), "toxic", sample_rows=20_000))
@@ -31,14 +36,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group, and those without an id.
+    """Keep one document of every near-duplicate group, always the same: that with the smallest hash of id and text.
 
-    Rows that repeat an id count as copies of one document.
+    Rows with equal id and text count as one document. Other texts without words are no copies of each other.
     """
     ready(spark)
-    first = near_duplicates.near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    kept = _packed(docs).drop("text").join(first, "doc_id").dropDuplicates(["doc_id"]).select("doc.*")
-    return kept.union(docs.where("doc_id is null"))
+    keyed = _keyed(docs)
+    first = near_duplicates.near_duplicates(keyed.select("key", "text"), key="key").where("key = class_id").select("key").distinct()
+    return keyed.drop("text").join(first, "key").dropDuplicates(["key", "doc_id"]).select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,22 +54,22 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     ready(spark)
     others = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("doc"), "text")
-    left = repeated_text.remove_repeats(others, keep=("doc",))
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(whole)
+    left = repeated_text.remove_repeats(others, keep=("doc",), whole_characters=True)
+    text = F.col("kept").cast("string")
     new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return left.select(*((new[c] if c in new else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which benchmark passages make up a twentieth or more."""
-    found = decontaminate.find_contamination(docs, corpus_table(spark, sf_dir, "benchmark"))
-    bad = found.where(decontaminate.is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    found = decontaminate.find_contamination(keyed.select("key", "text"), corpus_table(spark, sf_dir, "benchmark"), key="key")
+    bad = found.where(decontaminate.is_contaminated()).select("key").distinct()
+    return keyed.join(bad, "key", "left_anti").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the piece ids of every text, for the model file in the folder TOKENIZER_DIR."""
+    """Add the piece ids of every text (none for a NULL one), for the model file in the folder TOKENIZER_DIR."""
     ready(spark)
     table = sentence_pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL_FILE))
     added = ("ids", "n_ids", "restored")
