@@ -72,37 +72,45 @@ def regressors(n_train: int, label_deviation: float, seed: int = 42, forest_dept
     and in units of the label's deviation."""
     return {
         "ridge": LinearRegression(regParam=label_deviation / max(n_train, 1), elasticNetParam=0.0, standardization=False,
-                                  labelCol="label"),
+                                  labelCol="label", weightCol="weight"),
         "forest": RandomForestRegressor(numTrees=500, minInstancesPerNode=5, maxDepth=forest_depth, seed=seed,
                                         labelCol="label"),
         "boosted": GBTRegressor(maxIter=300, maxDepth=3, stepSize=0.05, seed=seed, labelCol="label", weightCol="weight"),
     }
 
 
+# Distinct vectors of features in each task of the boosted trees. Every level of a tree is a job of its own, and small tasks
+# take longer to start than to run.
+VECTORS_PER_TASK = 20_000
+
+
 def regressor_eval(train: DataFrame, test: DataFrame, features: list[str], seed: int = 42,
                    forest_depth: int = FOREST_DEPTH) -> DataFrame:
     """Fit each regressor and report its errors on the test rows.
 
-    Boosted trees of the squared error depend only on the number of rows and the mean label of each distinct vector of
-    features, so they are fitted to these.
+    Ridge and boosted trees of the squared error depend only on the number of rows and the mean label of each distinct
+    vector of features, so they are fitted to these. Test rows with the same features share their predictions.
     """
-    n_train, deviation = train.agg(F.count(F.lit(1)), F.coalesce(F.stddev_samp("label"), F.lit(0.0))).first()
-    n_test = test.count()
-    models = regressors(n_train, deviation, seed, forest_depth)
     alike = assemble(train.groupBy(*features).agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight")),
                      features).select("features", "label", "weight").cache()
-    te = assemble(test, features)
+    n_vectors, n_train, total = alike.agg(F.count(F.lit(1)), F.coalesce(F.sum("weight"), F.lit(0.0)).cast("bigint"),
+                                          F.coalesce(F.sum(F.col("weight") * F.col("label")), F.lit(0.0))).first()
+    off = F.col("label") - F.lit(total / max(n_train, 1))
+    squares = alike.agg(F.coalesce(F.sum(F.col("weight") * off * off), F.lit(0.0))).first()[0]
+    n_test = test.count()
+    models = regressors(n_train, (squares / max(n_train - 1, 1)) ** 0.5, seed, forest_depth)
     forest = fit_forest(train, features, "label", models["forest"])
-    predicted = {
-        "ridge": models["ridge"].fit(assemble(train, features)).transform(te),
-        "forest": predict_frame(test, forest, ["forest"], ["label"]).withColumnRenamed("prediction_forest", "prediction"),
-        "boosted": models["boosted"].fit(alike).transform(te),
-    }
-    out = None
-    for name, rows in predicted.items():
-        m = regression_metrics(rows.select(F.lit(name).alias("model"), F.col("label").alias("y"), F.col("prediction").alias("p")),
-                               ["model"])
-        out = m if out is None else out.unionByName(m)
+    ridge = models["ridge"].fit(alike)
+    boosted = models["boosted"].fit(alike.coalesce(-(-n_vectors // VECTORS_PER_TASK)))
+
+    vector = F.struct(*features).alias("vector")
+    told = predict_frame(test.select(*features).distinct(), forest, ["forest"], features)
+    told = assemble(told.withColumnRenamed("prediction_forest", "forest"), features)
+    for name, model in (("ridge", ridge), ("boosted", boosted)):
+        told = model.transform(told, {model.predictionCol: name})
+    predicted = test.select("label", vector).join(told.select(vector, *models), "vector").unpivot(
+        ["label"], list(models), "model", "prediction")
+    out = regression_metrics(predicted, ["model"], "label", "prediction")
     return _kept(out.select("model", F.lit(n_train).cast("bigint").alias("n_train"),
                             F.lit(n_test).cast("bigint").alias("n_test"), "mae", "rmse", "r2"), alike)
 

@@ -144,8 +144,13 @@ def _regressors(spark, base_dir, line, seed, forest_depth: int, late_only: bool)
     rows = _departures(spark, base_dir, line)
     if late_only:
         rows = rows.where(F.col("departure_delay") > 0)
-    split = S.seeded_random_split(rows.select(*ROW_KEY), seed).select(*ROW_KEY, "split")
-    wide, feats = _encoded(spark, base_dir, line, split, F.col("departure_delay").cast("double"))
+    # Kept, as the split passes them more than once and reading the feed takes longest.
+    rows = rows.select(*ROW_KEY, F.col("departure_delay").cast("double").alias("label"), *FE.IMPUTE_NUMERIC,
+                       *FE.IMPUTE_CATEGORICAL).cache()
+    split = S.seeded_random_split(rows, seed).dropna(subset=ROW_KEY)
+    wide = FE.impute_scale_encode(split, ["label"])
+    rows.unpersist()
+    feats = [c for c in wide.columns if c.startswith(("num_", "cat_"))]
     return regressor_eval(wide.where(F.col("split") == "train"), wide.where(F.col("split") == "test"),
                           feats, seed, forest_depth)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
 from punctual.operators import mllib_models
 from punctual.operators.forest import _best_splits, _drawn, _level_sums, fit_forest
@@ -58,3 +58,34 @@ def test_boosted_trees_are_fitted_to_distinct_features(spark, monkeypatch):
     plain = fit(GBTRegressor(maxIter=5, maxDepth=3, stepSize=0.05, seed=42, labelCol="label"), mllib_models.assemble(table, ["a", "b"]))
     off = [r.label - r.prediction for r in plain.transform(mllib_models.assemble(table, ["a", "b"])).collect()]
     assert got["boosted"].mae == pytest.approx(np.mean(np.abs(off)), rel=1e-6)
+
+
+def test_ridge_and_predictions_take_distinct_features(spark, monkeypatch):
+    """Ridge is fitted to 24 weighted vectors and the forest predicts 24 rows, with the errors of all 2,000 rows."""
+    rng = np.random.default_rng(6)
+    x = np.column_stack([rng.integers(0, 6, 2000), rng.integers(0, 4, 2000)]).astype(float)
+    y = np.round(60 * x[:, 0] - 30 * x[:, 1] + rng.normal(0, 20, 2000))
+    table = spark.createDataFrame([(*map(float, v), float(label)) for v, label in zip(x, y)], "a double, b double, label double")
+    seen, fit, predict, whole = [], LinearRegression.fit, mllib_models.predict_frame, mllib_models.regressors
+
+    def fitted(self, data, *args):
+        seen.append(data.count())
+        return fit(self, data, *args)
+
+    def predicted(data, *args):
+        seen.append(data.count())
+        return predict(data, *args)
+
+    monkeypatch.setattr(LinearRegression, "fit", fitted)
+    monkeypatch.setattr(mllib_models, "predict_frame", predicted)
+    monkeypatch.setattr(mllib_models, "regressors", lambda *args: {
+        k: m.setMaxIter(2) if k == "boosted" else m.setNumTrees(5) if k == "forest" else m for k, m in whole(*args).items()})
+    got = {r.model: r for r in mllib_models.regressor_eval(table, table, ["a", "b"]).collect()}
+    assert seen == [24, 24]
+    middle = x - x.mean(axis=0)
+    slopes = np.linalg.solve(middle.T @ middle + np.eye(2), middle.T @ (y - y.mean()))
+    off = y - y.mean() - middle @ slopes
+    assert (got["ridge"].n_train, got["ridge"].n_test) == (2000, 2000)
+    assert got["ridge"].mae == pytest.approx(np.abs(off).mean(), rel=1e-6)
+    assert got["ridge"].rmse == pytest.approx(np.sqrt((off ** 2).mean()), rel=1e-6)
+    assert got["ridge"].r2 == pytest.approx(1 - (off ** 2).sum() / ((y - y.mean()) ** 2).sum(), rel=1e-6)
